@@ -6,8 +6,8 @@ from countyflow.operators.stats import (
     add_minmax,
     add_standardized,
     allocate_by_share,
-    approximate_desc_rank,
-    desc_average_rank,
+    add_approximate_desc_ranks,
+    add_desc_average_ranks,
 )
 from countyflow.operators.transforms import (
     filter_by_keys,
@@ -22,8 +22,8 @@ __all__ = [
     "add_minmax",
     "add_standardized",
     "allocate_by_share",
-    "approximate_desc_rank",
-    "desc_average_rank",
+    "add_approximate_desc_ranks",
+    "add_desc_average_ranks",
     "filter_by_keys",
     "first_middle_last",
     "keep_latest",

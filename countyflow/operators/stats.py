@@ -57,7 +57,6 @@ def add_group_zscores(
         ok = (F.col(f"__n{i}") >= 2) & (F.col(f"__lo{i}") != F.col(f"__hi{i}"))
         z = (F.col(c) - F.col(f"__m{i}")) / F.col(f"__s{i}")
         z_cols[f"{c}{suffix}"] = F.when(ok & F.col(c).isNotNull(), round_half_even(z, digits))
-    helper = [f"__{k}{i}" for i in range(len(cols)) for k in ("m", "s", "n", "lo", "hi")]
     return out.withColumns(z_cols).select(*df.columns, *z_cols)
 
 
@@ -93,7 +92,6 @@ def add_guarded_zscores(
             .when(lo == hi, F.lit(0.0))
             .otherwise(round_half_even(z, digits))
         )
-    helper = [f"__{k}{i}" for i in range(len(cols)) for k in ("m", "s", "n", "lo", "hi")]
     return out.withColumns(z_cols).select(*df.columns, *z_cols)
 
 
@@ -124,7 +122,6 @@ def add_standardized(
         new[f"{prefix}{c}"] = F.when(F.col(c).isNull(), F.lit(None).cast("double")).when(
             F.col(f"__lo{i}") == F.col(f"__hi{i}"), F.lit(0.0)
         ).otherwise(z)
-    helper = [f"__{k}{i}" for i in range(len(cols)) for k in ("m", "s", "lo", "hi")]
     return out.withColumns(new).select(*df.columns, *[c for c in new if c not in df.columns])
 
 
@@ -153,7 +150,6 @@ def add_minmax(
             (F.col(c) - lo) / (hi - lo)
         )
         new[f"{prefix}{c}"] = (F.lit(1.0) - v) if c in inv else v
-    helper = [f"__{k}{i}" for i in range(len(cols)) for k in ("lo", "hi")]
     return out.withColumns(new).select(*df.columns, *[c for c in new if c not in df.columns])
 
 
@@ -176,35 +172,13 @@ def allocate_by_share(
     ).select(*children.columns, share_col)
 
 
-def desc_average_rank(
-    df: DataFrame,
-    value_col: str,
-    rank_col: str,
-    by: Sequence[str] = (),
-    digits: int | None = 9,
-    buckets: int = 64,
-) -> DataFrame:
-    """Exact descending rank with ties sharing the mean position (1, 2.5, 2.5, 4).
-
-    ``rank = 1 + (#larger values) + (#equal values - 1) / 2``, over all rows
-    of the ``by`` group; NULL values get NULL and are not counted.
-
-    A global rank is not a window over all rows (that is one task).  Rows are
-    first reduced to counts per distinct value (a partial aggregation that
-    also absorbs hot values), the distinct values are range-partitioned into
-    ordered buckets, each bucket ranks its own values with a window, and each
-    bucket adds the broadcast total of all buckets above it.  The ranks are
-    then joined back on the value.
-    """
-    key = F.col(value_col) if digits is None else F.round(F.col(value_col), digits)
-    keyed = df.withColumn("__rank_key", key)
-    counts = keyed.where(F.col("__rank_key").isNotNull()).groupBy(*by, "__rank_key").agg(
-        F.count(F.lit(1)).alias("__eq")
-    )
-    ranged = counts.repartitionByRange(buckets, *[F.col(b) for b in by], F.col("__rank_key").desc()).withColumn(
+def _desc_rank_table(long: DataFrame, by: Sequence[str], buckets: int) -> DataFrame:
+    """(by..., __key, __rank) for the non-NULL ``__key`` values of ``long``."""
+    counts = long.where(F.col("__key").isNotNull()).groupBy(*by, "__key").agg(F.count(F.lit(1)).alias("__eq"))
+    ranged = counts.repartitionByRange(buckets, *[F.col(b) for b in by], F.col("__key").desc()).withColumn(
         "__bucket", F.spark_partition_id()
     )
-    in_bucket = Window.partitionBy(*by, "__bucket").orderBy(F.col("__rank_key").desc()).rowsBetween(
+    in_bucket = Window.partitionBy(*by, "__bucket").orderBy(F.col("__key").desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
     ranged = ranged.withColumn("__larger_in_bucket", F.coalesce(F.sum("__eq").over(in_bucket), F.lit(0)))
@@ -212,50 +186,92 @@ def desc_average_rank(
     # One row per (group, bucket): at most ``buckets`` rows per group.
     above = Window.partitionBy(*by).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.withColumn("__offset", F.coalesce(F.sum("__bucket_rows").over(above), F.lit(0)))
-    ranks = ranged.join(F.broadcast(totals.drop("__bucket_rows")), on=[*by, "__bucket"]).select(
+    return ranged.join(F.broadcast(totals.drop("__bucket_rows")), on=[*by, "__bucket"]).select(
         *by,
-        "__rank_key",
-        (F.lit(1.0) + F.col("__offset") + F.col("__larger_in_bucket") + (F.col("__eq") - 1) / 2.0).alias(rank_col),
+        "__key",
+        (F.lit(1.0) + F.col("__offset") + F.col("__larger_in_bucket") + (F.col("__eq") - 1) / 2.0).alias("__rank"),
     )
-    return keyed.join(ranks, on=[*by, "__rank_key"], how="left").select(*df.columns, rank_col)
 
 
-def approximate_desc_rank(
+def add_desc_average_ranks(
     df: DataFrame,
-    value_col: str,
-    rank_col: str,
+    value_cols: Sequence[str],
+    rank_cols: Sequence[str],
+    digits: int | None = 9,
+    buckets: int = 64,
+) -> DataFrame:
+    """Exact descending ranks with ties sharing the mean position (1, 2.5, 2.5, 4).
+
+    ``rank = 1 + (#larger values) + (#equal values - 1) / 2`` over all rows,
+    per value column; values are compared after rounding to ``digits``
+    places; NULLs get NULL and are not counted.
+
+    A global rank is not a window over all rows (that is one task).  Rows
+    are reduced to counts per distinct value (a partial aggregation that also
+    absorbs hot values), the distinct values are range-partitioned into
+    ordered buckets, each bucket ranks its own values with a window, and each
+    bucket adds the broadcast total of the buckets above it.  One rank table
+    serves all columns (built once from a long view), and each column joins
+    its ranks back on the rounded value.
+    """
+    def key(c: str) -> Column:
+        return F.col(c) if digits is None else F.round(F.col(c), digits)
+
+    long = df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("__col"), key(c).alias("__key")) for c in value_cols])).alias("__x")
+    ).select("__x.*")
+    ranks = _desc_rank_table(long, ["__col"], buckets)
+    out = df
+    for c, r in zip(value_cols, rank_cols):
+        part = ranks.where(F.col("__col") == c).select(F.col("__key").alias(f"__k_{r}"), F.col("__rank").alias(r))
+        out = out.withColumn(f"__k_{r}", key(c)).join(part, f"__k_{r}", "left").drop(f"__k_{r}")
+    return out.select(*df.columns, *rank_cols)
+
+
+def add_approximate_desc_ranks(
+    df: DataFrame,
+    value_cols: Sequence[str],
+    rank_cols: Sequence[str],
     intervals: int = 200,
     accuracy: int = 20000,
 ) -> DataFrame:
-    """Approximate descending average rank without shuffling rows by value.
-
-    Quantile boundaries come from one ``percentile_approx`` aggregate.  Each
-    boundary value is its own bucket (so a heavy value gets its exact rank) and
-    each open interval between boundaries is another.  Exact row counts per
-    bucket (a tiny aggregate) give every bucket its offset; all rows of an
-    interval share the interval's mid rank.  An interval holds at most about
-    ``1 / intervals + 2 / accuracy`` of the rows, so the rank error stays
-    below half of that times n (0.26% of n with the defaults).  Equal values
-    share a bucket and a rank, and larger values never rank lower.
+    """Approximate descending average ranks without shuffling rows by value.
+
+    Quantile boundaries of every column come from one ``percentile_approx``
+    aggregate.  Each boundary value is its own bucket (so a heavy value gets
+    its exact rank) and each open interval between boundaries is another.
+    Exact row counts per bucket (a tiny aggregate) give every bucket its
+    offset, and all rows of an interval share its mid rank.  An interval holds
+    at most about ``1 / intervals + 2 / accuracy`` of the rows, so the rank
+    error stays below half of that times n (0.26% of n with the defaults).
+    Equal values share a bucket and a rank, and larger values never rank
+    lower.  Only bounded tables (one boundary row; at most
+    ``2 * intervals + 3`` buckets per column) are broadcast.
     """
     probs = [i / intervals for i in range(intervals + 1)]
-    v = F.col(value_col)
-    bounds = df.where(v.isNotNull()).agg(
-        F.array_sort(F.array_distinct(F.percentile_approx(v, probs, accuracy))).alias("__bounds")
+    bounds = df.agg(
+        *[
+            F.array_sort(F.array_distinct(F.percentile_approx(c, probs, accuracy))).alias(f"__b{i}")
+            for i, c in enumerate(value_cols)
+        ]
     )
-    # The boundary list has at most intervals + 1 values: a one-row broadcast.
-    keyed = df.crossJoin(F.broadcast(bounds)).withColumn(
-        "__lt", F.size(F.filter("__bounds", lambda b: b < v))
-    ).withColumn(
-        "__bucket",
-        F.when(v.isNull(), F.lit(None).cast("int")).otherwise(
-            F.col("__lt") * 2 + F.when(F.array_contains("__bounds", v), 1).otherwise(0)
-        ),
-    ).drop("__bounds", "__lt")
-    counts = keyed.where(F.col("__bucket").isNotNull()).groupBy("__bucket").agg(F.count(F.lit(1)).alias("__cnt"))
-    # At most 2 * intervals + 3 buckets, so this window is over a bounded table.
-    higher = Window.orderBy(F.col("__bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("__above", F.coalesce(F.sum("__cnt").over(higher), F.lit(0))).select(
-        "__bucket", (F.lit(1.0) + F.col("__above") + (F.col("__cnt") - 1) / 2.0).alias(rank_col)
+    keyed = df.crossJoin(F.broadcast(bounds))
+    buckets = {}
+    for i, c in enumerate(value_cols):
+        v, b = F.col(c), F.col(f"__b{i}")
+        lt = F.size(F.filter(b, lambda x: x < v))
+        buckets[f"__k{i}"] = F.when(v.isNotNull(), lt * 2 + F.when(F.array_contains(b, v), 1).otherwise(0))
+    keyed = keyed.withColumns(buckets).drop(*[f"__b{i}" for i in range(len(value_cols))])
+    long = keyed.select(
+        F.explode(F.array(*[F.struct(F.lit(i).alias("__i"), F.col(f"__k{i}").alias("__bucket")) for i in range(len(value_cols))])).alias("__x")
+    ).select("__x.*").where(F.col("__bucket").isNotNull())
+    counts = long.groupBy("__i", "__bucket").agg(F.count(F.lit(1)).alias("__cnt"))
+    higher = Window.partitionBy("__i").orderBy(F.col("__bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    table = counts.withColumn("__above", F.coalesce(F.sum("__cnt").over(higher), F.lit(0))).select(
+        "__i", "__bucket", (F.lit(1.0) + F.col("__above") + (F.col("__cnt") - 1) / 2.0).alias("__rank")
     )
-    return keyed.join(F.broadcast(counts), on="__bucket", how="left").select(*df.columns, rank_col)
+    out = keyed
+    for i, r in enumerate(rank_cols):
+        part = table.where(F.col("__i") == i).select(F.col("__bucket").alias(f"__k{i}"), F.col("__rank").alias(r))
+        out = out.join(F.broadcast(part), f"__k{i}", "left")
+    return out.select(*df.columns, *rank_cols)

@@ -18,9 +18,12 @@ from countyflow.sources.tables import read_raw
 class CountyData:
     """Lazy access to the raw tables of ``folder`` and every table derived from them."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, store: str | None = None):
         self.spark = spark
         self.folder = folder
+        # Where tables that must be stored once (such as simplified
+        # boundaries) are written; a scratch folder when not given.
+        self.store = store
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.folder, name)
@@ -146,3 +149,44 @@ class CountyData:
     @cached_property
     def projected_indices(self) -> DataFrame:
         return projection.projected_indices(self.capacity_metrics)
+
+    # boundaries
+    @cached_property
+    def boundary_parse(self) -> DataFrame:
+        from countyflow.plans import geometry
+
+        return geometry.boundary_parse(self.county_dimension)
+
+    @cached_property
+    def boundary_centroids(self) -> DataFrame:
+        from countyflow.plans import geometry
+
+        return geometry.boundary_centroids(self.boundary_parse)
+
+    @cached_property
+    def simplified_boundaries(self) -> DataFrame:
+        """Simplified boundaries, computed once and stored, then read back by every layer."""
+        from countyflow.plans import geometry
+        from countyflow.sinks.writers import scratch_folder, write_table
+
+        path = f"{self.store}/simplified_boundaries" if self.store else scratch_folder(self.spark, "simplified-boundaries")
+        write_table(geometry.simplified_boundaries(self.county_dimension), path)
+        return self.spark.read.parquet(path)
+
+    # historical index
+    @cached_property
+    def county_crime_measures(self) -> DataFrame:
+        return panels.county_crime_panel(self.raw("series_points"), self.population_panel, with_z=False)
+
+    @cached_property
+    def socioeconomic_index(self) -> DataFrame:
+        from countyflow.plans import socioeconomic
+
+        pop = self.population_panel.select("county_fips", "year", "population")
+        return socioeconomic.socioeconomic_index(
+            self.county_crime_measures,
+            self.economic_measures.join(pop, ["county_fips", "year"], "left"),
+            self.education_measures,
+            self.housing_measures,
+            self.county_job_measures,
+        )

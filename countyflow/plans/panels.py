@@ -21,7 +21,6 @@ from countyflow.config import (
     JOB_OPENING_COLUMNS,
     MONTHS,
     PERSON_COUNT_VARIABLE,
-    POSTAL_TO_FIPS,
     RECEIVER_COLUMNS,
 )
 from countyflow.functions.codes import fips_code, pad_code, place_name_part, postal_to_fips, series_state, split_place_name
@@ -211,7 +210,7 @@ def county_job_openings(state_jobs: DataFrame, pop_panel: DataFrame, with_z: boo
 # ---------------------------------------------------------------- crime
 
 
-def county_crime_panel(series_points: DataFrame, pop_panel: DataFrame, years=(2010, 2023)) -> DataFrame:
+def county_crime_panel(series_points: DataFrame, pop_panel: DataFrame, years=(2010, 2023), with_z: bool = True) -> DataFrame:
     """Allocate state crime counts to counties by population share, per year."""
     counts = flatten_series(series_points, years, variables=[CRIME_VARIABLE]).where(F.col("county").isNull())
     state_counts = counts.select("state", "year", F.col("value").alias("__count"))
@@ -223,7 +222,7 @@ def county_crime_panel(series_points: DataFrame, pop_panel: DataFrame, years=(20
         round_half_even(F.col("share") * F.col("__count")).cast("long")
     ).cast("long")
     df = joined.select(*IDENTITY, crime.alias("criminal_activities"))
-    return add_group_zscores(df, ["criminal_activities"])
+    return add_group_zscores(df, ["criminal_activities"]) if with_z else df
 
 
 # ---------------------------------------------------------------- hazard risk

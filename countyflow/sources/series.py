@@ -10,6 +10,12 @@ DEFAULT_YEARS = (2010, 2023)
 
 def flatten_series(series_points: DataFrame, years: tuple[int, int] = DEFAULT_YEARS, variables=None,
                    variable_prefix: str | None = None) -> DataFrame:
+    """Flattened series without the winning date (see ``latest_points``)."""
+    return latest_points(series_points, years, variables, variable_prefix).drop("date")
+
+
+def latest_points(series_points: DataFrame, years: tuple[int, int] = DEFAULT_YEARS, variables=None,
+                  variable_prefix: str | None = None) -> DataFrame:
     """Flatten ``series`` lists to (geo_id, variable, state, county, year, value).
 
     A point's year is the first four characters of its date; points outside
@@ -45,5 +51,14 @@ def flatten_series(series_points: DataFrame, years: tuple[int, int] = DEFAULT_YE
         F.substring(code, 1, 2).alias("state"),
         F.when(F.length(code) == 5, F.substring(code, 3, 3)).alias("county"),
         "year",
+        F.col("w.date").alias("date"),
         F.col("w.value").alias("value"),
     )
+
+
+def combine_latest_points(points: DataFrame) -> DataFrame:
+    """Merge partial results of ``latest_points``: the same winner rule again."""
+    best = points.groupBy("geo_id", "variable", "year").agg(
+        F.max(F.struct("date", "value", "state", "county")).alias("w")
+    )
+    return best.select("geo_id", "variable", "w.state", "w.county", "year", "w.value")
