@@ -40,4 +40,4 @@ def query(name: str) -> str:
 
 def all_queries() -> dict[str, str]:
     """Stand-alone SQL of every job that has a SQL statement."""
-    return {n: query(n) for n in _sources()}
+    return {n: query(n) for n in _sources() if not n.startswith("_")}
