@@ -14,11 +14,15 @@ from countyflow.functions.numeric import (
     band_index,
     parse_census_number,
     parse_plain_unsigned,
+    percent_label,
     ratio,
     risk_level,
     round_half_even,
     row_mean,
+    thousands_label,
+    title_label,
     weighted_sum,
+    year_start,
     z_rating,
 )
 
@@ -29,6 +33,7 @@ __all__ = [
     "pad_code",
     "parse_census_number",
     "parse_plain_unsigned",
+    "percent_label",
     "place_name_part",
     "postal_to_fips",
     "ratio",
@@ -37,7 +42,10 @@ __all__ = [
     "row_mean",
     "series_state",
     "split_place_name",
+    "thousands_label",
+    "title_label",
     "weighted_sum",
+    "year_start",
     "year_from_text",
     "z_rating",
 ]

@@ -98,3 +98,26 @@ def weighted_sum(terms: Sequence[tuple[float, Column | str]]) -> Column:
         t = F.lit(float(w)) * _col(c)
         out = t if out is None else out + t
     return out
+
+
+def percent_label(c: Column | str, digits: int = 1) -> Column:
+    """Percentage text such as '12.3%', rounded half to even first."""
+    return F.concat(F.format_number(round_half_even(c, digits), digits), F.lit("%"))
+
+
+def thousands_label(c: Column | str) -> Column:
+    """Whole number with thousands separators, such as '1,234,567'."""
+    return F.format_number(_col(c).cast("double"), 0)
+
+
+def title_label(c: Column | str, prefix: str = "") -> Column:
+    """Readable label from a column name: prefix removed, underscores as spaces, words capitalized."""
+    text = _col(c)
+    if prefix:
+        text = F.regexp_replace(text, "^" + prefix, "")
+    return F.initcap(F.regexp_replace(text, "_", " "))
+
+
+def year_start(c: Column | str) -> Column:
+    """1 January of a year, as a date."""
+    return F.make_date(_col(c), F.lit(1), F.lit(1))

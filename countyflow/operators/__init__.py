@@ -13,6 +13,7 @@ from countyflow.operators.transforms import (
     filter_by_keys,
     first_middle_last,
     keep_latest,
+    pick_most_complete_row,
     unpivot_columns,
 )
 
@@ -27,5 +28,6 @@ __all__ = [
     "filter_by_keys",
     "first_middle_last",
     "keep_latest",
+    "pick_most_complete_row",
     "unpivot_columns",
 ]

@@ -29,10 +29,15 @@ def keep_latest(df: DataFrame, key: Sequence[str], order: Sequence[Column | str]
 
 
 def filter_by_keys(df: DataFrame, codes, column: str = "county_fips") -> DataFrame:
-    """Rows for all counties (``None``), one code or a list of codes.
+    """Rows for all counties (``None``), one code, a list of codes, or the
+    codes held in the ``column`` of a DataFrame.
 
     Codes may be strings or integers; integers are padded to five digits.
+    A DataFrame of codes (any size) is applied as a left semi join, so a
+    large key set is never collected to the driver.
     """
+    if isinstance(codes, DataFrame):
+        return df.join(codes.select(column).distinct(), on=column, how="left_semi")
     wanted = normalize_county_codes(codes)
     if wanted is None:
         return df
@@ -61,3 +66,18 @@ def first_middle_last(df: DataFrame, key: str, order_col: str) -> DataFrame:
         (F.col("__pos") == 0) | (F.col("__pos") == F.floor(F.col("__n") / 2)) | (F.col("__pos") == F.col("__n") - 1)
     ).select(key, order_col)
     return df.join(keep, on=[key, order_col], how="left_semi")
+
+
+def pick_most_complete_row(df: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """One row per ``key``: the row with the fewest NULL values, ties broken by
+    the smallest ``order`` tuple.
+
+    The NULL count is a per-row expression and the pick is a partial
+    aggregation (``min`` of a struct), so duplicates are reduced map-side.
+    """
+    key = list(key)
+    rest = [c for c in df.columns if c not in key]
+    nulls = sum((F.when(F.col(c).isNull(), 1).otherwise(0) for c in rest), F.lit(0))
+    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    packed = F.struct(nulls.alias("__nulls"), *[o.alias(f"__o{i}") for i, o in enumerate(order_cols)], *[F.col(c) for c in rest])
+    return df.groupBy(*key).agg(F.min(packed).alias("__w")).select(*key, *[F.col(f"__w.{c}").alias(c) for c in rest])

@@ -50,7 +50,7 @@ def population_panel(census_population: DataFrame) -> DataFrame:
     rows = census_rows(census_population, {"population": "B01003_001E"})
     return rows.select(
         "county_fips", "year", "state", "county", "name",
-        round_half_even(parse_census_number("population")).cast("long").alias("population"),
+        round_half_even(parse_census_number("population")).try_cast("long").alias("population"),
     )
 
 
@@ -199,7 +199,7 @@ def county_job_openings(state_jobs: DataFrame, pop_panel: DataFrame, with_z: boo
     joined = shared.join(state_rows, on=["state", "year"], how="left")
     months = {
         col: F.when(F.col("__has_state").isNull(), F.lit(0)).otherwise(
-            round_half_even(F.col("share") * F.col(m) * 1000).cast("long")
+            round_half_even(F.col("share") * F.col(m) * 1000).try_cast("long")
         ).cast("long")
         for col, m in zip(JOB_OPENING_COLUMNS, MONTHS)
     }
@@ -219,7 +219,7 @@ def county_crime_panel(series_points: DataFrame, pop_panel: DataFrame, years=(20
     shared = allocate_by_share(panel, ["state", "year"], "population")
     joined = shared.join(state_counts, on=["state", "year"], how="left")
     crime = F.when(F.col("__count").isNull(), F.lit(0)).otherwise(
-        round_half_even(F.col("share") * F.col("__count")).cast("long")
+        round_half_even(F.col("share") * F.col("__count")).try_cast("long")
     ).cast("long")
     df = joined.select(*IDENTITY, crime.alias("criminal_activities"))
     return add_group_zscores(df, ["criminal_activities"]) if with_z else df
@@ -300,8 +300,8 @@ def public_school_panel_from_totals(totals: DataFrame, pop_panel: DataFrame, yea
     rounded = totals.select(
         "state",
         "county_name",
-        round_half_even("students").cast("long").alias("public_school_students"),
-        round_half_even("teachers").cast("long").alias("public_school_teachers"),
+        round_half_even("students").try_cast("long").alias("public_school_students"),
+        round_half_even("teachers").try_cast("long").alias("public_school_teachers"),
     ).withColumn(
         "student_teacher_ratio",
         F.try_divide(F.col("public_school_students").cast("double"), F.col("public_school_teachers").cast("double")),
@@ -402,7 +402,7 @@ def population_history(decennial: DataFrame, series_points: DataFrame, county_sh
     dec = decennial.select(
         pad_code(F.trim("fips"), 5).alias("county_fips"),
         *[
-            F.when(F.trim(f"pop{y}").rlike(_INTEGER), F.trim(f"pop{y}").cast("long")).alias(str(y))
+            F.when(F.trim(f"pop{y}").rlike(_INTEGER), F.trim(f"pop{y}").try_cast("long")).alias(str(y))
             for y in range(1900, 2000, 10)
         ],
     ).where(~F.col("county_fips").endswith("000"))
@@ -410,7 +410,7 @@ def population_history(decennial: DataFrame, series_points: DataFrame, county_sh
         flatten_series(series_points, (2000, 2020), variables=[PERSON_COUNT_VARIABLE])
         .where(F.col("county").isNotNull() & F.col("year").isin(2000, 2010, 2020))
         .groupBy(F.concat("state", "county").alias("county_fips"))
-        .agg(*[F.max(F.when(F.col("year") == y, F.col("value"))).cast("long").alias(str(y)) for y in (2000, 2010, 2020)])
+        .agg(*[F.max(F.when(F.col("year") == y, F.col("value"))).try_cast("long").alias(str(y)) for y in (2000, 2010, 2020)])
     )
     current = county_shapes.where(F.col("vintage") == 2020).select(
         fips_code("STATE", "COUNTY").alias("county_fips")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countyflow.config import SOCIOECONOMIC_CATEGORIES, SOCIOECONOMIC_PROFILES
-from countyflow.functions.numeric import row_mean, weighted_sum
+from countyflow.functions.numeric import row_mean, title_label, weighted_sum
 from countyflow.operators.stats import add_approximate_desc_ranks, add_desc_average_ranks, add_minmax
 from countyflow.operators.transforms import first_middle_last
 
@@ -73,7 +73,7 @@ def approximate_index_rankings(index: DataFrame, intervals: int = 200, accuracy:
 def index_trend(index: DataFrame) -> DataFrame:
     """Each profile by county and year in long form, with a readable label."""
     long = index.unpivot(["county_fips", "year"], INDEX_COLUMNS, "index_name", "value")
-    label = F.initcap(F.regexp_replace(F.regexp_replace("index_name", "^socioeconomic_index_", ""), "_", " "))
+    label = title_label("index_name", "socioeconomic_index_")
     return long.select("county_fips", "year", "index_name", label.alias("label"), "value")
 
 

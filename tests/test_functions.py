@@ -94,3 +94,14 @@ def test_normalize_county_codes():
     assert normalize_county_codes(["36029", 6075]) == ["36029", "06075"]
     with pytest.raises(TypeError):
         normalize_county_codes([True])
+
+
+def test_labels_and_dates(spark):
+    from countyflow.functions import percent_label, thousands_label, title_label, year_start
+
+    df = spark.createDataFrame([(4.25, 1234567, "socioeconomic_index_economy_focused", 2015)], "p double, n long, name string, y int")
+    row = df.select(
+        percent_label("p"), thousands_label("n"), title_label("name", "socioeconomic_index_"), year_start("y")
+    ).collect()[0]
+    assert row[0] == "4.2%" and row[1] == "1,234,567" and row[2] == "Economy Focused"
+    assert str(row[3]) == "2015-01-01"

@@ -115,3 +115,25 @@ def test_first_middle_last(spark):
     df = spark.createDataFrame([("c", y) for y in years] + [("d", 2020), ("d", 2021)], "k string, year int")
     out = sorted((r.k, r.year) for r in first_middle_last(df, "k", "year").collect())
     assert out == [("c", 2010), ("c", 2012), ("c", 2013), ("d", 2020), ("d", 2021)]
+
+
+def test_pick_most_complete_row(spark):
+    from countyflow.operators import pick_most_complete_row
+
+    df = spark.createDataFrame(
+        [("a", 1, None, 3.0), ("a", 2, 2.0, 3.0), ("a", 3, 2.0, 4.0), ("b", 1, None, None)],
+        "k string, seq int, x double, y double",
+    )
+    out = {r.k: r.seq for r in pick_most_complete_row(df, ["k"], ["seq"]).collect()}
+    assert out == {"a": 2, "b": 1}
+
+
+def test_filter_by_keys_accepts_codes_and_frames(spark):
+    from countyflow.operators import filter_by_keys
+
+    df = spark.createDataFrame([("01001",), ("06075",), ("36029",)], "county_fips string")
+    assert [r[0] for r in filter_by_keys(df, 1001).collect()] == ["01001"]
+    assert sorted(r[0] for r in filter_by_keys(df, ["36029", 6075]).collect()) == ["06075", "36029"]
+    keys = spark.createDataFrame([("36029",), ("36029",), ("99999",)], "county_fips string")
+    assert [r[0] for r in filter_by_keys(df, keys).collect()] == ["36029"]
+    assert filter_by_keys(df, None).count() == 3
