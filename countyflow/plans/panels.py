@@ -26,7 +26,7 @@ from countyflow.config import (
 from countyflow.functions.codes import fips_code, pad_code, place_name_part, postal_to_fips, series_state, split_place_name
 from countyflow.functions.numeric import parse_census_number, parse_plain_unsigned, ratio, round_half_even
 from countyflow.operators.stats import add_group_zscores, allocate_by_share
-from countyflow.operators.transforms import keep_latest
+from countyflow.operators.transforms import keep_latest, pick_most_complete_row
 from countyflow.sources.census import census_rows
 from countyflow.sources.series import flatten_series
 
@@ -401,11 +401,14 @@ def population_history(decennial: DataFrame, series_points: DataFrame, county_sh
     """
     dec = decennial.select(
         pad_code(F.trim("fips"), 5).alias("county_fips"),
+        F.col("fips").alias("__raw"),
         *[
             F.when(F.trim(f"pop{y}").rlike(_INTEGER), F.trim(f"pop{y}").try_cast("long")).alias(str(y))
             for y in range(1900, 2000, 10)
         ],
     ).where(~F.col("county_fips").endswith("000"))
+    # Codes such as '1001' and '01001' pad alike: keep the most complete row.
+    dec = pick_most_complete_row(dec.select("county_fips", *[str(y) for y in range(1900, 2000, 10)], "__raw"), ["county_fips"], ["__raw"])
     recent = (
         flatten_series(series_points, (2000, 2020), variables=[PERSON_COUNT_VARIABLE])
         .where(F.col("county").isNotNull() & F.col("year").isin(2000, 2010, 2020))
