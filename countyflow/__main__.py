@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pyspark.sql import SparkSession
+from countyflow.session import build_session
 
 from countyflow import jobs
 
@@ -28,7 +28,7 @@ def main() -> None:
     if args.list or not args.job:
         print("\n".join(_job_names()))
         return
-    spark = SparkSession.builder.appName(f"countyflow-{args.job}").getOrCreate()
+    spark = build_session(f"countyflow-{args.job}")
     df = getattr(jobs, args.job)(spark, args.folder)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)

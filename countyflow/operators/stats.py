@@ -198,7 +198,7 @@ def add_desc_average_ranks(
     value_cols: Sequence[str],
     rank_cols: Sequence[str],
     digits: int | None = 9,
-    buckets: int = 64,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Exact descending ranks with ties sharing the mean position (1, 2.5, 2.5, 4).
 
@@ -212,8 +212,12 @@ def add_desc_average_ranks(
     ordered buckets, each bucket ranks its own values with a window, and each
     bucket adds the broadcast total of the buckets above it.  One rank table
     serves all columns (built once from a long view), and each column joins
-    its ranks back on the rounded value.
+    its ranks back on the rounded value.  ``buckets`` defaults to the
+    session's shuffle partition count, so bucket size stays bounded as the
+    cluster and data grow.
     """
+    if buckets is None:
+        buckets = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     def key(c: str) -> Column:
         return F.col(c) if digits is None else F.round(F.col(c), digits)
 
