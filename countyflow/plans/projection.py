@@ -100,6 +100,7 @@ def county_population_projection(regions: DataFrame, regional: DataFrame) -> Dat
     # Five regions x five scenarios: a fixed 25-row table, pivoted to one row per region.
     wide = regional.groupBy("climate_region").pivot("scenario", PROJECTION_SCENARIOS).agg(F.first("projection"))
     wide = wide.select("climate_region", *[F.col(s).alias(f"__p_{s}") for s in PROJECTION_SCENARIOS])
+    # Both sides are keyed by climate region: at most five rows each.
     joined = kept.join(F.broadcast(region_totals), "climate_region").join(F.broadcast(wide), "climate_region")
     frac = F.col("population_2010").cast("double") / F.col("__region_2010").cast("double")
     return joined.select(
@@ -125,6 +126,7 @@ def projection_truncation_audit(regional: DataFrame, projection: DataFrame) -> D
     sums = long.groupBy("climate_region", "scenario").agg(
         F.sum("p").cast("long").alias("county_sum"), F.count(F.lit(1)).alias("counties")
     )
+    # The regional projection is the fixed 25-row region x scenario table.
     return sums.join(F.broadcast(regional.select("climate_region", "scenario", "projection")), ["climate_region", "scenario"]).select(
         "climate_region", "scenario", "projection", "county_sum", "counties",
         (F.col("projection") - F.col("county_sum")).alias("shortfall"),

@@ -1,7 +1,17 @@
 """Readers of the landed raw tables and their row-level rules."""
 
 from countyflow.sources.census import census_rows
+from countyflow.sources.landed import read_layouts, read_series_json, read_text_csv, read_yearly_files
 from countyflow.sources.series import flatten_series
 from countyflow.sources.tables import RAW_TABLES, read_raw
 
-__all__ = ["RAW_TABLES", "census_rows", "flatten_series", "read_raw"]
+__all__ = [
+    "RAW_TABLES",
+    "census_rows",
+    "flatten_series",
+    "read_layouts",
+    "read_raw",
+    "read_series_json",
+    "read_text_csv",
+    "read_yearly_files",
+]

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countyflow.functions.codes import fips_code, pad_code, year_from_text
+from countyflow.functions.codes import fips_code, year_from_text
 from countyflow.operators.transforms import keep_latest
 
 
@@ -46,6 +46,3 @@ def census_rows(raw: DataFrame, measures: dict[str, Column | str] | None = None,
         ident.append("name")
     return latest.select(*ident, *measures.keys())
 
-
-def padded_state(c: Column | str) -> Column:
-    return pad_code(c, 2)
