@@ -4,6 +4,7 @@ from countyflow.sources.census import census_rows
 from countyflow.sources.landed import read_layouts, read_series_json, read_text_csv, read_yearly_files
 from countyflow.sources.series import flatten_series
 from countyflow.sources.tables import RAW_TABLES, read_raw
+from countyflow.sources.workbooks import read_series_workbooks, read_table_workbooks, usable_rows
 
 __all__ = [
     "RAW_TABLES",
@@ -12,6 +13,9 @@ __all__ = [
     "read_layouts",
     "read_raw",
     "read_series_json",
+    "read_series_workbooks",
+    "read_table_workbooks",
     "read_text_csv",
     "read_yearly_files",
+    "usable_rows",
 ]
