@@ -7,6 +7,8 @@ they stored).  ``python -m countyflow <job> <folder>`` runs one of them.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from countyflow.plans.catalog import CountyData
 from countyflow.sinks import writers
 from countyflow.sources.series import flatten_series
 
+log = logging.getLogger(__name__)
+
 # ---------------------------------------------------------------- dimensions
 
 
@@ -475,7 +479,8 @@ def csv_export(spark: SparkSession, folder: str, target: str | None = None) -> D
 def incremental_year_load(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Load the population panel years missing from ``store``; return the stored panel."""
     store = store or writers.scratch_folder(spark, "population-panel-store")
-    table, _ = writers.load_missing_years(spark, CountyData(spark, folder).population_panel, store)
+    table, loaded = writers.load_missing_years(spark, CountyData(spark, folder).population_panel, store)
+    log.info("loaded years %s into %s", loaded, store)
     return table
 
 

@@ -190,3 +190,13 @@ class CountyData:
             self.housing_measures,
             self.county_job_measures,
         )
+
+    @cached_property
+    def socioeconomic_rankings(self) -> DataFrame:
+        from countyflow.plans import socioeconomic
+
+        return socioeconomic.socioeconomic_rankings(self.socioeconomic_index)
+
+    @cached_property
+    def county_snapshots(self) -> DataFrame:
+        return panels.county_snapshots(self.population_panel, self.county_dimension)

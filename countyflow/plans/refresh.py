@@ -35,6 +35,8 @@ STAGES = [
     ("capacity", "combined_2065_data", "capacity_metrics", None),
     ("projected indices", "projected_socioeconomic_indices", "projected_indices", None),
     ("socioeconomic index", "socioeconomic_indices", "socioeconomic_index", None),
+    ("socioeconomic rankings", "socioeconomic_indices_rankings", "socioeconomic_rankings", None),
+    ("county snapshots", "census_counties_data", "county_snapshots", "year"),
     ("boundary simplification", "simplified_boundaries", "simplified_boundaries", None),
 ]
 
