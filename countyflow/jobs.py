@@ -542,3 +542,14 @@ def regional_projection(spark: SparkSession, folder: str) -> DataFrame:
     d = CountyData(spark, folder)
     audit = projection.projection_truncation_audit(d.regional_projection, d.county_population_projection)
     return d.regional_projection.join(audit.select("climate_region", "scenario", "county_sum"), ["climate_region", "scenario"], "left")
+
+
+def state_population_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """County 2065 projections summed to states, with growth from 2023."""
+    d = CountyData(spark, folder)
+    return projection.state_population_projection(d.county_population_projection, d.population_panel)
+
+
+def population_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-over-year population change per county."""
+    return reports.population_change(CountyData(spark, folder).population_panel)

@@ -335,3 +335,28 @@ def within_county_indices(metrics: DataFrame) -> DataFrame:
     return out.select(
         "county_fips", "scenario", *z, *mm, *_indices(out, "z_unemployment_rate", "z_student_teacher_ratio", "z_available_housing_units")
     )
+
+
+def state_population_projection(projection: DataFrame, pop_panel: DataFrame, base_year: int = 2023) -> DataFrame:
+    """County projections summed to states, with the state's ``base_year``
+    population and growth to 2065 per scenario.
+
+    One partial aggregation per side; the state tables have one row per state.
+    """
+    sums = projection.groupBy(F.col("state_fips").alias("state"), "state_name", "climate_region").agg(
+        F.count(F.lit(1)).alias("counties"),
+        *[F.sum(f"population_2065_{s}").cast("long").alias(f"population_2065_{s}") for s in PROJECTION_SCENARIOS],
+    )
+    base = pop_panel.where(F.col("year") == base_year).groupBy("state").agg(
+        F.sum("population").cast("long").alias("population_2023")
+    )
+    joined = sums.join(base, "state", "left")
+    long = joined.select(
+        "state", "state_name", "climate_region", "counties", "population_2023",
+        F.explode(F.array(*[F.struct(F.lit(s).alias("scenario"), F.col(f"population_2065_{s}").alias("p")) for s in PROJECTION_SCENARIOS])).alias("x"),
+    )
+    growth = F.try_divide((F.col("x.p") - F.col("population_2023")).cast("double"), F.col("population_2023").cast("double")) * 100
+    return long.select(
+        "state", "state_name", "climate_region", "counties", "x.scenario",
+        F.col("x.p").alias("population_2065"), "population_2023", growth.alias("growth_pct"),
+    )

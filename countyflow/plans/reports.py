@@ -269,3 +269,22 @@ def county_report_card(
     for part in (unemp, burden, vacancy, attain, ratings, recs, crowded, risk, status, proj, centroids):
         out = out.join(part, "county_fips", "left")
     return out.withColumn("recommendations", F.coalesce("recommendations", F.lit(0)))
+
+
+def population_change(pop_panel: DataFrame) -> DataFrame:
+    """Year-over-year population change per county.
+
+    ``change`` and ``change_pct`` compare each year with the county's previous
+    panel year (``previous_year``), which need not be the calendar year
+    before.  The window is per county: about fourteen rows per group.
+    """
+    w = Window.partitionBy("county_fips").orderBy("year")
+    prev_year = F.lag("year").over(w)
+    prev_pop = F.lag("population").over(w)
+    return pop_panel.select(
+        "county_fips", "year", "population", prev_year.alias("previous_year"), prev_pop.alias("previous_population"),
+    ).select(
+        "*",
+        (F.col("population") - F.col("previous_population")).alias("change"),
+        (ratio(F.col("population") - F.col("previous_population"), F.col("previous_population").cast("double")) * 100).alias("change_pct"),
+    )
