@@ -165,13 +165,21 @@ class CountyData:
 
     @cached_property
     def simplified_boundaries(self) -> DataFrame:
-        """Simplified boundaries, computed once and stored, then read back by every layer."""
+        """Simplified boundaries, computed once per boundary input and stored.
+
+        The store is keyed by a signature of the raw boundary files and the
+        tolerance, so map layers read the stored table instead of simplifying
+        again, and a changed input gets a new table.
+        """
+        from countyflow.config import SIMPLIFY_TOLERANCE
         from countyflow.plans import geometry
-        from countyflow.sinks.writers import scratch_folder, write_table
+        from countyflow.sinks.writers import scratch_root, source_signature, stored_once
+        from countyflow.sources.tables import raw_path
 
-        path = f"{self.store}/simplified_boundaries" if self.store else scratch_folder(self.spark, "simplified-boundaries")
-        write_table(geometry.simplified_boundaries(self.county_dimension), path)
-        return self.spark.read.parquet(path)
+        root = self.store or f"{scratch_root(self.spark)}/stored"
+        sig = source_signature(self.spark, raw_path(self.folder, "county_shapes"), SIMPLIFY_TOLERANCE)
+        path = f"{root}/simplified_boundaries/{sig}"
+        return stored_once(self.spark, geometry.simplified_boundaries(self.county_dimension), path)
 
     # historical index
     @cached_property

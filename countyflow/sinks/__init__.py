@@ -6,6 +6,9 @@ from countyflow.sinks.writers import (
     materialize,
     publish_tables,
     scratch_folder,
+    scratch_root,
+    source_signature,
+    stored_once,
     write_table,
     write_year_partitions,
 )
@@ -16,6 +19,9 @@ __all__ = [
     "materialize",
     "publish_tables",
     "scratch_folder",
+    "scratch_root",
+    "source_signature",
+    "stored_once",
     "write_table",
     "write_year_partitions",
 ]

@@ -8,6 +8,7 @@ temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def scratch_root(spark: SparkSession) -> str:
+    """The session's shared scratch space (checkpoint directory, else warehouse)."""
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
+    return root.rstrip("/")
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the session's shared scratch space.
 
@@ -156,3 +167,36 @@ def load_missing_years(spark: SparkSession, panel: DataFrame, store: str) -> tup
         return panel.where(F.lit(False)), sorted(loaded)
     table = spark.read.schema(panel.schema).option("basePath", store).parquet(f"{store.rstrip('/')}/year=*")
     return table.select(*columns), sorted(loaded)
+
+
+def source_signature(spark: SparkSession, path: str, *extra: object) -> str:
+    """A short digest of the files under ``path`` (names, sizes, modification
+    times) and of ``extra`` parameters; it changes whenever the input does."""
+    fs, p = _fs(spark, path)
+    parts = []
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        st = it.next()
+        parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    parts.sort()
+    parts.extend(repr(e) for e in extra)
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+
+
+def stored_once(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Read the table at ``path``, writing ``df`` there first if it is not stored yet.
+
+    The table is written to a sibling temporary folder and renamed into place,
+    so a reader never sees it half-written and two concurrent writers leave
+    one complete copy.
+    """
+    if not _exists(spark, f"{path}/_SUCCESS"):
+        tmp = f"{path}.tmp-{uuid.uuid4().hex}"
+        df.write.parquet(tmp)
+        fs, src = _fs(spark, tmp)
+        dest = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs.mkdirs(dest.getParent())
+        if not fs.rename(src, dest):
+            # Another run stored it first; drop the copy this call made.
+            fs.delete(src, True)
+    return spark.read.parquet(path)

@@ -68,3 +68,13 @@ def test_nightly_refresh_runs_every_stage(spark, tiny):
     out = jobs.nightly_refresh(spark, tiny, fresh("refresh")).collect()
     assert [r.status for r in out] == ["done"] * len(out)
     assert out[-1].stage == "publish"
+
+
+def test_simplified_boundaries_are_stored_once(spark, tiny):
+    store = fresh("store")
+    first = jobs.boundary_simplify(spark, tiny, store)
+    stored = [d for d in os.listdir(os.path.join(store, "simplified_boundaries")) if not d.startswith(".")]
+    assert len(stored) == 1 and not any(".tmp-" in d for d in stored)
+    again = jobs.boundary_simplify(spark, tiny, store)
+    assert os.listdir(os.path.join(store, "simplified_boundaries")) == stored
+    assert rows(again) == rows(first)
