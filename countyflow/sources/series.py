@@ -55,10 +55,3 @@ def latest_points(series_points: DataFrame, years: tuple[int, int] = DEFAULT_YEA
         F.col("w.value").alias("value"),
     )
 
-
-def combine_latest_points(points: DataFrame) -> DataFrame:
-    """Merge partial results of ``latest_points``: the same winner rule again."""
-    best = points.groupBy("geo_id", "variable", "year").agg(
-        F.max(F.struct("date", "value", "state", "county")).alias("w")
-    )
-    return best.select("geo_id", "variable", "w.state", "w.county", "year", "w.value")

@@ -1,5 +1,10 @@
 """Continuous versions of the school totals and series ingestion."""
 
-from countyflow.streaming.incremental import school_roster_stream_totals, stat_series_stream_ingest
+from countyflow.streaming.incremental import (
+    compact_school_totals,
+    compact_series,
+    school_roster_stream_totals,
+    stat_series_stream_ingest,
+)
 
-__all__ = ["school_roster_stream_totals", "stat_series_stream_ingest"]
+__all__ = ["compact_school_totals", "compact_series", "school_roster_stream_totals", "stat_series_stream_ingest"]

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from countyflow import jobs
 from countyflow.plans.catalog import CountyData
-from countyflow.streaming import school_roster_stream_totals, stat_series_stream_ingest
+from countyflow.streaming import compact_school_totals, compact_series, school_roster_stream_totals, stat_series_stream_ingest
+from countyflow.streaming.incremental import school_totals_from_batches, series_from_batches
 
 
 def fresh(name):
@@ -68,3 +69,34 @@ def test_series_stream_equals_batch(spark, tiny):
 def test_registered_stream_jobs(spark, tiny):
     assert rows(jobs.school_roster_stream_totals(spark, tiny)) == rows(jobs.public_school_panel(spark, tiny))
     assert rows(jobs.stat_series_stream_ingest(spark, tiny)) == rows(jobs.stat_series_flatten(spark, tiny))
+
+
+def test_compaction_keeps_results(spark, tiny):
+    d = CountyData(spark, tiny)
+    roster = d.raw("school_roster")
+    src = fresh("drops")
+    paths = split_into_files(spark, roster, src, 3, "landed_at")
+    landing = fresh("landing")
+    os.makedirs(landing)
+    out, cp = fresh("out"), fresh("cp")
+    spark.read.parquet(paths[0]).write.mode("append").parquet(landing)
+    school_roster_stream_totals(spark, landing, roster.schema, d.population_panel, out, cp)
+    first = compact_school_totals(spark, out)
+    assert first is not None
+    for p in paths[1:]:
+        spark.read.parquet(p).write.mode("append").parquet(landing)
+        school_roster_stream_totals(spark, landing, roster.schema, d.population_panel, out, cp, max_files_per_trigger=1)
+    assert rows(school_totals_from_batches(spark, out, d.population_panel)) == rows(d.public_school_panel)
+    assert compact_school_totals(spark, out) > first
+    assert rows(school_totals_from_batches(spark, out, d.population_panel)) == rows(d.public_school_panel)
+
+
+def test_series_compaction_keeps_results(spark, tiny):
+    d = CountyData(spark, tiny)
+    series = d.raw("series_points")
+    landing = fresh("landing")
+    series.write.mode("append").parquet(landing)
+    out, cp = fresh("out"), fresh("cp")
+    stat_series_stream_ingest(spark, landing, series.schema, out, cp)
+    compact_series(spark, out)
+    assert rows(series_from_batches(spark, out)) == rows(jobs.stat_series_flatten(spark, tiny))
