@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from countyflow.plans import dimensions, panels, projection
 from countyflow.sources.tables import read_raw
@@ -119,23 +120,22 @@ class CountyData:
     def scenario_growth(self) -> DataFrame:
         return projection.scenario_growth(self.county_population_projection, self.population_panel)
 
+    @cached_property
+    def public_school_measures(self) -> DataFrame:
+        return panels.public_school_panel(self.raw("school_roster"), self.population_panel, with_z=False)
+
     @cached_property
     def indicator_base_panel(self) -> DataFrame:
-        schools = self.public_school_panel.select(
-            "county_fips", "year", "state", "county", "name", "population", "public_school_students", "public_school_teachers"
-        )
+        # Rows of the inner part exist in all four panels, and the job-openings
+        # panel already carries the population panel's value, so the other
+        # three need no population join of their own.
+        none = F.lit(None).cast("long").alias("population")
         return projection.indicator_base_panel(
-            self.economic_measures.join(
-                self.population_panel.select("county_fips", "year", "population"), ["county_fips", "year"], "left"
-            ),
-            self.education_measures.join(
-                self.population_panel.select("county_fips", "year", "population"), ["county_fips", "year"], "left"
-            ),
-            self.housing_measures.join(
-                self.population_panel.select("county_fips", "year", "population"), ["county_fips", "year"], "left"
-            ),
+            self.economic_measures.select("*", none),
+            self.education_measures.select("*", none),
+            self.housing_measures.select("*", none),
             self.county_job_measures,
-            schools,
+            self.public_school_measures,
         )
 
     @cached_property

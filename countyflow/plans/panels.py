@@ -295,7 +295,7 @@ def _panel_name_keys(pop_panel: DataFrame, year: int) -> DataFrame:
     )
 
 
-def public_school_panel_from_totals(totals: DataFrame, pop_panel: DataFrame, year: int = 2023) -> DataFrame:
+def public_school_panel_from_totals(totals: DataFrame, pop_panel: DataFrame, year: int = 2023, with_z: bool = True) -> DataFrame:
     """School panel from per-group totals: rounded sums, ratio, county match, z-scores."""
     rounded = totals.select(
         "state",
@@ -323,12 +323,14 @@ def public_school_panel_from_totals(totals: DataFrame, pop_panel: DataFrame, yea
         "public_school_teachers",
         "student_teacher_ratio",
     )
+    if not with_z:
+        return df
     return add_group_zscores(df, ["public_school_students", "public_school_teachers", "student_teacher_ratio"])
 
 
-def public_school_panel(roster: DataFrame, pop_panel: DataFrame, year: int = 2023) -> DataFrame:
+def public_school_panel(roster: DataFrame, pop_panel: DataFrame, year: int = 2023, with_z: bool = True) -> DataFrame:
     """County public school students, teachers and student-teacher ratio."""
-    return public_school_panel_from_totals(school_group_totals(roster), pop_panel, year)
+    return public_school_panel_from_totals(school_group_totals(roster), pop_panel, year, with_z)
 
 
 def unmatched_school_groups(roster: DataFrame, pop_panel: DataFrame, year: int = 2023) -> DataFrame:
