@@ -33,6 +33,10 @@ from countyflow.sources.series import flatten_series
 IDENTITY = ["county_fips", "year", "state", "county", "name", "population"]
 
 
+def _z(measures: list[str]) -> list[str]:
+    return [f"{m}_z_score" for m in measures]
+
+
 def _with_population(df: DataFrame, pop_panel: DataFrame) -> DataFrame:
     """Attach the population panel value for the same county and year (NULL if absent)."""
     pop = pop_panel.select("county_fips", "year", "population")
@@ -72,9 +76,8 @@ def economic_measures(census_economic: DataFrame) -> DataFrame:
 
 def economic_panel(census_economic: DataFrame, pop_panel: DataFrame) -> DataFrame:
     """Cleaned economic panel with unemployment rate, population and z-scores."""
-    df = _with_population(economic_measures(census_economic), pop_panel)
-    df = df.select(*IDENTITY, *ECONOMIC_MEASURES)
-    return add_group_zscores(df, ECONOMIC_MEASURES)
+    scored = add_group_zscores(economic_measures(census_economic), ECONOMIC_MEASURES)
+    return _with_population(scored, pop_panel).select(*IDENTITY, *ECONOMIC_MEASURES, *_z(ECONOMIC_MEASURES))
 
 
 # ---------------------------------------------------------------- education
@@ -100,9 +103,8 @@ def education_measures(census_education: DataFrame) -> DataFrame:
 def education_panel(census_education: DataFrame, pop_panel: DataFrame) -> DataFrame:
     """Cleaned education panel: attainment, unemployment by attainment,
     enrollment and school-age populations, with population and z-scores."""
-    df = _with_population(education_measures(census_education), pop_panel)
-    df = df.select(*IDENTITY, *EDUCATION_MEASURES)
-    return add_group_zscores(df, EDUCATION_MEASURES)
+    scored = add_group_zscores(education_measures(census_education), EDUCATION_MEASURES)
+    return _with_population(scored, pop_panel).select(*IDENTITY, *EDUCATION_MEASURES, *_z(EDUCATION_MEASURES))
 
 
 # ---------------------------------------------------------------- housing
@@ -134,9 +136,8 @@ def housing_measures(census_housing: DataFrame, economic: DataFrame) -> DataFram
 
 def housing_panel(census_housing: DataFrame, economic: DataFrame, pop_panel: DataFrame) -> DataFrame:
     """Cleaned housing panel with affordability, population and z-scores."""
-    df = _with_population(housing_measures(census_housing, economic), pop_panel)
-    df = df.select(*IDENTITY, *HOUSING_MEASURES)
-    return add_group_zscores(df, HOUSING_MEASURES)
+    scored = add_group_zscores(housing_measures(census_housing, economic), HOUSING_MEASURES)
+    return _with_population(scored, pop_panel).select(*IDENTITY, *HOUSING_MEASURES, *_z(HOUSING_MEASURES))
 
 
 # ---------------------------------------------------------------- job openings
@@ -234,9 +235,9 @@ def hazard_risk_panel(series_points: DataFrame, pop_panel: DataFrame, years=(202
     rows = pts.select(
         F.concat("state", "county").alias("county_fips"), "year", "state", "county", F.col("value").alias("fema_nri")
     )
+    scored = add_group_zscores(rows, ["fema_nri"])
     ident = pop_panel.select("county_fips", "year", "name", "population")
-    df = rows.join(ident, on=["county_fips", "year"], how="left").select(*IDENTITY, "fema_nri")
-    return add_group_zscores(df, ["fema_nri"])
+    return scored.join(ident, on=["county_fips", "year"], how="left").select(*IDENTITY, "fema_nri", "fema_nri_z_score")
 
 
 # ---------------------------------------------------------------- metro areas
