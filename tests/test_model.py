@@ -158,3 +158,14 @@ def test_approximate_rankings_close_to_exact(spark, sample):
     n = exact.where(F.col(c).isNotNull()).count()
     worst = joined.agg(F.max(F.abs(F.col("e") - F.col("a")))).collect()[0][0]
     assert worst <= 0.01 * n
+
+
+def test_regional_shares_sum_to_one(spark, sample):
+    from countyflow import jobs
+
+    sums = jobs.county_population_projection(spark, sample).groupBy("climate_region").agg(
+        F.sum("percentage_of_regional_population").alias("total")
+    ).collect()
+    assert len(sums) == 5
+    for r in sums:
+        assert r.total == pytest.approx(1.0, abs=1e-9)
