@@ -522,8 +522,8 @@ def county_report_card(spark: SparkSession, folder: str, scenario: str = "s5a")
         d.housing_measures,
         d.education_measures,
         d.capacity_metrics,
-        d.hazard_risk_panel,
-        d.receiver_places_panel,
+        panels.hazard_risk_panel(d.raw("series_points"), d.population_panel, with_z=False),
+        panels.receiver_places_panel(d.raw("receiver_places"), d.population_panel, with_z=False),
         d.county_population_projection,
         d.boundary_centroids,
         scenario,

@@ -229,15 +229,16 @@ def county_crime_panel(series_points: DataFrame, pop_panel: DataFrame, years=(20
 # ---------------------------------------------------------------- hazard risk
 
 
-def hazard_risk_panel(series_points: DataFrame, pop_panel: DataFrame, years=(2021, 2023)) -> DataFrame:
+def hazard_risk_panel(series_points: DataFrame, pop_panel: DataFrame, years=(2021, 2023), with_z: bool = True) -> DataFrame:
     """Yearly county natural-hazard risk score with population and z-scores."""
     pts = flatten_series(series_points, years, variables=[HAZARD_RISK_VARIABLE]).where(F.col("county").isNotNull())
     rows = pts.select(
         F.concat("state", "county").alias("county_fips"), "year", "state", "county", F.col("value").alias("fema_nri")
     )
-    scored = add_group_zscores(rows, ["fema_nri"])
+    scored = add_group_zscores(rows, ["fema_nri"]) if with_z else rows
     ident = pop_panel.select("county_fips", "year", "name", "population")
-    return scored.join(ident, on=["county_fips", "year"], how="left").select(*IDENTITY, "fema_nri", "fema_nri_z_score")
+    z = ["fema_nri_z_score"] if with_z else []
+    return scored.join(ident, on=["county_fips", "year"], how="left").select(*IDENTITY, "fema_nri", *z)
 
 
 # ---------------------------------------------------------------- metro areas
@@ -355,7 +356,7 @@ def unmatched_school_groups(roster: DataFrame, pop_panel: DataFrame, year: int =
 RECEIVER_NUMERIC = [v for k, v in RECEIVER_COLUMNS.items() if k not in ("pct_of_possible_points", "receiving_county")]
 
 
-def receiver_places_panel(receiver: DataFrame, pop_panel: DataFrame, preferred_year: int = 2020) -> DataFrame:
+def receiver_places_panel(receiver: DataFrame, pop_panel: DataFrame, preferred_year: int = 2020, with_z: bool = True) -> DataFrame:
     """Receiver-place scores per county with FIPS codes found by exact name.
 
     Rows for DC are dropped; unmatched places keep a NULL code.  Names are
@@ -379,7 +380,7 @@ def receiver_places_panel(receiver: DataFrame, pop_panel: DataFrame, preferred_y
     )
     joined = places.join(candidates, on=["__st", "__nm"], how="left").crossJoin(F.broadcast(ref))
     df = joined.select("county_fips", F.col("__ref_year").alias("year"), *RECEIVER_COLUMNS.values())
-    return add_group_zscores(df, RECEIVER_NUMERIC, by=())
+    return add_group_zscores(df, RECEIVER_NUMERIC, by=()) if with_z else df
 
 
 # ---------------------------------------------------------------- snapshots and history
