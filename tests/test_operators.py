@@ -137,3 +137,23 @@ def test_filter_by_keys_accepts_codes_and_frames(spark):
     keys = spark.createDataFrame([("36029",), ("36029",), ("99999",)], "county_fips string")
     assert [r[0] for r in filter_by_keys(df, keys).collect()] == ["36029"]
     assert filter_by_keys(df, None).count() == 3
+
+
+def brute_z(values):
+    import numpy as np
+
+    present = [v for v in values if v is not None]
+    if len(present) < 2 or min(present) == max(present):
+        return [None] * len(values)
+    mean = sum(present) / len(present)
+    sd = (sum((v - mean) ** 2 for v in present) / (len(present) - 1)) ** 0.5
+    return [None if v is None else float(np.round((v - mean) / sd, 4)) for v in values]
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(-50, 50).map(float)), min_size=1, max_size=30))
+def test_group_zscores_match_brute_force(spark, values):
+    out = col_by_id(add_group_zscores(values_df(spark, values), ["x"], by=["grp"]), "x_z_score")
+    want = brute_z(values)
+    assert [a is None for a in out] == [b is None for b in want]
+    assert all(a is None or abs(a - b) <= 1.01e-4 for a, b in zip(out, want))
