@@ -169,3 +169,27 @@ def test_regional_shares_sum_to_one(spark, sample):
     assert len(sums) == 5
     for r in sums:
         assert r.total == pytest.approx(1.0, abs=1e-9)
+
+
+def test_unmatched_school_group_reasons(spark):
+    pop = pop_rows(spark, [("06001", 2023, "06", "001", "Harbor County, California", 1000)])
+    # Made-up roster rows: a known county, a county name with trailing space,
+    # a NULL county name and a postal code outside the contiguous states.
+    roster = spark.createDataFrame(
+        [
+            ("Harbor County", "CA", "1", "1"),
+            ("Harbor County", "CA", "2", "1"),
+            ("Harbor County ", "CA", "1", "1"),
+            (None, "CA", "1", "1"),
+            ("Harbor County", "AK", "1", "1"),
+            (None, "PR", "1", "1"),
+        ],
+        "county_name string, state string, students string, teachers string",
+    )
+    got = {(r.state, r.county_name): (r.rows, r.reason) for r in panels.unmatched_school_groups(roster, pop).collect()}
+    assert got == {
+        ("CA", "Harbor County "): (1, "no_match"),
+        ("CA", None): (1, "no_county_name"),
+        ("AK", "Harbor County"): (1, "unknown_state"),
+        ("PR", None): (1, "unknown_state"),
+    }
