@@ -193,3 +193,36 @@ def test_unmatched_school_group_reasons(spark):
         ("AK", "Harbor County"): (1, "unknown_state"),
         ("PR", None): (1, "unknown_state"),
     }
+
+
+def test_report_edges(spark):
+    housing = spark.createDataFrame(
+        [("a", 2020, 0.0, 0.0, 1000.0), ("b", 2020, None, 5.0, 1250.0), ("c", 2020, 100.0, 92.0, 500.0)],
+        "county_fips string, year int, total_housing_units double, occupied_housing_units double, median_gross_rent double",
+    )
+    vac = {r.county_fips: (r.vacancy_rate, r.high_vacancy) for r in reports.vacancy_trend(housing).collect()}
+    assert vac == {"a": (0.0, False), "b": (0.0, False), "c": (8.0, True)}
+    econ = spark.createDataFrame([("a", 2020, 40000.0), ("b", 2020, 0.0), ("c", 2020, 20000.0)],
+                                 "county_fips string, year int, median_income double")
+    burden = {r.county_fips: (r.rent_burden_pct, r.over_30, r.over_50) for r in reports.rent_burden(housing, econ).collect()}
+    assert burden == {"a": (30.0, False, False), "b": (None, None, None), "c": (30.0, False, False)}
+
+
+def test_hazard_ranking_ties_and_nulls(spark):
+    # Made-up hazard series for one county.
+    series = spark.createDataFrame(
+        [
+            ("geoId/01001", "HazardRiskScore_Flood", [("2020", 50.0), ("2023", 60.0)], None),
+            ("geoId/01001", "HazardRiskScore_Drought", [("2023", 60.0)], None),
+            ("geoId/01001", "HazardRiskScore_Heat", [("2022", 90.0), ("2023", None)], None),
+            ("geoId/01001", "HazardRiskScore_Fire", [("2023", 20.0)], None),
+        ],
+        "geo_id string, variable string, series array<struct<date:string, value:double>>, fetched_at timestamp",
+    )
+    got = [(r.hazard, r.score, r.rank, r.risk_level) for r in reports.hazard_ranking(series).orderBy("rank").collect()]
+    assert got == [
+        ("Drought", 60.0, 1, "Moderate"),
+        ("Flood", 60.0, 2, "Moderate"),
+        ("Fire", 20.0, 3, "Very Low"),
+        ("Heat", None, 4, None),
+    ]
