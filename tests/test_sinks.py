@@ -78,3 +78,17 @@ def test_simplified_boundaries_are_stored_once(spark, tiny):
     again = jobs.boundary_simplify(spark, tiny, store)
     assert os.listdir(os.path.join(store, "simplified_boundaries")) == stored
     assert rows(again) == rows(first)
+
+
+def test_year_partitions_replace_only_present_years(spark, tiny):
+    from countyflow.sinks import write_year_partitions
+
+    panel = jobs.county_population_panel(spark, tiny)
+    target = fresh("years")
+    write_year_partitions(panel, target)
+    # Rewrite 2015 only, with made-up names; the other years stay as written.
+    changed = panel.where("year = 2015").withColumn("name", F.lit("renamed"))
+    write_year_partitions(changed, target)
+    back = spark.read.parquet(target).select(*panel.columns)
+    assert rows(back.where("year <> 2015")) == rows(panel.where("year <> 2015"))
+    assert {r.name for r in back.where("year = 2015").select("name").distinct().collect()} == {"renamed"}
