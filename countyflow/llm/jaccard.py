@@ -22,7 +22,7 @@ from countyflow.llm.components import connected_components
 from countyflow.llm.texts import keyed_texts, mix, shingles, word_hashes
 from countyflow.sinks import materialize
 
-CELLS = 32
+CELLS = 256
 LEAF = 32
 FREQUENCY_SLOTS = 1 << 16
 _SLICES = 64
@@ -125,7 +125,7 @@ def _bounded(percent: int):
         for batch in batches:
             if not len(batch):
                 continue
-            a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint32).reshape(-1, CELLS).astype(np.int64) for i in (2, 3))
+            a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint32).reshape(-1, CELLS).astype(np.int32) for i in (2, 3))
             near = _possible(a.sum(1), b.sum(1), np.minimum(a, b).sum(1), percent)
             yield batch.select([0, 1]).filter(pa.array(near))
 
@@ -236,15 +236,23 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
 def _unconnected(shared: DataFrame, labels: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of nodes that share a rare shingle and aren't connected yet, as far as their points allow a link.
 
-    A shingle of more than ``BLOCK`` nodes is searched in pairs of blocks, so
-    no task holds more than two blocks of it.
+    Of the shingles held by exactly the same nodes one is searched.  A shingle
+    of more than ``BLOCK`` nodes is searched in pairs of blocks, so no task
+    holds more than two blocks of it.
     """
     members = shared.select("shingle", "node").unionByName(shared.select("shingle", F.col("hub").alias("node"))).distinct()
     members = members.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
     sizes = (
         members.groupBy("shingle")
-        .agg(F.count("*").alias("size"), F.min("label").alias("low"), F.max("label").alias("high"))
+        .agg(
+            F.count("*").alias("size"),
+            F.min("label").alias("low"),
+            F.max("label").alias("high"),
+            F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("who"),
+        )
         .where("size > 2 AND low < high")
+        .groupBy("size", "who")
+        .agg(F.min("shingle").alias("shingle"))
         .select("shingle", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
     )
     placed = members.join(sizes, "shingle").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
@@ -255,7 +263,7 @@ def _unconnected(shared: DataFrame, labels: DataFrame, points: DataFrame, percen
 
     def search(group: pa.Table) -> pa.Table:
         node, label = group["node"].to_numpy(), group["label"].to_numpy()
-        cells = np.frombuffer(b"".join(group["point"].to_pylist()), np.uint32).reshape(-1, CELLS).astype(np.int64)
+        cells = np.frombuffer(b"".join(group["point"].to_pylist()), np.uint32).reshape(-1, CELLS).astype(np.int32)
         found = np.array(list(tree_pairs(cells, label, percent)), np.int64).reshape(-1, 2)
         a, b = node[found[:, 0]], node[found[:, 1]]
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
