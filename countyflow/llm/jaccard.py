@@ -29,6 +29,18 @@ _SLICES = 64
 BLOCK = 4096
 
 
+def pack_counts(cells: np.ndarray) -> bytes:
+    """Cell counts in the fewest bytes per cell that hold them all."""
+    return cells.astype(np.min_scalar_type(int(cells.max()))).tobytes()
+
+
+def unpack_counts(column: pa.Array) -> np.ndarray:
+    """One row of cell counts per value of a column of packed counts."""
+    widths = {CELLS: np.uint8, 2 * CELLS: np.uint16, 4 * CELLS: np.uint32}
+    rows = [np.frombuffer(packed, widths[len(packed)]) for packed in column.to_pylist()]
+    return np.array(rows, np.int32).reshape(-1, CELLS)
+
+
 def _signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
@@ -80,7 +92,7 @@ def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 order = np.argsort(frequency[found >> np.uint64(48)], kind="stable")[:keep]
                 sizes.append(size)
                 nodes.append(mix(mix(found).sum(dtype=np.uint64, keepdims=True) + np.uint64(size))[0])
-                points.append(np.bincount(found.astype(np.uint32) % CELLS, minlength=CELLS).astype(np.uint32).tobytes())
+                points.append(pack_counts(np.bincount(found.astype(np.uint32) % CELLS, minlength=CELLS)))
                 rare.append(found[order])
                 lengths.append(lengths[-1] + keep)
             yield pa.RecordBatch.from_pydict(
@@ -125,7 +137,7 @@ def _bounded(percent: int):
         for batch in batches:
             if not len(batch):
                 continue
-            a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint32).reshape(-1, CELLS).astype(np.int32) for i in (2, 3))
+            a, b = unpack_counts(batch.column(2)), unpack_counts(batch.column(3))
             near = _possible(a.sum(1), b.sum(1), np.minimum(a, b).sum(1), percent)
             yield batch.select([0, 1]).filter(pa.array(near))
 
@@ -263,7 +275,7 @@ def _unconnected(shared: DataFrame, labels: DataFrame, points: DataFrame, percen
 
     def search(group: pa.Table) -> pa.Table:
         node, label = group["node"].to_numpy(), group["label"].to_numpy()
-        cells = np.frombuffer(b"".join(group["point"].to_pylist()), np.uint32).reshape(-1, CELLS).astype(np.int32)
+        cells = unpack_counts(group["point"])
         found = np.array(list(tree_pairs(cells, label, percent)), np.int64).reshape(-1, 2)
         a, b = node[found[:, 0]], node[found[:, 1]]
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})

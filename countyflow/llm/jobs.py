@@ -4,13 +4,53 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countyflow.llm import jaccard
+from countyflow.llm import decontaminate, exact, jaccard, language, lines, order, packing, personal, tokens
+from countyflow.sinks import scratch_folder
+
+SEQUENCE_TOKENS = 2048
+ORDER_KEY = 20_240_229
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document when lines of 40 characters or more that five documents share stay only in the last."""
+    return lines.line_report(_documents(spark, folder), min_chars=40, min_docs=5)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language and language mixture of each document; one fold in five is never learned from."""
+    return language.language_report(_documents(spark, folder))
+
+
+def training_order(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token sequences, written to shards in a keyed pseudo-random order."""
+    pieces = tokens.token_pieces(_documents(spark, folder), SEQUENCE_TOKENS)
+    return order.write_in_order(pieces, scratch_folder(spark, "training-order"), 2 * SEQUENCE_TOKENS, ORDER_KEY)
+
+
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose three-word shingle sets overlap in at least 90 hundredths of their union."""
     return jaccard.similar_components(_documents(spark, folder), words=3, percent=90)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold an item of the benchmark table, with the best window for each item."""
+    return decontaminate.contaminated(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def equal_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays for each text that several hold, whatever the case of A-Z."""
+    return exact.exact_duplicates(spark, f"{folder}/documents.parquet")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the tokens of each document go in sequences of 2,048."""
+    return packing.pack_documents(_documents(spark, folder), SEQUENCE_TOKENS)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document."""
+    return personal.personal_data_report(_documents(spark, folder))

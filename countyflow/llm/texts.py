@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
-_SEGMENT = 1 << 20
+SEGMENT = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _IS_SPACE = np.isin(np.arange(256), list(WHITE_SPACE.encode()))
 _tables: dict[str, np.ndarray] = {}
@@ -54,8 +54,8 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _powers() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Powers of the hash base, their inverses, and one value for each lower-cased byte."""
     if not _tables:
-        base = np.full(_SEGMENT, _BASE, np.uint64)
-        inverse = np.full(_SEGMENT, pow(_BASE, -1, 1 << 64), np.uint64)
+        base = np.full(SEGMENT, _BASE, np.uint64)
+        inverse = np.full(SEGMENT, pow(_BASE, -1, 1 << 64), np.uint64)
         base[0] = inverse[0] = 1
         _tables["base"], _tables["inverse"] = np.multiply.accumulate(base), np.multiply.accumulate(inverse)
         _tables["byte"] = mix(np.frombuffer(LOWER, np.uint8).astype(np.uint64) + np.uint64(1))
@@ -77,37 +77,41 @@ def _hash_words(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, mix((total[ends + 1] - total[starts]) * inverse[starts])
 
 
-def _long_text(data: np.ndarray) -> np.ndarray:
-    """Word hashes of a text over one segment, cut at white space; a word over a segment is hashed in parts."""
-    found, at = [], 0
-    none = np.zeros(0, np.int64)
+def pieces(data: np.ndarray) -> Iterator[np.ndarray]:
+    """A long text in segments of at most a megabyte, cut at white space; a longer word is cut within."""
+    at = 0
     while at < len(data):
-        end = min(at + _SEGMENT, len(data))
+        end = min(at + SEGMENT, len(data))
         if end < len(data):
             gaps = np.flatnonzero(_IS_SPACE[data[at:end]])
             end = at + int(gaps[-1]) + 1 if len(gaps) else end
-        found.append(_hash_words(data[at:end], none)[1])
+        yield data[at:end]
         at = end
-    return np.concatenate(found)
 
 
-def word_hashes(column: pa.Array) -> Iterator[np.ndarray]:
-    """The word hashes of each row's whole text, in order; nulls count as empty."""
+def row_groups(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The bytes of some whole rows with their bounds, again and again: a megabyte at most, or one longer row."""
     data, offsets = flat_bytes(column)
     row, rows = 0, len(offsets) - 1
     while row < rows:
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + _SEGMENT, "right")) - 1)
-        part, cuts = data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
-        if len(part) > _SEGMENT:
-            yield _long_text(part)
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SEGMENT, "right")) - 1)
+        yield data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
+        row = end
+
+
+def word_hashes(column: pa.Array) -> Iterator[np.ndarray]:
+    """The word hashes of each row's whole text, in order; nulls count as empty."""
+    none = np.zeros(0, np.int64)
+    for part, cuts in row_groups(column):
+        if len(part) > SEGMENT:
+            yield np.concatenate([_hash_words(piece, none)[1] for piece in pieces(part)])
         elif len(part) == 0:
-            yield from (np.zeros(0, np.uint64) for _ in range(end - row))
+            yield from (np.zeros(0, np.uint64) for _ in range(len(cuts) - 1))
         else:
             starts, hashes = _hash_words(part, cuts)
             bounds = np.searchsorted(starts, cuts)
             for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                 yield hashes[a:b]
-        row = end
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
