@@ -31,12 +31,16 @@ _BITS_SET = np.array([bin(v).count("1") for v in range(256)], np.uint8)
 _NEAR_VALUES = _BITS_SET[np.arange(256)[:, None] ^ np.arange(256)] <= RADIUS // BLOCKS
 
 
-def simhashes(grams: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Eight fingerprint bytes for each run ``grams[start:end]``: for each bit, what most of its shingles have."""
-    bits = np.unpackbits(grams.view(np.uint8).reshape(-1, 8), axis=1)
+def bit_totals(grams: np.ndarray) -> np.ndarray:
+    """For each of 64 bits, how many of the first 0, 1, 2... shingles have it."""
     total = np.zeros((len(grams) + 1, 64), np.int32)
-    np.cumsum(bits, 0, out=total[1:])
-    return np.packbits(2 * (total[ends] - total[starts]) > (ends - starts)[:, None], axis=1)
+    np.cumsum(np.unpackbits(grams.view(np.uint8).reshape(-1, 8), axis=1), 0, out=total[1:])
+    return total
+
+
+def simhashes(totals: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """Eight fingerprint bytes for each run of ``width`` shingles: for each bit, what most of them have."""
+    return np.packbits(2 * (totals[starts + width] - totals[starts]) > width, axis=1)
 
 
 def similarity(a: Counter, b: Counter) -> float:
@@ -56,7 +60,7 @@ class ItemsOfSize:
     def index(self) -> None:
         """Build the fingerprint tables once all items are in."""
         self.counts = [Counter(g.tolist()) for g in self.grams]
-        self.prints = np.concatenate([simhashes(g, np.array([0]), np.array([len(g)])) for g in self.grams])
+        self.prints = np.concatenate([simhashes(bit_totals(g), np.array([0]), len(g)) for g in self.grams])
         self.near = [_NEAR_VALUES[:, self.prints[:, block]] for block in range(BLOCKS)]
 
     def matches(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,14 +94,22 @@ def _search(hashes: np.ndarray, groups: list[ItemsOfSize], gates: dict, words: i
         hits = hits[np.isin(grams[hits], known)]
         if not len(hits):
             continue
+        hits_before = np.zeros(len(grams) + 1, np.int64)
+        hits_before[hits + 1] = 1
+        np.cumsum(hits_before, out=hits_before)
+        totals = None
         for group in groups:
-            if min(group.words, words) != size:
+            item_width = group.words - size + 1
+            width = min(item_width, len(grams))
+            needed = least / (1 + least) * (width + item_width) - 1e-6
+            if min(group.words, words) != size or len(hits) < needed:
+                continue
+            starts = np.flatnonzero(hits_before[width:] - hits_before[:-width] >= needed)
+            if not len(starts):
                 continue
-            width = min(group.words - size + 1, len(grams))
-            starts = np.unique((hits[:, None] - np.arange(width)).clip(0, len(grams) - width))
-            low, high = int(starts[0]), int(starts[-1]) + width
+            totals = bit_totals(grams) if totals is None else totals
             best: dict[int, tuple[float, int]] = {}
-            for window, item in zip(*group.matches(simhashes(grams[low:high], starts - low, starts - low + width))):
+            for window, item in zip(*group.matches(simhashes(totals, starts, width))):
                 start = int(starts[window])
                 value = similarity(Counter(grams[start : start + width].tolist()), group.counts[item])
                 if value >= least and value > best.get(int(item), (0.0, 0))[0]:
@@ -115,8 +127,8 @@ def contaminated(docs: DataFrame, items: DataFrame, words: int = 5, least: float
     are NULL or have no words match nothing.  Rows without doc_id are left
     out; documents or items that repeat match once each.
 
-    Only windows with a shingle of some item are fingerprinted; others can't
-    reach any similarity.
+    Only windows with enough shingles of any items are fingerprinted; others
+    can't reach the similarity.
     """
     docs = keyed_texts(docs, id_col, text_col)
     rows = ((r["item_id"], r["text"]) for r in items.select("item_id", "text").toLocalIterator())
