@@ -8,6 +8,7 @@ never merge across it.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
@@ -21,7 +22,7 @@ from countyflow.llm.texts import keyed_texts
 END_OF_TEXT = 1
 PIECE_COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"]
 CACHED_PIECES = 3 << 18
-_NEW_AT_ONCE = 1 << 14
+_PLAIN_PIECE = re.compile(r"([A-Za-z]+)([.,!?;:]*)")
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -29,35 +30,43 @@ def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-class PieceEncoder:
-    """Encodes texts piece by piece and remembers the pieces it has seen, up to a fixed number."""
+class PieceEncoder(dict):
+    """Packed ids by piece of text: pieces are encoded when first asked for, and a fixed number is remembered.
+
+    Letters A-Z with marks after them go straight to the tokenizer's model.
+    This skips the preparation of text, which does nothing to such pieces but
+    lower their case and split off the marks.  Whether that is so is tried
+    out when the tokenizer is opened.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {"": b""}
+        self.model = self.tokenizer.model
+        samples = ("The", "aLone,", "Xqzjk", "don", "Streets.!", "i")
+        self.lowers_words = all(self._general(piece) == self._plain(*_PLAIN_PIECE.fullmatch(piece).groups()) for piece in samples)
+
+    def _general(self, piece: str) -> bytes:
+        return array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+
+    def _plain(self, word: str, marks: str) -> bytes:
+        return array("I", [token.id for token in self.model.tokenize(word.lower())]).tobytes() + (self._general(marks) if marks else b"")
 
-    def _learn(self, pieces: Iterable[str]) -> None:
-        new = [piece for piece in set(pieces) if piece not in self.known]
-        for at in range(0, len(new), _NEW_AT_ONCE):
-            part = new[at : at + _NEW_AT_ONCE]
-            for piece, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[piece] = array("I", encoded.ids).tobytes()
+    def __missing__(self, piece: str) -> bytes:
+        match = _PLAIN_PIECE.fullmatch(piece) if self.lowers_words else None
+        packed = self._plain(match[1], "") + (self[match[2]] if match[2] else b"") if match else self._general(piece)
+        self[piece] = packed
+        return packed
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text, as 32-bit numbers; NULL counts as empty."""
         for text in texts:
-            pieces = (text or "").replace("\n", " ").split(" ")
-            try:
-                packed = b"".join(map(self.known.__getitem__, pieces))
-            except KeyError:
-                if len(self.known) > CACHED_PIECES:
-                    self.known = {"": b""}
-                self._learn(pieces)
-                packed = b"".join(map(self.known.__getitem__, pieces))
-            yield np.frombuffer(packed, "<u4")
+            if len(self) > CACHED_PIECES:
+                self.clear()
+                self[""] = b""
+            yield np.frombuffer(b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" "))), "<u4")
 
 
 def token_pieces(docs: DataFrame, most: int, path: str | None = None, with_ids: bool = True, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
