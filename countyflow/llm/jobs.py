@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countyflow.llm import decontaminate, exact, jaccard, language, lines, order, packing, personal, tokens
+from countyflow.llm import decontaminate, exact, jaccard, language, lines, order, packing, personal, repeats, tokens
 from countyflow.sinks import scratch_folder
 
 SEQUENCE_TOKENS = 2048
@@ -31,6 +31,11 @@ def training_order(spark: SparkSession, folder: str) -> DataFrame:
     return order.write_in_order(pieces, scratch_folder(spark, "training-order"), 2 * SEQUENCE_TOKENS, ORDER_KEY)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 50 bytes that an earlier document has too."""
+    return repeats.repeats_report(_documents(spark, folder))
+
+
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose three-word shingle sets overlap in at least 90 hundredths of their union."""
     return jaccard.similar_components(_documents(spark, folder), words=3, percent=90)
