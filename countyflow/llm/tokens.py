@@ -22,7 +22,10 @@ from countyflow.llm.texts import keyed_texts
 END_OF_TEXT = 1
 PIECE_COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"]
 CACHED_PIECES = 3 << 18
-_PLAIN_PIECE = re.compile(r"([A-Za-z]+)([.,!?;:]*)")
+_PLAIN_PIECE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:]*)")
+# Byte-level vocabularies write bytes that can't be printed as the characters from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_CHARACTERS = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -33,10 +36,10 @@ def tokenizer_path(path: str | None = None) -> str:
 class PieceEncoder(dict):
     """Packed ids by piece of text: pieces are encoded when first asked for, and a fixed number is remembered.
 
-    Letters A-Z with marks after them go straight to the tokenizer's model.
+    Latin letters with marks after them go straight to the tokenizer's model.
     This skips the preparation of text, which does nothing to such pieces but
-    lower their case and split off the marks.  Whether that is so is tried
-    out when the tokenizer is opened.
+    lower their case, split off the marks and spell letters as bytes.  Whether
+    that is so is tried out when the tokenizer is opened.
     """
 
     def __init__(self, path: str):
@@ -45,14 +48,17 @@ class PieceEncoder(dict):
         super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        samples = ("The", "aLone,", "Xqzjk", "don", "Streets.!", "i")
+        samples = ("The", "aLone,", "Xqzjk", "don", "Streets.!", "i", "Éçàß", "über,")
         self.lowers_words = all(self._general(piece) == self._plain(*_PLAIN_PIECE.fullmatch(piece).groups()) for piece in samples)
 
     def _general(self, piece: str) -> bytes:
         return array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
 
     def _plain(self, word: str, marks: str) -> bytes:
-        return array("I", [token.id for token in self.model.tokenize(word.lower())]).tobytes() + (self._general(marks) if marks else b"")
+        word = word.lower()
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        return array("I", [token.id for token in self.model.tokenize(word)]).tobytes() + (self._general(marks) if marks else b"")
 
     def __missing__(self, piece: str) -> bytes:
         match = _PLAIN_PIECE.fullmatch(piece) if self.lowers_words else None
