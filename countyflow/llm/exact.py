@@ -3,8 +3,8 @@
 The stream keeps, for each text digest, how many documents had it, the
 largest doc_id among them and where that document's content lies (file and
 row).  The state is on disk and in the stream's checkpoint, so new files are
-added to it at any time.  Documents that hit a digest are compared with the
-located content byte by byte.
+added to it at any time.  The contents of documents that hit the same digest
+are fetched by file and row and compared byte by byte.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "4",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
@@ -90,15 +91,9 @@ def exact_duplicates(spark: SparkSession, path: str, checkpoint: str | None = No
     )
     found = digests.join(state.select("digest", "keeper", "documents"), "digest")
 
-    hits = found.where("documents > 1 AND (file, row) <> (keeper.file, keeper.row)").select("digest", "file", "row", "keeper")
-    held = rows.select(F.col("file").alias("held_file"), F.col("row").alias("held_row"), F.col("text").alias("held"))
-    keepers = state.where("documents > 1").select(F.col("keeper.file").alias("held_file"), F.col("keeper.row").alias("held_row"))
-    compared = rows.select("file", "row", "text").join(hits, ["file", "row"]).join(
-        held.join(keepers, ["held_file", "held_row"]), (F.col("keeper.file") == F.col("held_file")) & (F.col("keeper.row") == F.col("held_row"))
-    )
-    clashing = materialize(
-        compared.where(normalised(F.col("text")) != normalised(F.col("held"))).select("digest").distinct().withColumn("clash", F.lit(True)), "clashes"
-    )
+    hits = found.where("documents > 1").select("digest", "file", "row")
+    texts = rows.select("file", "row", normalised(F.col("text")).alias("text")).join(hits, ["file", "row"]).groupBy("digest")
+    clashing = materialize(texts.agg(F.min("text").alias("low"), F.max("text").alias("high")).where("low <> high").select("digest"), "clashes")
 
     told_apart = rows.join(digests.join(clashing, "digest").select("file", "row", "text_sha256"), ["file", "row"]).withColumn(
         "text", normalised(F.col("text"))
