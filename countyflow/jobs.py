@@ -33,6 +33,11 @@ def county_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return CountyData(spark, folder).county_dimension
 
 
+def county_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    """County codes, names and boundaries per vintage, with renames."""
+    return dimensions.county_dimension_history(CountyData(spark, folder).raw("county_shapes"))
+
+
 def counties_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Sorted county codes of each state."""
     return dimensions.counties_by_state(CountyData(spark, folder).county_dimension)
@@ -120,6 +125,23 @@ def unmatched_school_groups(spark: SparkSession, folder: str) -> DataFrame:
     return panels.unmatched_school_groups(d.raw("school_roster"), d.population_panel)
 
 
+def school_roster_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """The school roster with re-reported schools resolved to their latest report."""
+    return panels.school_roster_latest(CountyData(spark, folder).raw("school_roster"))
+
+
+def school_double_count_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Public school totals per county over all roster rows beside those over latest reports."""
+    d = CountyData(spark, folder)
+    return panels.school_double_count_audit(d.raw("school_roster"), d.population_panel)
+
+
+def classroom_crowding(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of students in crowded schools per county."""
+    d = CountyData(spark, folder)
+    return panels.classroom_crowding(d.raw("school_roster"), d.population_panel)
+
+
 def receiver_places_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Receiver-place scores with codes found by name."""
     return CountyData(spark, folder).receiver_places_panel
@@ -337,6 +359,12 @@ def hazard_risk_bands(spark: SparkSession, folder: str) -> DataFrame:
     return reports.hazard_risk_bands(CountyData(spark, folder).hazard_risk_panel)
 
 
+def population_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """People at each natural-hazard risk level, by climate region and year."""
+    d = CountyData(spark, folder)
+    return reports.population_at_risk(d.hazard_risk_panel, d.state_dimension)
+
+
 # ---------------------------------------------------------------- lookups
 
 
@@ -470,10 +498,8 @@ def receiver_places_layer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Economic panel identity, income and rate exported as CSV and read back."""
-    d = CountyData(spark, folder)
-    table = d.economic_panel.select("county_fips", "year", "state", "county", "name", "population", "median_income", "unemployment_rate")
-    return writers.export_csv(table, target or writers.scratch_folder(spark, "csv-export"))
+    """Economic panel exported as CSV, z-scores included, and read back."""
+    return writers.export_csv(CountyData(spark, folder).economic_panel, target or writers.scratch_folder(spark, "csv-export"))
 
 
 def incremental_year_load(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:

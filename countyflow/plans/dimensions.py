@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countyflow.config import EXCLUDED_STATE_CODES
@@ -28,6 +28,33 @@ def state_dimension(state_names: DataFrame) -> DataFrame:
     return keep_latest(rows, ["state_fips"], ["__was_padded", "__raw"]).select("state_fips", "state_name")
 
 
+def county_dimension_history(county_shapes: DataFrame) -> DataFrame:
+    """One row per county code and boundary vintage, with the name in the vintage before and whether it changed.
+
+    Of rows that pad to the same code, one that was already padded wins.
+    """
+    rows = county_shapes.select(
+        fips_code("STATE", "COUNTY").alias("county_fips"),
+        "vintage",
+        ((F.length("STATE") == 2) & (F.length("COUNTY") == 3)).alias("__was_padded"),
+        F.col("STATE").alias("__st"),
+        F.col("COUNTY").alias("__co"),
+        F.col("NAME").alias("name"),
+        "geometry",
+    ).where(F.col("county_fips").isNotNull())
+    best = keep_latest(rows, ["county_fips", "vintage"], ["__was_padded", "__st", "__co"])
+    previous = F.lag("name").over(Window.partitionBy("county_fips").orderBy("vintage"))
+    return best.select(
+        "county_fips",
+        "vintage",
+        F.substring("county_fips", 1, 2).alias("state"),
+        F.expr("substring(county_fips, 3)").alias("county"),
+        "name",
+        "geometry",
+        previous.alias("previous_name"),
+    ).withColumn("renamed", F.coalesce(F.col("previous_name") != F.col("name"), F.lit(False)))
+
+
 def county_dimension(county_shapes: DataFrame) -> DataFrame:
     """One row per county code found in either boundary vintage.
 

@@ -351,6 +351,65 @@ def unmatched_school_groups(roster: DataFrame, pop_panel: DataFrame, year: int =
     return joined.select("state", "county_name", "rows", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+ROSTER_ORDER = ["landed_at", "school_name", "agency_name", "county_name", "state", "grades", "students", "teachers", "source_file"]
+
+
+def school_roster_latest(roster: DataFrame) -> DataFrame:
+    """Each school's latest report, whole and unchanged; equal times are decided by the other columns in order."""
+    columns = ["school_id", *ROSTER_ORDER[1:], "landed_at"]
+    return keep_latest(roster.select(columns), ["school_id"], ROSTER_ORDER).select(columns)
+
+
+def school_double_count_audit(roster: DataFrame, pop_panel: DataFrame, year: int = 2023) -> DataFrame:
+    """How far repeated and re-reported schools inflate each county's public school totals."""
+
+    def panel(rows: DataFrame, suffix: str) -> DataFrame:
+        group = [postal_to_fips("state").alias("state"), "county_name"]
+        sizes = rows.groupBy(*group).agg(F.count("*").cast("double").alias("students"), F.lit(0.0).alias("teachers"))
+        counts = public_school_panel_from_totals(sizes, pop_panel, year, with_z=False)
+        totals = public_school_panel_from_totals(school_group_totals(rows), pop_panel, year, with_z=False)
+        return totals.select(
+            "county_fips",
+            "name",
+            F.col("public_school_students").alias(f"students_{suffix}"),
+            F.col("public_school_teachers").alias(f"teachers_{suffix}"),
+            F.col("student_teacher_ratio").alias(f"ratio_{suffix}"),
+        ).join(counts.select("county_fips", F.col("public_school_students").alias(f"rows_{suffix}")), "county_fips")
+
+    both = panel(roster, "all").join(panel(school_roster_latest(roster), "latest").drop("name"), "county_fips", "left")
+    both = both.fillna(0, ["rows_latest", "students_latest", "teachers_latest"])
+    return both.select(
+        "county_fips", "name", "rows_all", "rows_latest",
+        "students_all", "students_latest", (F.col("students_all") - F.col("students_latest")).alias("students_excess"),
+        "teachers_all", "teachers_latest", (F.col("teachers_all") - F.col("teachers_latest")).alias("teachers_excess"),
+        "ratio_all", "ratio_latest",
+    )
+
+
+def classroom_crowding(roster: DataFrame, pop_panel: DataFrame, most: float = 16, year: int = 2023) -> DataFrame:
+    """Share of each county's students in schools with more than ``most`` students per teacher, by latest reports."""
+    schools = school_roster_latest(roster).select(
+        postal_to_fips("state").alias("__st"),
+        F.col("county_name").alias("__name_part"),
+        parse_plain_unsigned("students", 0.0).alias("students"),
+        parse_plain_unsigned("teachers", 0.0).alias("teachers"),
+    ).where("students > 0 AND teachers > 0")
+    crowded = F.col("students") / F.col("teachers") > most
+    totals = schools.groupBy("__st", "__name_part").agg(
+        F.count("*").alias("schools"),
+        F.count_if(crowded).alias("crowded_schools"),
+        F.sum("students").alias("students"),
+        F.sum(F.when(crowded, F.col("students")).otherwise(0.0)).alias("crowded_students"),
+        F.sum("teachers").alias("teachers"),
+    )
+    counties = _panel_name_keys(pop_panel, year).withColumnRenamed("state", "__st")
+    return totals.join(counties, ["__st", "__name_part"]).select(
+        "county_fips", "name", "schools", "crowded_schools", "students", "crowded_students",
+        (F.col("crowded_students") / F.col("students") * 100).alias("crowded_pct"),
+        (F.col("students") / F.col("teachers")).alias("student_teacher_ratio"),
+    )
+
+
 # ---------------------------------------------------------------- receiver places
 
 RECEIVER_NUMERIC = [v for k, v in RECEIVER_COLUMNS.items() if k not in ("pct_of_possible_points", "receiving_county")]

@@ -9,7 +9,7 @@ operations, so truncations match exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countyflow.config import (
@@ -30,12 +30,17 @@ from countyflow.operators.stats import add_guarded_zscores, add_standardized
 # ---------------------------------------------------------------- regions
 
 
+def climate_region(state_name: str) -> Column:
+    """Region of a state by its trimmed, case-insensitive name; NULL for other names."""
+    regions = F.create_map(*[F.lit(x) for kv in sorted(STATE_NAME_TO_REGION.items()) for x in kv])
+    return F.try_element_at(regions, F.lower(F.trim(state_name)))
+
+
 def climate_region_assignment(pop_panel: DataFrame, state_dim: DataFrame, base_year: int = 2010) -> DataFrame:
     """Every county of the ``base_year`` panel with its state name and climate region.
 
     The region is matched by trimmed, case-insensitive state name.
     """
-    region_map = F.create_map(*[F.lit(x) for kv in sorted(STATE_NAME_TO_REGION.items()) for x in kv])
     base = pop_panel.where(F.col("year") == base_year).select(
         "county_fips",
         F.col("state").alias("state_fips"),
@@ -45,9 +50,7 @@ def climate_region_assignment(pop_panel: DataFrame, state_dim: DataFrame, base_y
     # The state dimension has one row per state code (a few dozen rows).
     states = state_dim.select("state_fips", "state_name")
     joined = base.join(F.broadcast(states), "state_fips", "left")
-    return joined.withColumn(
-        "climate_region", F.try_element_at(region_map, F.lower(F.trim("state_name")))
-    ).select("county_fips", "state_fips", "county_name", "population_2010", "state_name", "climate_region")
+    return joined.withColumn("climate_region", climate_region("state_name")).select("county_fips", "state_fips", "county_name", "population_2010", "state_name", "climate_region")
 
 
 def regional_population_shares(regions: DataFrame, spark: SparkSession | None = None) -> DataFrame:

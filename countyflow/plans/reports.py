@@ -23,6 +23,7 @@ from countyflow.config import (
 )
 from countyflow.functions.numeric import band_index, ratio, risk_level, z_rating
 from countyflow.plans.panels import DECADES
+from countyflow.plans.projection import climate_region
 from countyflow.sources.series import flatten_series
 
 ATTAINMENT_LEVELS = ["bachelors_or_higher", "some_college", "high_school_graduate", "less_than_high_school"]
@@ -217,6 +218,20 @@ def hazard_risk_bands(hazard_panel: DataFrame) -> DataFrame:
     )
 
 
+def population_at_risk(hazard_panel: DataFrame, state_dim: DataFrame) -> DataFrame:
+    """People living at each hazard risk level, by year, for each climate region and for all of them together."""
+    states = state_dim.select(F.col("state_fips").alias("state"), climate_region("state_name").alias("region"))
+    rows = hazard_panel.join(states, "state", "left").select(
+        F.explode(F.array_compact(F.array("region", F.lit("All")))).alias("climate_region"), "year", risk_level("fema_nri").alias("risk_level"), "population"
+    )
+    levels = rows.groupBy("climate_region", "year", "risk_level").agg(
+        F.count("*").alias("counties"), F.coalesce(F.sum("population"), F.lit(0)).cast("long").alias("population")
+    )
+    # A region and year has six levels at most.
+    total = F.sum("population").over(Window.partitionBy("climate_region", "year"))
+    return levels.withColumn("population_pct", F.try_divide(F.col("population").cast("double"), total.cast("double")) * 100)
+
+
 def county_report_card(
     county_dim: DataFrame,
     economic: DataFrame,

@@ -1 +1 @@
-SELECT county_fips, year, state, county, name, population, median_income, unemployment_rate FROM economic_panel
+SELECT * FROM economic_panel
