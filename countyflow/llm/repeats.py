@@ -109,7 +109,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict(
                 {
                     "gram": gram.view(np.int64),
-                    "covered": covered.astype(np.uint32).view(np.int32),
+                    "covered": covered.view(np.int64),
                     "doc_id": ids[row + owner],
                     "place": offset << 10 | (place - low) << 5 | (place - high),
                 }
@@ -130,7 +130,7 @@ def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     may still need of the last string are the rows of the smallest document
     with each different run.
     """
-    kept = [np.zeros(0, t) for t in (np.int64, np.int32, np.int64, np.int64)]
+    kept = [np.zeros(0, t) for t in (np.int64,) * 4]
 
     def closed(gram, covered, doc_id, place) -> pa.RecordBatch:
         runs = np.flatnonzero(_first_of(gram)) if len(gram) else np.zeros(0, np.int64)
@@ -201,7 +201,7 @@ def _later_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, places): runs of suffixes of ``docs`` (doc_id, text) that also begin in a smaller doc_id, packed."""
-    runs = docs.mapInArrow(_runs, "gram long, covered int, doc_id long, place long")
+    runs = docs.mapInArrow(_runs, "gram long, covered long, doc_id long, place long")
     compared = materialize(
         runs.repartition("gram").sortWithinPartitions("gram", "covered", "doc_id").mapInArrow(_compare_runs, "doc_id long, place long, whole boolean"),
         "suffix-runs",
