@@ -8,6 +8,10 @@ the same one, so a whole run of suffixes travels as one row.  Buckets are
 sorted one after the other, with the sort spilling to disk.  Runs that equal
 a run of a smaller document are repeats as a whole; only where runs begin to
 differ are their suffixes sorted one by one.
+
+Texts that lie together are compared before anything is sent: what repeats a
+smaller document among them is settled, and travels apart from its bucket.  So
+a passage that every document holds doesn't fill one bucket.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ LENGTH = 50
 GRAM = 20
 CHOICES = LENGTH - GRAM + 1
 _SEGMENT = 1 << 20
+_ROWS_TOGETHER = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _tables: dict[str, np.ndarray] = {}
 
@@ -96,6 +101,29 @@ def _segments(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarr
         row = end
 
 
+def _first_of(*columns: np.ndarray) -> np.ndarray:
+    """Where any of the columns differs from the row before."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return new
+
+
+def _settle(doc_id: np.ndarray, place: np.ndarray, *keys: np.ndarray) -> None:
+    """Mark, in place, rows whose keys a smaller doc_id has among these rows.
+
+    Their place is inverted (negative), and their keys no longer bring them
+    together with their equals.
+    """
+    order = np.lexsort((doc_id, *reversed(keys)))
+    new = _first_of(*[k[order] for k in keys])
+    ids = doc_id[order]
+    known = order[ids > ids[np.flatnonzero(new)][np.cumsum(new) - 1]]
+    place[known] = ~place[known]
+    keys[0][known] = mix(doc_id[known].astype(np.uint64)).view(np.int64)
+    for key in keys[1:]:
+        key[known] = 0
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (gram, covered, doc_id, place); place packs the string's offset and how far before it the run begins and ends."""
     for batch in batches:
@@ -105,56 +133,56 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             gram, place, low, high, covered = suffix_runs(data, bounds)
             owner = np.searchsorted(bounds, place, "right") - 1
-            offset = place - bounds[owner] + at
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "gram": gram.view(np.int64),
-                    "covered": covered.view(np.int64),
-                    "doc_id": ids[row + owner],
-                    "place": offset << 10 | (place - low) << 5 | (place - high),
-                }
-            )
-
-
-def _first_of(*columns: np.ndarray) -> np.ndarray:
-    """Where any of the columns differs from the row before."""
-    new = np.ones(len(columns[0]), bool)
-    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
-    return new
+            if not len(gram):
+                continue
+            gram, covered, doc_id = gram.view(np.int64), covered.view(np.int64), ids[row + owner]
+            place = (place - bounds[owner] + at) << 10 | (place - low) << 5 | (place - high)
+            _settle(doc_id, place, gram, covered)
+            yield pa.RecordBatch.from_pydict({"gram": gram, "covered": covered, "doc_id": doc_id, "place": place})
 
 
 def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From sorted runs: those that repeat a smaller document as a whole, and those still open.
 
-    Open runs share their string with a different run of another document.  What a later batch
-    may still need of the last string are the rows of the smallest document
-    with each different run.
+    Open runs share their string with a different run of another document.
+    Rows are held back only while their string has been seen in one document.
     """
-    kept = [np.zeros(0, t) for t in (np.int64,) * 4]
 
-    def closed(gram, covered, doc_id, place) -> pa.RecordBatch:
-        runs = np.flatnonzero(_first_of(gram)) if len(gram) else np.zeros(0, np.int64)
-        sizes = np.diff(np.append(runs, len(gram)))
-        least, most = (np.repeat(f.reduceat(doc_id, runs), sizes) if len(runs) else doc_id for f in (np.minimum, np.maximum))
-        useful = (least < most) & ((doc_id > least) | _first_of(gram, covered))
-        return pa.RecordBatch.from_pydict({"doc_id": doc_id[useful], "place": place[useful], "whole": np.zeros(int(useful.sum()), bool)})
+    def found(doc_id: np.ndarray, place: np.ndarray, whole: bool) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"doc_id": doc_id, "place": place, "whole": np.full(len(place), whole)})
 
+    held = [np.zeros(0, np.int64)] * 4
+    run = shared_gram = None
     for batch in batches:
-        if not len(batch):
+        rows = [batch.column(i).to_numpy() for i in range(4)]
+        known = rows[3] < 0
+        yield found(rows[2][known], ~rows[3][known], True)
+        gram, covered, doc_id, place = rows = [r[~known] for r in rows]
+        if not len(gram):
             continue
-        old = len(kept[0])
-        rows = [np.concatenate([k, batch.column(i).to_numpy()]) for i, k in enumerate(kept)]
-        gram, covered, doc_id, place = rows
         new = _first_of(gram, covered)
-        least = doc_id[np.flatnonzero(new)][np.cumsum(new) - 1]
-        repeats = doc_id > least
-        repeats[:old] = False
-        yield pa.RecordBatch.from_pydict({"doc_id": doc_id[repeats], "place": place[repeats], "whole": np.ones(int(repeats.sum()), bool)})
-        heads = [r[doc_id == least] for r in rows]
-        last = heads[0] == heads[0][-1]
-        yield closed(*[h[~last] for h in heads])
-        kept = [h[last] for h in heads]
-    yield closed(*kept)
+        number = np.cumsum(new) - 1
+        least = doc_id[np.flatnonzero(new)]
+        if run is not None and run[:2] == (gram[0], covered[0]):
+            least[0] = run[2]
+        run = gram[-1], covered[-1], least[-1]
+        repeats = doc_id > least[number]
+        yield found(doc_id[repeats], place[repeats], True)
+
+        gram, covered, doc_id, place = rows = [np.concatenate([h, r[~repeats]]) for h, r in zip(held, rows)]
+        if not len(gram):
+            continue
+        first = np.flatnonzero(_first_of(gram))
+        low, high = np.minimum.reduceat(doc_id, first), np.maximum.reduceat(doc_id, first)
+        if gram[0] == shared_gram:
+            low[0] = np.iinfo(np.int64).min
+        low, high = (np.repeat(x, np.diff(np.append(first, len(gram)))) for x in (low, high))
+        last = gram == gram[-1]
+        # The smallest document needs each of its runs once; for the last string it isn't known yet.
+        useful = (low < high) & ((doc_id > low) | _first_of(gram, covered) | last)
+        yield found(doc_id[useful], place[useful], False)
+        shared_gram = gram[-1] if low[-1] < high[-1] else None
+        held = [r[last & (low == high)] for r in rows]
 
 
 def _unpack(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -165,6 +193,15 @@ def _unpack(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each suffix of the open runs: hash of its bytes, document and place."""
+    found: list[tuple[np.ndarray, ...]] = []
+    rows = 0
+
+    def together() -> pa.RecordBatch:
+        suffix, doc_id, place = (np.concatenate(c) for c in zip(*found))
+        found.clear()
+        _settle(doc_id, place, suffix)
+        return pa.RecordBatch.from_pydict({"suffix": suffix, "doc_id": doc_id, "place": place})
+
     for batch in batches:
         for i in range(len(batch)):
             data, _ = flat_bytes(batch.column(1).slice(i, 1))
@@ -175,22 +212,26 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     counts = (high - low + 1)[mine]
                     starts = np.repeat(low[mine] - np.append(0, np.cumsum(counts)[:-1]), counts) + np.arange(counts.sum())
                     hashes = RollingHash(data[at : at + _SEGMENT + 2 * LENGTH])
-                    yield pa.RecordBatch.from_pydict(
-                        {
-                            "suffix": hashes.of(starts - at, starts - at + LENGTH).view(np.int64),
-                            "doc_id": np.full(len(starts), batch.column(0)[i].as_py()),
-                            "place": starts << 10,
-                        }
-                    )
+                    suffix = hashes.of(starts - at, starts - at + LENGTH).view(np.int64)
+                    found.append((suffix, np.full(len(starts), batch.column(0)[i].as_py()), starts << 10))
+                    rows += len(starts)
+                    if rows >= _ROWS_TOGETHER:
+                        yield together()
+                        rows = 0
+    if found:
+        yield together()
 
 
 def _later_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From sorted suffixes: those that a smaller document has too."""
     before = None
     for batch in batches:
-        if not len(batch):
-            continue
         suffix, doc_id, place = (batch.column(i).to_numpy() for i in range(3))
+        known = place < 0
+        yield pa.RecordBatch.from_pydict({"doc_id": doc_id[known], "place": ~place[known]})
+        suffix, doc_id, place = suffix[~known], doc_id[~known], place[~known]
+        if not len(suffix):
+            continue
         new = _first_of(suffix)
         least = doc_id[np.flatnonzero(new)][np.cumsum(new) - 1]
         if before is not None and before[0] == suffix[0]:

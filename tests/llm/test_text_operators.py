@@ -150,6 +150,14 @@ def test_repeats_match_a_plain_version(docs, texts, none):
         expected[i] = (len(data), sum(gone), spans, digest(bytes(b for b, g in zip(data, gone) if not g)))
     assert rows_by_id(repeats.repeats_report(docs)) == expected
     assert repeats.repeats_report(none).count() == 0
+    # Strings whose rows are spread over several batches give the same result.
+    rows_per_batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = docs.sparkSession.conf.get(rows_per_batch)
+    docs.sparkSession.conf.set(rows_per_batch, "3")
+    try:
+        assert rows_by_id(repeats.repeats_report(docs)) == expected
+    finally:
+        docs.sparkSession.conf.set(rows_per_batch, before)
 
 
 def test_languages_of_held_out_documents(spark, sample, none):
