@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countyflow.config import PROJECTION_SCENARIOS
+from countyflow.config import GROWTH_SCENARIOS, PROJECTION_SCENARIOS
 from countyflow.plans import dimensions, geometry, lookups, panels, projection, reports, socioeconomic
 from countyflow.plans.catalog import CountyData
 from countyflow.sinks import writers
@@ -365,6 +365,18 @@ def population_at_risk(spark: SparkSession, folder: str) -> DataFrame:
     return reports.population_at_risk(d.hazard_risk_panel, d.state_dimension)
 
 
+def projection_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How well constant shares of the region predict each later year's county population."""
+    d = CountyData(spark, folder)
+    return projection.projection_backtest(d.county_population_projection, d.population_panel)
+
+
+def school_size_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Schools and students per county by school size."""
+    d = CountyData(spark, folder)
+    return panels.school_size_bands(d.raw("school_roster"), d.population_panel)
+
+
 # ---------------------------------------------------------------- lookups
 
 
@@ -494,6 +506,23 @@ def receiver_places_layer(spark: SparkSession, folder: str) -> DataFrame:
     return geometry.receiver_places_layer(d.receiver_places_panel, d.county_dimension, d.simplified_boundaries)
 
 
+def state_map_layer(spark: SparkSession, folder: str, scenario: str = "s5a") -> DataFrame:
+    """State map layer of projected change against s3 and of stressed counties, for one scenario."""
+    if scenario not in GROWTH_SCENARIOS:
+        raise ValueError(f"unknown scenario {scenario!r}")
+    d = CountyData(spark, folder)
+    stress = reports.state_stress_summary(d.capacity_metrics)
+    return geometry.state_map_layer(
+        stress, d.county_population_projection, d.state_dimension, d.state_boundaries, geometry.simplified_boundaries(d.state_boundaries, key="state"), scenario
+    )
+
+
+def nearest_receivers(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """The nearest climate receiver counties of every other county."""
+    d = CountyData(spark, folder)
+    return geometry.nearest_receivers(d.receiver_places_panel, d.county_dimension, d.boundary_centroids, k)
+
+
 # ---------------------------------------------------------------- sinks
 
 

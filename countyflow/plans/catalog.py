@@ -181,6 +181,10 @@ class CountyData:
         path = f"{root}/simplified_boundaries/{sig}"
         return stored_once(self.spark, geometry.simplified_boundaries(self.county_dimension), path)
 
+    @cached_property
+    def state_boundaries(self) -> DataFrame:
+        return dimensions.state_boundaries(self.raw("state_shapes"))
+
     # historical index
     @cached_property
     def county_crime_measures(self) -> DataFrame:

@@ -28,6 +28,13 @@ def state_dimension(state_names: DataFrame) -> DataFrame:
     return keep_latest(rows, ["state_fips"], ["__was_padded", "__raw"]).select("state_fips", "state_name")
 
 
+def state_boundaries(state_shapes: DataFrame) -> DataFrame:
+    """``state`` (trimmed, padded to 2) and its WKT ``geometry``; a code already two characters long wins."""
+    t = F.trim("STATE")
+    rows = state_shapes.select(pad_code(t, 2).alias("state"), (F.length(t) == 2).alias("__was_padded"), F.col("STATE").alias("__raw"), "geometry")
+    return keep_latest(rows, ["state"], ["__was_padded", "__raw"]).select("state", "geometry")
+
+
 def county_dimension_history(county_shapes: DataFrame) -> DataFrame:
     """One row per county code and boundary vintage, with the name in the vintage before and whether it changed.
 

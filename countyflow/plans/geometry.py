@@ -55,9 +55,9 @@ def parse_wkt(wkt: Column | str) -> Column:
     return F.from_json(json, POLYGONS_TYPE)
 
 
-def boundary_parse(county_dim: DataFrame) -> DataFrame:
-    """One row per county: ``polygons`` parsed from its WKT geometry."""
-    return county_dim.select("county_fips", parse_wkt("geometry").alias("polygons"))
+def boundary_parse(shapes: DataFrame, key: str = "county_fips") -> DataFrame:
+    """One row per area: ``polygons`` parsed from its WKT geometry."""
+    return shapes.select(key, parse_wkt("geometry").alias("polygons"))
 
 
 # Per ring: twice the signed area and the first moments (times 6) of the
@@ -85,18 +85,18 @@ _CENTROID_SUMS = f"""
 """
 
 
-def boundary_centroids(parsed: DataFrame) -> DataFrame:
+def boundary_centroids(parsed: DataFrame, key: str = "county_fips") -> DataFrame:
     """Area-weighted planar centroid of each boundary; holes subtract.
 
     Each ring's area and moment come from the shoelace formula; outer rings
     add and holes subtract; every polygon of a multipolygon adds.  NULL
     geometry or zero total area gives NULL.
     """
-    sums = parsed.select("county_fips", F.expr(_CENTROID_SUMS).alias("s"))
+    sums = parsed.select(key, F.expr(_CENTROID_SUMS).alias("s"))
     area = F.col("s.area")
     ok = area.isNotNull() & (area != 0)
     return sums.select(
-        "county_fips",
+        key,
         F.when(ok, F.col("s.mx") / area).alias("centroid_lon"),
         F.when(ok, F.col("s.my") / area).alias("centroid_lat"),
     )
@@ -188,10 +188,10 @@ def _simplify_polygons(polygons, kind: str | None, tolerance: float):
     return "MULTIPOLYGON (" + ", ".join(parts) + ")", n_in, n_out
 
 
-def boundary_simplify(parsed_with_kind: DataFrame, tolerance: float = SIMPLIFY_TOLERANCE) -> DataFrame:
-    """Simplified WKT per county plus vertex counts before and after.
+def boundary_simplify(parsed_with_kind: DataFrame, tolerance: float = SIMPLIFY_TOLERANCE, key: str = "county_fips") -> DataFrame:
+    """Simplified WKT per area plus vertex counts before and after.
 
-    Input columns: county_fips, polygons, kind.  Runs per partition on Arrow
+    Input columns: ``key``, polygons, kind.  Runs per partition on Arrow
     batches; each boundary is independent, so the work spreads over all
     tasks and nothing is gathered on the driver.
     """
@@ -201,21 +201,21 @@ def boundary_simplify(parsed_with_kind: DataFrame, tolerance: float = SIMPLIFY_T
             out = [_simplify_polygons(p, k, tolerance) for p, k in zip(pdf["polygons"], pdf["kind"])]
             yield pd.DataFrame(
                 {
-                    "county_fips": pdf["county_fips"],
+                    key: pdf[key],
                     "geometry": [o[0] for o in out],
                     "vertices_in": pd.array([o[1] for o in out], dtype="Int64"),
                     "vertices_out": pd.array([o[2] for o in out], dtype="Int64"),
                 }
             )
 
-    schema = "county_fips string, geometry string, vertices_in bigint, vertices_out bigint"
-    return parsed_with_kind.select("county_fips", "polygons", "kind").mapInPandas(run, schema)
+    schema = f"{key} string, geometry string, vertices_in bigint, vertices_out bigint"
+    return parsed_with_kind.select(key, "polygons", "kind").mapInPandas(run, schema)
 
 
-def simplified_boundaries(county_dim: DataFrame, tolerance: float = SIMPLIFY_TOLERANCE) -> DataFrame:
-    """Parse and simplify every county boundary."""
-    parsed = county_dim.select("county_fips", parse_wkt("geometry").alias("polygons"), geometry_kind("geometry").alias("kind"))
-    return boundary_simplify(parsed, tolerance)
+def simplified_boundaries(shapes: DataFrame, tolerance: float = SIMPLIFY_TOLERANCE, key: str = "county_fips") -> DataFrame:
+    """Parse and simplify the boundary of every area."""
+    parsed = shapes.select(key, parse_wkt("geometry").alias("polygons"), geometry_kind("geometry").alias("kind"))
+    return boundary_simplify(parsed, tolerance, key)
 
 
 # ---------------------------------------------------------------- GeoJSON
@@ -240,9 +240,80 @@ def geojson_features(layer: DataFrame, geometry_col: str = "geometry") -> DataFr
     return layer.select("county_fips", feature.alias("feature"))
 
 
+# ---------------------------------------------------------------- distances
+
+EARTH_RADIUS_KM = 6371.0
+
+
+def great_circle_km(lon_a: Column, lat_a: Column, lon_b: Column, lat_b: Column) -> Column:
+    """Distance in km between two points given in degrees, on a sphere (haversine formula)."""
+    lon_a, lat_a, lon_b, lat_b = (F.radians(c) for c in (lon_a, lat_a, lon_b, lat_b))
+    h = F.pow(F.sin((lat_b - lat_a) / 2), 2) + F.cos(lat_a) * F.cos(lat_b) * F.pow(F.sin((lon_b - lon_a) / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+
+
+def nearest_receivers(places: DataFrame, county_dim: DataFrame, centroids: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` receiver counties nearest to each county that isn't one, by distance between centroids.
+
+    Equal distances are ordered by county code.  Counties without a centroid
+    are left out on both sides.
+    """
+    receivers = places.where("is_receiving_county = 'Yes' AND county_fips IS NOT NULL").select("county_fips").distinct()
+    counties = county_dim.select("county_fips", "name").join(centroids, "county_fips").where("centroid_lon IS NOT NULL AND centroid_lat IS NOT NULL")
+    # One row that lists the receivers: there are at most as many as the country has counties, about 3,200.
+    targets = counties.join(receivers, "county_fips", "left_semi").agg(
+        F.collect_list(F.struct("county_fips", "name", "centroid_lon", "centroid_lat")).alias("targets")
+    )
+    origins = counties.join(receivers, "county_fips", "left_anti").crossJoin(F.broadcast(targets))
+    measured = F.transform(
+        "targets",
+        lambda t: F.struct(
+            great_circle_km(F.col("centroid_lon"), F.col("centroid_lat"), t["centroid_lon"], t["centroid_lat"]).alias("distance_km"),
+            t["county_fips"].alias("receiver_fips"),
+            t["name"].alias("receiver_name"),
+        ),
+    )
+    return origins.select("county_fips", "name", F.posexplode(F.slice(F.array_sort(measured), 1, k)).alias("position", "nearest")).select(
+        "county_fips", "name", (F.col("position") + 1).alias("rank"), "nearest.receiver_fips", "nearest.receiver_name", "nearest.distance_km"
+    )
+
+
 # ---------------------------------------------------------------- map layers
 
 
+def state_map_layer(
+    stress: DataFrame, projection: DataFrame, state_dim: DataFrame, shapes: DataFrame, simplified: DataFrame, scenario: str = "s5a"
+) -> DataFrame:
+    """Per state: projected 2065 change against s3, counts of stressed counties, centroid and boundary.
+
+    ``shapes`` and ``simplified`` hold one boundary per state as given and
+    with fewer vertices.  ``extent`` is the largest change in percent of any
+    state, up or down, for a color scale that all rows share.
+    """
+    sums = projection.groupBy(F.col("state_fips").alias("state")).agg(
+        F.sum(f"population_2065_{scenario}").alias("population_2065"), F.sum("population_2065_s3").alias("__baseline")
+    )
+    variation = F.col("population_2065") - F.col("__baseline")
+    rows = (
+        stress.where(F.col("scenario") == scenario)
+        .join(state_dim.select(F.col("state_fips").alias("state"), "state_name"), "state", "left")
+        .join(sums, "state", "left")
+        .withColumn("variation", variation)
+        .withColumn("variation_pct", ratio(F.col("variation").cast("double"), F.col("__baseline").cast("double")) * 100)
+    )
+    # One-row global aggregate, broadcast back to every row.
+    extent = rows.agg(F.max(F.abs("variation_pct")).alias("extent"))
+    return (
+        rows.crossJoin(F.broadcast(extent))
+        .join(boundary_centroids(boundary_parse(shapes, "state"), "state"), "state", "left")
+        .join(simplified.select("state", "geometry"), "state", "left")
+        .select(
+            "state", "state_name", "counties", "high_unemployment", "crowded_classrooms", "shortage", "excess",
+            "population_2065", "variation", "variation_pct", "extent", "centroid_lon", "centroid_lat", "geometry",
+        )
+    )
+
+
 def scenario_variation_layer(
     projection: DataFrame, county_dim: DataFrame, centroids: DataFrame, simplified: DataFrame, scenario: str = "s5a"
 ) -> DataFrame:

@@ -8,7 +8,7 @@ population panel, joined on (county_fips, year).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from countyflow.config import (
@@ -410,6 +410,27 @@ def classroom_crowding(roster: DataFrame, pop_panel: DataFrame, most: float = 16
     )
 
 
+def school_size_bands(roster: DataFrame, pop_panel: DataFrame, year: int = 2023) -> DataFrame:
+    """Schools and students of each county by school size, by latest reports, with the share of students in the band's largest school.
+
+    Bands start at 1, 100, 500 and 1,000 students.  A high ``largest_pct``
+    means that closing one school would move that share of the county's students.
+    """
+    schools = school_roster_latest(roster).select(
+        postal_to_fips("state").alias("__st"), F.col("county_name").alias("__name_part"), parse_plain_unsigned("students", 0.0).alias("students")
+    ).where("students > 0")
+    band = F.when(F.col("students") < 100, "under 100").when(F.col("students") < 500, "100-499").when(F.col("students") < 1000, "500-999").otherwise("1000 and more")
+    bands = schools.groupBy("__st", "__name_part", band.alias("size_band")).agg(
+        F.count("*").alias("schools"), F.sum("students").alias("students"), F.max("students").alias("largest_school")
+    )
+    # A county has four bands at most.
+    total = F.sum("students").over(Window.partitionBy("__st", "__name_part"))
+    counties = _panel_name_keys(pop_panel, year).withColumnRenamed("state", "__st")
+    return bands.withColumn("largest_pct", F.col("largest_school") / total * 100).join(counties, ["__st", "__name_part"]).select(
+        "county_fips", "name", "size_band", "schools", "students", "largest_school", "largest_pct"
+    )
+
+
 # ---------------------------------------------------------------- receiver places
 
 RECEIVER_NUMERIC = [v for k, v in RECEIVER_COLUMNS.items() if k not in ("pct_of_possible_points", "receiving_county")]

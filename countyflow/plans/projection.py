@@ -136,6 +136,28 @@ def projection_truncation_audit(regional: DataFrame, projection: DataFrame) -> D
     )
 
 
+def projection_backtest(projection: DataFrame, pop_panel: DataFrame, base_year: int = 2010) -> DataFrame:
+    """What each later year's county population would be had counties kept their ``base_year`` share of the region.
+
+    The region's population is what its projected counties had that year, so
+    the errors of a region add up to 0 when none of them lacks a count.
+    """
+    later = pop_panel.where((F.col("year") > base_year) & F.col("population").isNotNull()).select("county_fips", "year", F.col("population").alias("actual"))
+    rows = projection.select("county_fips", "climate_region", "percentage_of_regional_population").join(later, "county_fips")
+    # Five regions and a few years.
+    regions = rows.groupBy("climate_region", "year").agg(F.sum("actual").alias("regional_population"))
+    predicted = F.col("percentage_of_regional_population") * F.col("regional_population")
+    return (
+        rows.join(F.broadcast(regions), ["climate_region", "year"])
+        .withColumn("predicted", predicted)
+        .withColumn("error", F.col("predicted") - F.col("actual"))
+        .select(
+            "county_fips", "year", "climate_region", "actual", "regional_population", "predicted", "error",
+            (F.try_divide("error", F.col("actual").cast("double")) * 100).alias("error_pct"),
+        )
+    )
+
+
 def migration_impact(projection: DataFrame) -> DataFrame:
     """Extra residents per county and scenario (s1, s5a, s5b, s5c) against the s3 baseline."""
     scen = ["s1", "s5a", "s5b", "s5c"]

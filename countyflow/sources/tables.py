@@ -19,6 +19,7 @@ RAW_TABLES = (
     "cbsa_delineation",
     "receiver_places",
     "school_roster",
+    "state_shapes",
 )
 
 

@@ -8,7 +8,7 @@ import math
 import pytest
 
 from countyflow import jobs
-from countyflow.plans import geometry
+from countyflow.plans import dimensions, geometry
 
 SHAPES = [
     ("sq", "POLYGON ((0 0, 4 0, 4 4, 0 4, 0 0), (1 1, 2 1, 2 2, 1 2, 1 1))"),
@@ -89,3 +89,29 @@ def test_geojson_features(spark, shapes):
     assert out["mp"]["geometry"]["type"] == "MultiPolygon"
     assert out["none"]["geometry"] is None
     assert out["sq"]["properties"] == {"county_fips": "sq", "score": "s"}
+
+
+def test_nearest_receivers_ties_and_missing_places(spark):
+    places = spark.createDataFrame([("00002", "Yes"), ("00002", "Yes"), ("00003", "Yes"), ("00004", "Maybe"), (None, "Yes"), ("00005", "Yes")], "county_fips string, is_receiving_county string")
+    dim = spark.createDataFrame([(f"0000{i}", f"County {i}") for i in range(1, 6)], "county_fips string, name string")
+    points = [("00001", 0.0, 0.0), ("00002", 1.0, 0.0), ("00003", -1.0, 0.0), ("00004", None, None), ("00005", 0.0, 90.0)]
+    centroids = spark.createDataFrame(points, "county_fips string, centroid_lon double, centroid_lat double")
+    found = [tuple(r) for r in geometry.nearest_receivers(places, dim, centroids, 5).orderBy("rank").collect()]
+    assert [(r[0], r[2], r[3]) for r in found] == [("00001", 1, "00002"), ("00001", 2, "00003"), ("00001", 3, "00005")]
+    assert found[0][5] == pytest.approx(6371 * math.pi / 180) and found[2][5] == pytest.approx(6371 * math.pi / 2)
+
+
+def test_state_layer_draws_the_padded_state(spark):
+    square = "POLYGON ((0 0, 2 0, 4 0, 4 4, 0 4, 0 0))"
+    shapes = dimensions.state_boundaries(spark.createDataFrame([("6", "POLYGON ((0 0, 1 0, 1 1, 0 0))"), ("06", square), ("8", None)], "STATE string, geometry string"))
+    stress = spark.createDataFrame(
+        [("06", "s5a", 1, 0, 0, 0, 1), ("08", "s5a", 1, 1, 0, 0, 0), ("09", "s3", 1, 0, 0, 0, 0)],
+        "state string, scenario string, counties long, high_unemployment long, crowded_classrooms long, shortage long, excess long",
+    )
+    projected = spark.createDataFrame([("06", 90, 100), ("06", 60, 100)], "state_fips string, population_2065_s5a long, population_2065_s3 long")
+    names = spark.createDataFrame([("06", "California")], "state_fips string, state_name string")
+    layer = geometry.state_map_layer(stress, projected, names, shapes, geometry.simplified_boundaries(shapes, key="state"))
+    first, second = layer.orderBy("state").collect()
+    assert first[1:2] + first[7:13] == ("California", 150, -50, -25.0, 25.0, 2.0, 2.0)
+    assert first["geometry"] == "POLYGON ((0.0 0.0, 4.0 0.0, 4.0 4.0, 0.0 4.0, 0.0 0.0))"
+    assert second["state_name"] is None and second["variation"] is None and second["extent"] == 25.0 and second["geometry"] is None
