@@ -37,8 +37,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place every token of what is left in sequences of 2,048."""
-    return packing.pack_documents(docs, 2048)
+    """Place every token of what is left in sequences of 2,048; the pieces carry their token ids."""
+    return packing.pack_documents(docs, 2048, with_ids=True)
 
 
 STAGES = [
@@ -51,7 +51,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents table in ``folder``; returns the packed pieces."""
+    """All stages over the documents table in ``folder``; returns the packed pieces, which ``packing.assemble`` joins to sequences."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, folder), name.replace(" ", "-"))

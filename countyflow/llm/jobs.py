@@ -53,7 +53,7 @@ def equal_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where the tokens of each document go in sequences of 2,048."""
-    return packing.pack_documents(_documents(spark, folder), SEQUENCE_TOKENS)
+    return packing.placement(packing.pack_documents(_documents(spark, folder), SEQUENCE_TOKENS))
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

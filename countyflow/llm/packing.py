@@ -8,6 +8,7 @@ each sequence finds that sequence in a few steps.
 
 from __future__ import annotations
 
+import zlib
 from math import ceil
 
 import numpy as np
@@ -82,11 +83,23 @@ def pack(pieces: DataFrame, capacity: int = 2048, pieces_per_group: int = 8192,
     return pieces.withColumn("_group", group).groupBy("_group").applyInArrow(pack_group, schema)
 
 
-def pack_documents(docs: DataFrame, capacity: int = 2048, path: str | None = None, with_ids: bool = False) -> DataFrame:
-    """Where each document's ids go: its pieces (see ``token_pieces``) with sequence_id and offset."""
+def pack_documents(docs: DataFrame, capacity: int = 2048, path: str | None = None, with_ids: bool = True) -> DataFrame:
+    """Each document's ids in sequences: its pieces (see ``token_pieces``) with sequence_id and offset."""
     return pack(token_pieces(docs, capacity, path, with_ids), capacity)
 
 
+def placement(packed: DataFrame) -> DataFrame:
+    """Packed pieces with a checksum in place of their ids, taken from the ids as they were packed."""
+
+    @F.pandas_udf("long")
+    def checksum(ids, length):
+        import pandas as pd
+
+        return pd.Series([zlib.crc32(np.frombuffer(i, f"<u{len(i) // n}").astype("<u4").tobytes()) for i, n in zip(ids, length)], dtype="int64")
+
+    return packed.withColumn("ids_crc32", checksum("ids", "length")).drop("ids")
+
+
 def assemble(packed: DataFrame) -> DataFrame:
     """(sequence_id, ids): the ids of each sequence as one binary, from packed pieces that carry theirs."""
     parts = F.transform(F.array_sort(F.collect_list(F.struct("offset", "ids"))), lambda p: p["ids"])

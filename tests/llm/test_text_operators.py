@@ -268,7 +268,10 @@ def test_packing_places_every_id_once(docs, encoded, none):
     for sequence, parts in by_sequence.items():
         assert sum((ids for _, _, ids in sorted(parts)), []) == whole[sequence] and len(whole[sequence]) <= 64
     assert len(whole) <= 1.1 * sum(map(len, encoded.values())) / 64 + 1
-    assert packing.pack_documents(none, 64).count() == 0
+    placed = packing.placement(packed.withColumn("ids_crc32", F.lit(0)))
+    assert placed.columns == [c for c in packed.columns if c != "ids"]
+    assert {(r["doc_id"], r["start"], r["ids_crc32"]) for r in placed.collect()} == {(r["doc_id"], r["start"], r["ids_crc32"]) for r in rows}
+    assert packing.pack_documents(none, 64).count() == packing.placement(packing.pack_documents(none, 64)).count() == 0
 
 
 def test_tournament_tree_is_first_fit():
