@@ -62,8 +62,8 @@ def _powers() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return _tables["base"], _tables["inverse"], _tables["byte"]
 
 
-def _hash_words(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of each word in ``data`` (one segment at most); words end at ``edges`` too."""
+def _word_sums(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start of each word in ``data`` (one segment at most) and its hash before mixing; words end at ``edges`` too."""
     base, inverse, byte = _powers()
     space = _IS_SPACE[data]
     first, last = np.ones(len(data), bool), np.ones(len(data), bool)
@@ -74,7 +74,22 @@ def _hash_words(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.nda
     starts, ends = np.flatnonzero(first & ~space), np.flatnonzero(last & ~space)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(byte[data] * base[: len(data)], out=total[1:])
-    return starts, mix((total[ends + 1] - total[starts]) * inverse[starts])
+    return starts, (total[ends + 1] - total[starts]) * inverse[starts]
+
+
+def _long_text_hashes(data: np.ndarray) -> np.ndarray:
+    """The word hashes of a text of several segments; a word that goes on in the next segment has one hash."""
+    sums, at, begun = [np.zeros(0, np.uint64)], 0, 0
+    for piece in pieces(data):
+        starts, found = _word_sums(piece, np.zeros(0, np.int64))
+        if at and not _IS_SPACE[data[at - 1]] and not _IS_SPACE[data[at]]:
+            sums[-1][-1:] += found[:1] * np.uint64(pow(_BASE, at - begun, 1 << 64))
+            starts, found = starts[1:], found[1:]
+        if len(starts):
+            begun = at + int(starts[-1])
+            sums.append(found)
+        at += len(piece)
+    return mix(np.concatenate(sums))
 
 
 def pieces(data: np.ndarray) -> Iterator[np.ndarray]:
@@ -101,14 +116,14 @@ def row_groups(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def word_hashes(column: pa.Array) -> Iterator[np.ndarray]:
     """The word hashes of each row's whole text, in order; nulls count as empty."""
-    none = np.zeros(0, np.int64)
     for part, cuts in row_groups(column):
         if len(part) > SEGMENT:
-            yield np.concatenate([_hash_words(piece, none)[1] for piece in pieces(part)])
+            yield _long_text_hashes(part)
         elif len(part) == 0:
             yield from (np.zeros(0, np.uint64) for _ in range(len(cuts) - 1))
         else:
-            starts, hashes = _hash_words(part, cuts)
+            starts, sums = _word_sums(part, cuts)
+            hashes = mix(sums)
             bounds = np.searchsorted(starts, cuts)
             for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                 yield hashes[a:b]

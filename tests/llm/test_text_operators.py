@@ -9,10 +9,11 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from countyflow.llm import chat, decontaminate, exact, jaccard, language, lines, order, packing, personal, repeats, tokens
+from countyflow.llm import chat, decontaminate, exact, jaccard, language, lines, order, packing, personal, repeats, texts as text_helpers, tokens
 
 SCHEMA = "doc_id long, text string, lang string, node string, keys int"
 
@@ -124,6 +125,16 @@ def test_components_match_all_pairs(docs, texts, none, words, percent):
     assert jaccard.similar_components(none, words, percent).count() == 0
 
 
+def test_words_longer_than_a_segment_stay_whole(spark):
+    giant = "xyz" * text_helpers.SEGMENT
+    rows = [(1, f"a b {giant}"), (2, f"a b {giant[:-1]}"), (3, f"{giant} c\n{giant}"), (4, f"A  b {giant} ")]
+    hashes = [h.tolist() for h in text_helpers.word_hashes(pa.array([text for _, text in rows]))]
+    assert [len(h) for h in hashes] == [3, 3, 3, 3]
+    assert hashes[0] == hashes[3] and hashes[2][0] == hashes[2][2] == hashes[0][2] != hashes[1][2]
+    found = rows_by_id(jaccard.similar_components(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90))
+    assert found == {1: (1, 1), 2: (1, 2), 3: (1, 3), 4: (1, 1)}
+
+
 def test_tree_finds_every_pair_the_bound_allows():
     points = np.random.default_rng(2).integers(0, 3, (150, jaccard.CELLS)).astype(np.int32)
     points[75:] = points[:75]
