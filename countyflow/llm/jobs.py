@@ -28,7 +28,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def training_order(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token sequences, written to shards in a keyed pseudo-random order."""
     pieces = tokens.token_pieces(_documents(spark, folder), SEQUENCE_TOKENS)
-    return order.write_in_order(pieces, scratch_folder(spark, "training-order"), 2 * SEQUENCE_TOKENS, ORDER_KEY)
+    return order.write_in_order(pieces, scratch_folder(spark, "training-order"), tokens.piece_bytes(SEQUENCE_TOKENS), ORDER_KEY)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

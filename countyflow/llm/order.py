@@ -43,7 +43,8 @@ def write_in_order(sequences: DataFrame, path: str, stride: int, key: int = 0, r
     """Write ``sequences`` to ``path`` in the order that ``key`` gives, and read them back.
 
     ``ids`` (binary, at most ``stride`` bytes) is padded with zeros to
-    ``stride``; other columns are kept, and ``slot`` and ``shard`` are added.
+    ``stride``; longer ids are an error.  Other columns are kept, and ``slot``
+    and ``shard`` are added.
     Shard ``k`` holds the slots from ``k * rows_per_shard`` on, sorted, in one
     file.  The sequences are first stored with their numbers, so a task that
     runs again finds the same ones.  NULL ids count as empty; an empty table
@@ -54,6 +55,9 @@ def write_in_order(sequences: DataFrame, path: str, stride: int, key: int = 0, r
     sequences.withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(stored)
     rows = spark.read.parquet(stored)
 
+    ids = F.coalesce("ids", F.lit(b""))
+    too_long = F.raise_error(F.format_string(f"%d bytes of ids exceed the stride of {stride}", F.octet_length(ids)))
+    padded = F.when(F.octet_length(ids) > stride, too_long).otherwise(F.rpad(ids, F.lit(stride), F.lit(b"\0")))
     part = F.shiftright("_row", _ROW_BITS)
     sizes = rows.groupBy(part.alias("part")).count().orderBy("part").collect()
     firsts, total = [], 0
@@ -76,7 +80,7 @@ def write_in_order(sequences: DataFrame, path: str, stride: int, key: int = 0, r
         .withColumn("shard", F.floor(F.col("slot") / rows_per_shard))
         .repartitionByRange("shard")
         .sortWithinPartitions("shard", "slot")
-        .withColumn("ids", F.rpad(F.coalesce("ids", F.lit(b"")), F.lit(stride), F.lit(b"\0")))
+        .withColumn("ids", padded)
         .write.partitionBy("shard")
         .option("compression", "zstd")
         .parquet(path)

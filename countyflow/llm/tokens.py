@@ -33,6 +33,18 @@ def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def id_bytes(tokenizer) -> int:
+    """Bytes that an id of this tokenizer takes in packed pieces."""
+    return 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
+
+
+def piece_bytes(most: int, path: str | None = None) -> int:
+    """Bytes of a piece of ``most`` ids."""
+    from tokenizers import Tokenizer
+
+    return most * id_bytes(Tokenizer.from_file(tokenizer_path(path)))
+
+
 class PieceEncoder(dict):
     """Packed ids by piece of text: pieces are encoded when first asked for, and a fixed number is remembered.
 
@@ -89,7 +101,7 @@ def token_pieces(docs: DataFrame, most: int, path: str | None = None, with_ids:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(path)
-        width = "<u2" if encoder.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        width = f"<u{id_bytes(encoder.tokenizer)}"
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(map(str_or_none, batch.column(1)))):

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from countyflow.llm import chat, decontaminate, exact, jaccard, language, lines, order, packing, personal, repeats, texts as text_helpers, tokens
+from countyflow.llm import chat, decontaminate, exact, jaccard, jobs, language, lines, order, packing, personal, repeats, texts as text_helpers, tokens
 
 SCHEMA = "doc_id long, text string, lang string, node string, keys int"
 
@@ -316,6 +316,21 @@ def test_training_order_reads_on_from_any_slot(spark, docs, none, encoded, tmp_p
     assert order.write_in_order(tokens.token_pieces(none, 32), str(tmp_path / "none"), 64).count() == 0
 
 
+def test_training_order_keeps_wide_ids_whole(spark, tmp_path, monkeypatch):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    tokenizer = Tokenizer(models.WordLevel({f"w{i}": i for i in range(70_000)}, unk_token="w0"))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    tokenizer.save(str(tmp_path / "word_bpe_49k.json"))
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    ids = list(range(67_000, 69_047))
+    table = spark.createDataFrame([(1, " ".join(f"w{i}" for i in ids))], "doc_id long, text string")
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    assert np.frombuffer(jobs.training_order(spark, str(tmp_path)).first()["ids"], "<u4").tolist() == [*ids, tokens.END_OF_TEXT]
+    with pytest.raises(Exception, match="exceed the stride"):
+        order.write_in_order(tokens.token_pieces(table, 2048), str(tmp_path / "order"), 2 * 2048)
+
+
 def test_personal_data_by_kind(spark, docs, none):
     """Identifiers made up for the test; the card and account numbers only have right check digits."""
     text = "mail a.b@x.org, host 10.0.0.255, card 4111 1111 1111 1111, call +1 (202) 555-0143; IBAN GB82 WEST 1234 5698 7654 32. SSN 123-45-6789"
