@@ -1,7 +1,8 @@
 """Chat formatting: records of many layouts become one canonical list of turns, then one training text.
 
-A layout is recognised by its fingerprint, a hash of the nested field paths
-of a record.  The fingerprint selects a declarative mapping to turns.  The
+A layout is recognised by its fingerprint, a hash of those nested field paths
+of a record that some layout reads; other fields don't matter.  The
+fingerprint selects a declarative mapping to turns.  The
 template marks where turns begin and end; the same marks inside a text are
 escaped, so the turns can be read back exactly.
 """
@@ -58,13 +59,25 @@ LAYOUTS = {
 LIST_FIELDS = ["messages", "conversations"]
 
 
-def field_paths(schema: StructType) -> str:
+def all_field_paths(schema: StructType) -> list[str]:
     """The field names of a record and of the records it lists, in alphabetical order."""
     paths = [f.name for f in schema]
     for f in schema:
         if isinstance(f.dataType, ArrayType) and isinstance(f.dataType.elementType, StructType):
             paths += [f"{f.name}[].{name}" for name in f.dataType.elementType.names]
-    return ",".join(sorted(paths))
+    return sorted(paths)
+
+
+def read_paths() -> set[str]:
+    """What layouts read, without the lists themselves: an empty list says nothing."""
+    return {path for fields in LAYOUTS for path in all_field_paths(StructType.fromDDL(fields))} - set(LIST_FIELDS)
+
+
+def field_paths(schema: StructType) -> str:
+    """The paths that some layout reads; where messages are listed, they are the conversation and only theirs count."""
+    read = read_paths()
+    paths = [path for path in all_field_paths(schema) if path in read]
+    return ",".join([path for path in paths if "[]." in path] or paths)
 
 
 def json_field_paths(record: Column) -> Column:
@@ -74,7 +87,10 @@ def json_field_paths(record: Column) -> Column:
         names = F.json_object_keys(F.get_json_object(record, f"$.{field}[0]"))
         return F.coalesce(F.transform(names, lambda name: F.concat(F.lit(f"{field}[]."), name)), F.array().cast("array<string>"))
 
-    return F.array_join(F.array_sort(F.concat(F.json_object_keys(record), *map(listed, LIST_FIELDS))), ",")
+    paths = F.array_sort(F.concat(F.json_object_keys(record), *map(listed, LIST_FIELDS)))
+    paths = F.array_intersect(paths, F.array(*map(F.lit, sorted(read_paths()))))
+    of_messages = F.filter(paths, lambda path: F.contains(path, F.lit("[].")))
+    return F.array_join(F.when(F.size(of_messages) > 0, of_messages).otherwise(paths), ",")
 
 
 def turns_of_json(records: DataFrame, json_col: str = "record") -> DataFrame:
@@ -91,7 +107,7 @@ def turns_of_json(records: DataFrame, json_col: str = "record") -> DataFrame:
 
 
 def turns_of_table(records: DataFrame, id_col: str = "conv_id") -> DataFrame:
-    """(id, turns) of a table whose columns, besides the identifier, are one of the layouts or one row per turn.
+    """(id, turns) of a table whose columns hold one of the layouts or one row per turn; other columns don't matter.
 
     A table of turn rows (turn, role, text) is ordered by turn, then role and
     text; repeated rows are repeated turns.  Rows without an identifier form
@@ -102,11 +118,11 @@ def turns_of_table(records: DataFrame, id_col: str = "conv_id") -> DataFrame:
         rows = F.array_sort(F.collect_list(F.struct("turn", "role", "text")))
         records = records.groupBy(id_col).agg(F.transform(rows, lambda r: F.struct(r["role"], r["text"])).alias("messages"))
         others = records.drop(id_col)
-    known = {field_paths(StructType.fromDDL(fields)): mapping for fields, mapping in LAYOUTS.items()}
-    mapping = known.get(field_paths(others.schema))
-    if mapping is None:
-        raise ValueError(f"unknown layout: {field_paths(others.schema)}")
-    return records.select(id_col, mapping(F.struct(*others.columns)).alias("turns"))
+    known = {field_paths(layout): (layout, mapping) for layout, mapping in ((StructType.fromDDL(f), m) for f, m in LAYOUTS.items())}
+    if (found := field_paths(others.schema)) not in known:
+        raise ValueError(f"unknown layout: {','.join(all_field_paths(others.schema))}")
+    layout, mapping = known[found]
+    return records.select(id_col, mapping(F.struct(*layout.names)).alias("turns"))
 
 
 def escape(text: Column) -> Column:

@@ -247,6 +247,22 @@ def test_chat_layouts_and_round_trip(spark):
         chat.turns_of_table(spark.createDataFrame([(1, "x")], "conv_id long, other string"))
 
 
+def test_chat_layouts_with_more_fields(spark):
+    """Records made up for the test."""
+    listed = '"messages": [{"role": "user", "content": "q", "name": "n"}, {"role": "assistant", "content": "a"}]'
+    records = [
+        f'{{"id": 7, {listed}}}',
+        f'{{"prompt": "q", {listed}}}',
+        '{"id": 7, "conversations": [{"from": "human", "value": "q", "weight": 1}, {"from": "gpt", "value": "a"}]}',
+        '{"prompt": "q", "response": "a", "source": "s", "messages": []}',
+        '{"id": 7, "other": "x"}',
+    ]
+    turns = [r["turns"] for r in chat.turns_of_json(spark.createDataFrame([(r,) for r in records], "record string").coalesce(1)).collect()]
+    assert turns == [[("user", "q"), ("assistant", "a")]] * 4 + [None]
+    table = spark.createDataFrame([(1, "q", "a", "s")], "conv_id long, prompt string, response string, `meta.source` string")
+    assert chat.turns_of_table(table).first()["turns"] == [("user", "q"), ("assistant", "a")]
+
+
 @pytest.fixture(scope="module")
 def encoded(texts):
     from tokenizers import Tokenizer
