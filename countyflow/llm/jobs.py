@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countyflow.llm import decontaminate, exact, jaccard, language, lines, order, packing, personal, repeats, tokens
+from countyflow.llm import alignment, decontaminate, exact, jaccard, language, lines, order, packing, personal, repeats, tokens
 from countyflow.sinks import scratch_folder
 
 SEQUENCE_TOKENS = 2048
@@ -59,3 +59,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in each document."""
     return personal.personal_data_report(_documents(spark, folder))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers lie on each document, with the pairs that overlap most often."""
+    return alignment.align_tokens(_documents(spark, folder))
