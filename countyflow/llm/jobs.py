@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countyflow.llm import alignment, decontaminate, exact, jaccard, language, lines, order, packing, personal, repeats, tokens
+from countyflow.llm import alignment, decontaminate, exact, jaccard, language, lines, order, packing, personal, repeats, search, tokens
 from countyflow.sinks import scratch_folder
 
 SEQUENCE_TOKENS = 2048
@@ -64,3 +64,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers lie on each document, with the pairs that overlap most often."""
     return alignment.align_tokens(_documents(spark, folder))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search.search(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
