@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from countyflow.llm.perfect_hash import PerfectHash
 from countyflow.llm.texts import keyed_texts
-from countyflow.llm.tokens import _BYTE_CHARACTERS
+from countyflow.llm.tokens import BYTE_CHARACTERS
 from countyflow.sinks import materialize
 
 BLANK = "▁"
@@ -61,7 +61,7 @@ def _byte_tokenizer(path: str):
 
     with open(path, encoding="utf-8") as file:
         model = json.load(file)["model"]
-    byte_of = {chr(n): b for b, n in _BYTE_CHARACTERS.items()}
+    byte_of = {chr(n): b for b, n in BYTE_CHARACTERS.items()}
     tokens = {bytes(byte_of.get(c, ord(c) & 255) for c in token): rank for token, rank in model["vocab"].items()}
     joined = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
     if joined != sorted(joined):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countyflow.llm import alignment, decontaminate, exact, jaccard, language, lines, order, packing, personal, repeats, search, tokens
+from countyflow.llm import alignment, decontaminate, exact, factors, jaccard, language, lines, order, packing, personal, repeats, search, tokens
 from countyflow.sinks import scratch_folder
 
 SEQUENCE_TOKENS = 2048
@@ -69,3 +69,8 @@ def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 documents that match each benchmark item best."""
     return search.search(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 20 words that occur earlier."""
+    return factors.repeated_words_report(_documents(spark, folder))

@@ -51,20 +51,21 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def _powers() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Powers of the hash base, their inverses, and one value for each lower-cased byte."""
+def powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and their inverses."""
     if not _tables:
         base = np.full(SEGMENT, _BASE, np.uint64)
         inverse = np.full(SEGMENT, pow(_BASE, -1, 1 << 64), np.uint64)
         base[0] = inverse[0] = 1
         _tables["base"], _tables["inverse"] = np.multiply.accumulate(base), np.multiply.accumulate(inverse)
-        _tables["byte"] = mix(np.frombuffer(LOWER, np.uint8).astype(np.uint64) + np.uint64(1))
-    return _tables["base"], _tables["inverse"], _tables["byte"]
+        _tables["exact"] = mix(np.arange(1, 257, dtype=np.uint64))
+        _tables["folded"] = _tables["exact"][np.frombuffer(LOWER, np.uint8)]
+    return _tables["base"], _tables["inverse"]
 
 
-def _word_sums(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _word_sums(data: np.ndarray, edges: np.ndarray, letters: str) -> tuple[np.ndarray, np.ndarray]:
     """Start of each word in ``data`` (one segment at most) and its hash before mixing; words end at ``edges`` too."""
-    base, inverse, byte = _powers()
+    base, inverse = powers()
     space = _IS_SPACE[data]
     first, last = np.ones(len(data), bool), np.ones(len(data), bool)
     first[1:], last[:-1] = space[:-1], space[1:]
@@ -73,15 +74,15 @@ def _word_sums(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndar
     last[edges - 1] = True
     starts, ends = np.flatnonzero(first & ~space), np.flatnonzero(last & ~space)
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(byte[data] * base[: len(data)], out=total[1:])
+    np.cumsum(_tables[letters][data] * base[: len(data)], out=total[1:])
     return starts, (total[ends + 1] - total[starts]) * inverse[starts]
 
 
-def _long_text_hashes(data: np.ndarray) -> np.ndarray:
+def _long_text_hashes(data: np.ndarray, letters: str) -> np.ndarray:
     """The word hashes of a text of several segments; a word that goes on in the next segment has one hash."""
     sums, at, begun = [np.zeros(0, np.uint64)], 0, 0
     for piece in pieces(data):
-        starts, found = _word_sums(piece, np.zeros(0, np.int64))
+        starts, found = _word_sums(piece, np.zeros(0, np.int64), letters)
         if at and not _IS_SPACE[data[at - 1]] and not _IS_SPACE[data[at]]:
             sums[-1][-1:] += found[:1] * np.uint64(pow(_BASE, at - begun, 1 << 64))
             starts, found = starts[1:], found[1:]
@@ -114,15 +115,18 @@ def row_groups(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         row = end
 
 
-def word_hashes(column: pa.Array) -> Iterator[np.ndarray]:
-    """The word hashes of each row's whole text, in order; nulls count as empty."""
+def word_hashes(column: pa.Array, letters: str = "folded") -> Iterator[np.ndarray]:
+    """The word hashes of each row's whole text, in order; nulls count as empty.
+
+    A-Z are lower-cased unless ``letters`` is "exact".
+    """
     for part, cuts in row_groups(column):
         if len(part) > SEGMENT:
-            yield _long_text_hashes(part)
+            yield _long_text_hashes(part, letters)
         elif len(part) == 0:
             yield from (np.zeros(0, np.uint64) for _ in range(len(cuts) - 1))
         else:
-            starts, sums = _word_sums(part, cuts)
+            starts, sums = _word_sums(part, cuts, letters)
             hashes = mix(sums)
             bounds = np.searchsorted(starts, cuts)
             for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):

@@ -25,7 +25,7 @@ CACHED_PIECES = 3 << 18
 _PLAIN_PIECE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:]*)")
 # Byte-level vocabularies write bytes that can't be printed as the characters from 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_BYTE_CHARACTERS = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+BYTE_CHARACTERS = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -69,7 +69,7 @@ class PieceEncoder(dict):
     def _plain(self, word: str, marks: str) -> bytes:
         word = word.lower()
         if not word.isascii():
-            word = word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+            word = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
         return array("I", [token.id for token in self.model.tokenize(word)]).tobytes() + (self._general(marks) if marks else b"")
 
     def __missing__(self, piece: str) -> bytes:
