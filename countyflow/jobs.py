@@ -8,6 +8,8 @@ they stored).  ``python -m countyflow <job> <folder>`` runs one of them.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from countyflow.config import GROWTH_SCENARIOS, PROJECTION_SCENARIOS
 from countyflow.plans import dimensions, geometry, lookups, panels, projection, reports, socioeconomic
 from countyflow.plans.catalog import CountyData
-from countyflow.sinks import writers
+from countyflow.sinks import publish, writers
 from countyflow.sources.series import flatten_series
 
 log = logging.getLogger(__name__)
@@ -425,25 +427,30 @@ def indicator_series_lookup(
     return lookups.indicator_series_lookup(_panel_tables(CountyData(spark, folder)), table, measure, codes, year)
 
 
-def _published(d: CountyData) -> dict[str, DataFrame]:
-    return {
-        "county": d.county_dimension,
-        "cleaned_population_data": d.population_panel,
-        "cleaned_economic_data": d.economic_panel,
-        "cleaned_education_data": d.education_panel,
-        "cleaned_housing_data": d.housing_panel,
-        "cleaned_job_openings_data": d.county_job_openings,
-        "cleaned_crime_data": d.county_crime_panel,
-        "cleaned_fema_nri_data": d.hazard_risk_panel,
-        "cleaned_cbsa_data": d.metro_area_panel,
-        "cleaned_public_school_data": d.public_school_panel,
-        "cleaned_receiver_places_data": d.receiver_places_panel,
-        "timeseries_population": d.population_history,
-        "county_population_projections": d.county_population_projection,
-        "combined_2065_data": d.capacity_metrics,
-        "projected_socioeconomic_indices": d.projected_indices,
-        "socioeconomic_indices": d.socioeconomic_index,
-    }
+# Published name of each table and where ``CountyData`` has it.
+PUBLISHED = {
+    "county": "county_dimension",
+    "cleaned_population_data": "population_panel",
+    "cleaned_economic_data": "economic_panel",
+    "cleaned_education_data": "education_panel",
+    "cleaned_housing_data": "housing_panel",
+    "cleaned_job_openings_data": "county_job_openings",
+    "cleaned_crime_data": "county_crime_panel",
+    "cleaned_fema_nri_data": "hazard_risk_panel",
+    "cleaned_cbsa_data": "metro_area_panel",
+    "cleaned_public_school_data": "public_school_panel",
+    "cleaned_receiver_places_data": "receiver_places_panel",
+    "timeseries_population": "population_history",
+    "county_population_projections": "county_population_projection",
+    "combined_2065_data": "capacity_metrics",
+    "projected_socioeconomic_indices": "projected_indices",
+    "socioeconomic_indices": "socioeconomic_index",
+}
+
+
+def _published(d: CountyData) -> dict[str, Callable[[], DataFrame]]:
+    """The published tables by name, each built when it is called for."""
+    return {name: partial(getattr, d, attribute) for name, attribute in PUBLISHED.items()}
 
 
 def county_table_rows(spark: SparkSession, folder: str, table: str = "cleaned_economic_data", code="36029") -> DataFrame:
@@ -543,7 +550,7 @@ def publish_tables(spark: SparkSession, folder: str, location: str | None = None
     """Publish every cleaned, projected and index table to the catalog."""
     d = CountyData(spark, folder)
     location = location or writers.scratch_folder(spark, "published")
-    return writers.publish_tables(spark, _published(d), location)
+    return publish.publish_tables(spark, _published(d), location)
 
 
 def school_roster_stream_totals(spark: SparkSession, folder: str, output: str | None = None, checkpoint: str | None = None) -> DataFrame:
@@ -592,6 +599,13 @@ def nightly_refresh(spark: SparkSession, folder: str, output_root: str | None =
     return run(spark, folder, output_root or writers.scratch_folder(spark, "refresh"))
 
 
+def refresh_run_log(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+    """Run every stage and return the log of all runs into that folder: each stage and published table, with reasons."""
+    from countyflow.plans.refresh import refresh_run_log as run
+
+    return run(spark, folder, output_root or writers.scratch_folder(spark, "refresh"))
+
+
 def regional_projection(spark: SparkSession, folder: str) -> DataFrame:
     """2065 population per climate region and scenario, with the county sums beside it."""
     d = CountyData(spark, folder)

@@ -7,6 +7,8 @@ to the scans of the inputs only where that cannot change the result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,11 +63,11 @@ def indicator_series_lookup(panels: dict[str, DataFrame], table: str, measure: s
     return rows.select("county_fips", "year", F.col(measure).cast("double").alias("value"))
 
 
-def county_table_rows(tables: dict[str, DataFrame], table: str, code) -> DataFrame:
-    """All rows of one county from any published table chosen by name."""
+def county_table_rows(tables: dict[str, Callable[[], DataFrame]], table: str, code) -> DataFrame:
+    """All rows of one county from any published table chosen by name; only that table is built."""
     if table not in tables:
         raise ValueError(f"unknown table {table!r}; expected one of {sorted(tables)}")
-    df = tables[table]
+    df = tables[table]()
     if "county_fips" not in df.columns:
         raise ValueError(f"table {table!r} has no county_fips column")
     return filter_by_keys(df, normalize_county_codes(code))

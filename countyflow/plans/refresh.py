@@ -2,18 +2,24 @@
 
 Stages run in order and each writes its table under one output root; the
 next stages read the written table back instead of recomputing it, which
-also cuts the lineage of long plans.  The run stops at the first failure and
-reports a status per stage.
+also cuts the lineage of long plans.  The run stops at the first failure.
+Every stage and published table is logged with its outcome.
 """
 
 from __future__ import annotations
 
+import logging
 import time
+import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from countyflow.plans.catalog import CountyData
-from countyflow.sinks.writers import publish_tables, write_table
+from countyflow.sinks.publish import failure_reason, publish_each
+from countyflow.sinks.writers import write_table
+
+log = logging.getLogger(__name__)
 
 # (stage, table written, CountyData attribute, partition column or None)
 STAGES = [
@@ -41,22 +47,36 @@ STAGES = [
 ]
 
 
-def nightly_refresh(spark: SparkSession, folder: str, output_root: str, publish: bool = True) -> DataFrame:
-    """Run every stage in order, stopping at the first failure.
+LOG_COLUMNS = (
+    "run_id string, started_at timestamp, stage string, table_name string, status string, "
+    "row_count bigint, seconds double, reason string"
+)
+
+
+def run_refresh(spark: SparkSession, folder: str, output_root: str) -> list[tuple]:
+    """Run every stage in order, stopping at the first failure, then publish what was written.
 
-    Returns (stage, table_name, status, row_count, seconds) with status
-    'done', 'failed' or 'skipped'.
+    Returns the rows of ``LOG_COLUMNS``: one for each stage and one for each
+    published table, with status 'done', 'replaced', 'failed' or 'skipped'
+    and the reason of a failure.  They are also appended to
+    ``<output_root>/run_log``, which keeps the log of every run.
     """
     root = output_root.rstrip("/")
     data = CountyData(spark, folder, store=root)
-    results = []
-    failed = False
+    run_id = uuid.uuid4().hex
+    entries = []
     written: dict[str, DataFrame] = {}
+
+    def enter(stage, table, status, rows, started, reason=None):
+        seconds = round(time.time() - started.timestamp(), 3) if started else None
+        entries.append((run_id, started, stage, table, status, rows, seconds, reason))
+
+    failed = False
     for stage, table, attr, partition in STAGES:
         if failed:
-            results.append((stage, table, "skipped", None, None))
+            enter(stage, table, "skipped", None, None)
             continue
-        start = time.time()
+        started = datetime.now()
         try:
             if attr == "simplified_boundaries":
                 stored = data.simplified_boundaries
@@ -67,19 +87,36 @@ def nightly_refresh(spark: SparkSession, folder: str, output_root: str, publish:
                 stored = spark.read.parquet(path).select(*df.columns)
                 # Later stages read the stored table rather than its plan.
                 data.__dict__[attr] = stored
+            rows = stored.count()
             written[table] = stored
-            results.append((stage, table, "done", stored.count(), round(time.time() - start, 3)))
-        except Exception:
+            enter(stage, table, "done", rows, started)
+        except Exception as error:
             failed = True
-            results.append((stage, table, "failed", None, round(time.time() - start, 3)))
-    if publish:
+            enter(stage, table, "failed", None, started, failure_reason(error))
+            log.error("stage %s failed: %s", stage, failure_reason(error))
+    for table, stored in written.items():
         if failed:
-            results.append(("publish", None, "skipped", None, None))
+            enter("publish", table, "skipped", None, None)
         else:
-            start = time.time()
-            status = publish_tables(spark, written, f"{root}/published").collect()
-            ok = all(r.status == "replaced" for r in status)
-            results.append(("publish", None, "done" if ok else "failed", len(status), round(time.time() - start, 3)))
-    return spark.createDataFrame(
-        results, "stage string, table_name string, status string, row_count bigint, seconds double"
-    )
+            started = datetime.now()
+            (outcome,) = publish_each(spark, {table: stored}, f"{root}/published")
+            enter("publish", outcome.table_name, outcome.status, outcome.row_count, started, outcome.reason)
+    spark.createDataFrame(entries, LOG_COLUMNS).coalesce(1).write.mode("append").parquet(f"{root}/run_log")
+    return entries
+
+
+def nightly_refresh(spark: SparkSession, folder: str, output_root: str) -> DataFrame:
+    """Run every stage; returns (stage, table_name, status, row_count, seconds), publishing as one last stage."""
+    entries = run_refresh(spark, folder, output_root)
+    rows = [e[2:7] for e in entries if e[2] != "publish"]
+    published = [e for e in entries if e[2] == "publish"]
+    statuses = {e[4] for e in published}
+    status = "skipped" if not published or "skipped" in statuses else "failed" if "failed" in statuses else "done"
+    rows.append(("publish", None, status, len(published), round(sum(e[6] or 0.0 for e in published), 3)))
+    return spark.createDataFrame(rows, "stage string, table_name string, status string, row_count bigint, seconds double")
+
+
+def refresh_run_log(spark: SparkSession, folder: str, output_root: str) -> DataFrame:
+    """Run every stage and return the log of all runs under ``output_root``."""
+    run_refresh(spark, folder, output_root)
+    return spark.read.schema(LOG_COLUMNS).parquet(f"{output_root.rstrip('/')}/run_log")

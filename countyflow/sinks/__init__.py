@@ -1,10 +1,10 @@
 """Writers: CSV export, year-partitioned tables, catalog publishing, incremental loads."""
 
+from countyflow.sinks.publish import Published, publish_each, publish_tables
 from countyflow.sinks.writers import (
     export_csv,
     load_missing_years,
     materialize,
-    publish_tables,
     scratch_folder,
     scratch_root,
     source_signature,
@@ -14,6 +14,8 @@ from countyflow.sinks.writers import (
 )
 
 __all__ = [
+    "Published",
+    "publish_each",
     "export_csv",
     "load_missing_years",
     "materialize",

@@ -96,32 +96,10 @@ def export_csv(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(schema).option("header", True).option("nullValue", "").csv(folder)
 
 
-def publish_tables(spark: SparkSession, outputs: dict[str, DataFrame], location: str) -> DataFrame:
-    """Publish each output as the catalog table named by its lower-cased name.
-
-    Each output is first written in full to a new folder under ``location``;
-    only after that write succeeds is the catalog entry pointed at it, so a
-    failed write leaves the previous table untouched and the other tables
-    still publish.  Returns (table_name, status, row_count).
-    """
-    results = []
-    for name, df in outputs.items():
-        table = name.lower()
-        target = f"{location.rstrip('/')}/{table}/v-{uuid.uuid4().hex}"
-        try:
-            df.write.mode("errorifexists").parquet(target)
-        except Exception:
-            results.append((table, "failed", None))
-            continue
-        written = spark.read.parquet(target)
-        if spark.catalog.tableExists(table) and spark.table(table).schema == written.schema:
-            spark.sql(f"ALTER TABLE `{table}` SET LOCATION '{target}'")
-            spark.sql(f"REFRESH TABLE `{table}`")
-        else:
-            spark.sql(f"DROP TABLE IF EXISTS `{table}`")
-            spark.catalog.createTable(table, path=target, source="parquet")
-        results.append((table, "replaced", spark.table(table).count()))
-    return spark.createDataFrame(results, "table_name string, status string, row_count bigint")
+def delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling step has made itself; one that doesn't exist is fine."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
 
 
 def _stored_years(spark: SparkSession, store: str) -> list[int]:

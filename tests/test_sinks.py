@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from countyflow import jobs
-from countyflow.sinks import export_csv, load_missing_years, publish_tables
+from countyflow.plans.refresh import refresh_run_log
+from countyflow.sinks import export_csv, load_missing_years, publish_each, publish_tables
 
 
 def fresh(name):
@@ -56,6 +57,61 @@ def test_publish_keeps_old_table_on_failure(spark, tiny):
     assert rows(spark.table("state_table")) == rows(good)
 
 
+def test_catalog_failure_keeps_old_table_and_goes_on(spark, tiny):
+    states = jobs.state_dimension(spark, tiny)
+    location = fresh("published")
+    publish_tables(spark, {"kept": states}, location)
+    version = spark.table("kept").inputFiles()
+
+    # A new schema replaces the old one in the same step.
+    wider = states.withColumn("note", F.lit("x"))
+    assert publish_each(spark, {"kept": wider}, location)[0].status == "replaced"
+    assert spark.table("kept").columns == wider.columns and spark.table("kept").inputFiles() != version
+
+    # The files can be written, but the catalog refuses the name; a table can't even be planned.
+    outcomes = publish_each(spark, {"no-name": states, "kept": lambda: states.select("missing"), "Last": states}, location)
+    assert [o.status for o in outcomes] == ["failed", "failed", "replaced"]
+    assert all(o.row_count is None and o.reason for o in outcomes[:2])
+    assert spark.table("kept").columns == wider.columns and rows(spark.table("last")) == rows(states)
+    left = os.path.join(location, "no-name")
+    assert not os.path.exists(left) or os.listdir(left) == []
+
+
+def test_pointer_failure_restores_a_plain_table(spark, tiny, monkeypatch):
+    states = jobs.state_dimension(spark, tiny)
+    states.write.mode("overwrite").option("path", fresh("plain")).saveAsTable("plain_states")
+    run = type(spark).sql
+
+    def refuse(self, query, *args, **kwargs):
+        if query.startswith("CREATE OR REPLACE VIEW"):
+            raise RuntimeError("catalog is away")
+        return run(self, query, *args, **kwargs)
+
+    with monkeypatch.context() as broken:
+        broken.setattr(type(spark), "sql", refuse)
+        (outcome,) = publish_each(spark, {"plain_states": states.limit(1)}, fresh("published"))
+    assert outcome.status == "failed" and outcome.reason == "RuntimeError: catalog is away"
+    assert rows(spark.table("plain_states")) == rows(states)
+    # Once the catalog works again, the plain table makes way and is kept under another name.
+    assert publish_each(spark, {"plain_states": states.limit(1)}, fresh("published"))[0].row_count == 1
+    (kept,) = [t.name for t in spark.catalog.listTables() if t.name.startswith("plain_states_before_")]
+    assert rows(spark.table(kept)) == rows(states) and spark.table("plain_states").count() == 1
+
+
+def test_run_log_has_the_reason_of_a_failure(spark, tiny, tmp_path):
+    folder = tmp_path / "raw"
+    folder.mkdir()
+    for name in os.listdir(tiny):
+        if name != "census_economic.parquet":
+            os.symlink(os.path.join(tiny, name), folder / name)
+    log = refresh_run_log(spark, str(folder), str(tmp_path / "out")).orderBy("started_at").collect()
+    by_table = {r.table_name: r for r in log if r.stage != "publish"}
+    assert by_table["cleaned_population_data"].status == "done" and by_table["cleaned_population_data"].reason is None
+    assert by_table["cleaned_economic_data"].status == "failed" and "census_economic" in by_table["cleaned_economic_data"].reason
+    assert by_table["cleaned_education_data"].status == "skipped"
+    assert {r.status for r in log if r.stage == "publish"} == {"skipped"}
+
+
 def test_snapshots_one_folder_per_year(spark, tiny):
     target = fresh("snap")
     out = jobs.county_snapshots(spark, tiny, target)
