@@ -1,14 +1,11 @@
 """Which tokens of two tokenizers cover the same bytes, and how often they do so across all documents.
 
-A text is cut into units, each a blank and what follows it, at places where
-both tokenizers always end a token.  Tokens of different units never overlap,
-so every distinct unit is encoded and aligned once per task.
-
-Documents are aligned twice.  The first time gathers the distinct pairs of
-overlapping tokens.  A minimal perfect hash numbers them, so that how many
-documents hold each pair is a dense vector; the vectors of all tasks are added
-up in a tree.  The second time looks these counts up, and checks the pair
-stored under each number.
+Texts are encoded once, and their ids stored.  Then the documents are aligned
+twice.  The first time gathers the distinct pairs of overlapping tokens.  A
+minimal perfect hash numbers them, so that how many documents hold each pair
+is a dense vector; the vectors of all tasks are added up in a tree.  The
+second time looks these counts up, and checks the pair stored under each
+number.
 """
 
 from __future__ import annotations
@@ -17,6 +14,7 @@ import hashlib
 import json
 import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -36,10 +34,9 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 REPORT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 PAIRS_PER_BLOCK = 1 << 20
 PAIRS_AT_ONCE = 1 << 24
-CACHED_BYTES = 1 << 27
 _SEGMENT = 1 << 20
-_UNEVEN = re.compile(r"\s\s|\s\Z")
-_UNIT_END = re.compile(r"(?<=\S) (?=\S)")
+_RECENT_BITS = 18
+_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 
 def tokenizer_files(byte_path: str | None = None, piece_path: str | None = None) -> tuple[str, str]:
@@ -52,7 +49,7 @@ def tokenizer_files(byte_path: str | None = None, piece_path: str | None = None)
 
 @lru_cache(2)
 def _byte_tokenizer(path: str):
-    """The encoder of a byte-level tokenizer file, and the length of each token in bytes.
+    """The encoder of a byte-level tokenizer file, and the bytes of each token.
 
     Merges must be numbered in the order in which they apply, as they are in
     files of this kind; then a token's id is also its rank.
@@ -72,7 +69,7 @@ def _byte_tokenizer(path: str):
     by_id = [b""] * (max(tokens.values()) + 1)
     for token, rank in tokens.items():
         by_id[rank] = token
-    return encoder, by_id
+    return encoder.encode_ordinary, by_id
 
 
 @lru_cache(2)
@@ -83,7 +80,7 @@ def _piece_tokenizer(path: str):
     model = SentencePieceProcessor(model_file=path)
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
     if any(BLANK in piece.lstrip(BLANK) for piece in pieces):
-        raise ValueError(f"{path} has pieces that go on after a blank, so texts can't be cut there")
+        raise ValueError(f"{path} has pieces that go on after a blank, so long texts can't be cut there")
     return model, [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace(BLANK, " ").encode() for i, p in enumerate(pieces)]
 
 
@@ -97,6 +94,7 @@ class PairCounts:
 
     def __init__(self, pieces: int, blocks: list[tuple[PerfectHash, np.ndarray, np.ndarray, np.ndarray] | None]):
         self.pieces, self.blocks = pieces, blocks
+        self.recent_pairs, self.recent = np.full(1 << _RECENT_BITS, -1), np.zeros((2, 1 << _RECENT_BITS), np.int64)
 
     def numbers(self, pairs: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(block, places of its pairs in ``pairs``, their numbers); pairs that no block knows are left out."""
@@ -109,122 +107,113 @@ class PairCounts:
                 yield i, places[known], number[known]
 
     def __call__(self, pairs: np.ndarray) -> np.ndarray:
-        """Two rows: 1 for a pair with its first token's highest count, and the counts."""
-        found = np.zeros((2, len(pairs)), np.int64)
-        for i, places, number in self.numbers(pairs):
-            found[0, places], found[1, places] = self.blocks[i][3][number], self.blocks[i][2][number]
+        """Two rows: 1 for a pair with its first token's highest count, and the counts.
+
+        The same few pairs make up most of all texts, so answers are kept for
+        as long as no other pair takes their place.
+        """
+        slot = (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _RECENT_BITS)).astype(np.int64)
+        found = self.recent[:, slot]
+        new = np.flatnonzero(self.recent_pairs[slot] != pairs)
+        if len(new):
+            looked_up = np.zeros((2, len(new)), np.int64)
+            for i, places, number in self.numbers(pairs[new]):
+                looked_up[:, places] = self.blocks[i][3][number], self.blocks[i][2][number]
+            found[:, new] = looked_up
+            # Of several pairs for one slot the last one stays, in both tables.
+            last = len(new) - 1 - np.unique(slot[new][::-1], return_index=True)[1]
+            self.recent_pairs[slot[new[last]]], self.recent[:, slot[new[last]]] = pairs[new[last]], looked_up[:, last]
         return found
 
 
-class Units(dict):
-    """Alignment of each unit (without its blank) once it was asked for.
+def _segments(text: str) -> Iterator[str]:
+    """A text with a blank before it, cut about every megabyte at a blank where both tokenizers begin a token."""
+    start = 0
+    while start < len(text):
+        cut = _BETWEEN_WORDS.search(text, start + _SEGMENT) if len(text) - start > _SEGMENT else None
+        yield " " + text[start : cut.start() if cut else len(text)]
+        start = cut.end() if cut else len(text)
 
-    A value is (links, figures, groups): the pairs of overlapping tokens as
-    packed 64-bit codes ``a * pieces + b``; the packed numbers of tokens,
-    groups, links and, if counts are given, of best links and the sum of
-    their counts; and the groups as text.  A unit whose tokens don't give back its
-    bytes has None for its groups.
+
+def encode_texts(docs: DataFrame, files: tuple[str, str]) -> DataFrame:
+    """(doc_id, a, b): the ids of each whole text from both tokenizers, as packed 32-bit numbers.
+
+    They are NULL for a text that isn't given back byte for byte.  Byte-level
+    tokens always do; pieces do if the text isn't normalised before it is
+    cut, and has no character that stands for a blank.
     """
 
-    def __init__(self, files: tuple[str, str], counts: PairCounts | None = None):
-        super().__init__()
-        self.counts = counts
-        self.a, self.bytes_a = _byte_tokenizer(files[0])
-        self.b, self.bytes_b = _piece_tokenizer(files[1])
-        self.length_a, self.length_b = (np.array([len(t) for t in table]) for table in (self.bytes_a, self.bytes_b))
-        self.names_a, self.names_b = ([str(i) for i in range(len(table))] for table in (self.bytes_a, self.bytes_b))
-        self.held = 0
-
-    def learn(self, units: list[str]) -> None:
-        """Align the units that aren't known yet, all in one go."""
-        units = [u for u in dict.fromkeys(units) if u not in self]
-        if not units:
-            return
-        ids_a = [self.a.encode_ordinary(" " + u) for u in units]
-        ids_b = self.b.encode(units, num_threads=1)
-        good = []
-        for unit, x, y in zip(units, ids_a, ids_b):
-            text = b" " + unit.encode()
-            if b"".join([self.bytes_a[i] for i in x]) == text == b"".join([self.bytes_b[i] for i in y]):
-                good.append((unit, x, y))
-            else:
-                self[unit] = (b"", b"", None)
-            self.held += len(text) * 8 + 200
-        if not good:
-            return
-        a, b = (np.fromiter((i for row in good for i in row[k]), np.int64) for k in (1, 2))
-        ends_a, ends_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
-        first = np.searchsorted(ends_b, ends_a - self.length_a[a], "right")
-        counts = np.searchsorted(ends_b, ends_a, "left") + 1 - first
-        begin = np.cumsum(counts) - counts
-        partner = np.arange(int(counts.sum())) + np.repeat(first - begin, counts)
-        pairs = np.repeat(a, counts) * len(self.bytes_b) + b[partner]
-        looked_up = np.zeros((2, len(pairs) + 1), np.int64)
-        if self.counts:
-            np.cumsum(self.counts(pairs), axis=1, out=looked_up[:, 1:])
-        pairs, begin = pairs.tobytes(), np.append(begin, counts.sum())
-        looked_up, begin = looked_up[:, begin].T, begin.tolist()
-        shared_a, shared_b = np.isin(ends_a, ends_b).tolist(), np.isin(ends_b, ends_a).tolist()
-        at_a = at_b = 0
-        for unit, x, y in good:
-            end_a, end_b = at_a + len(x), at_b + len(y)
-            groups = _groups(x, shared_a[at_a:end_a], self.names_a), _groups(y, shared_b[at_b:end_b], self.names_b)
-            links = pairs[8 * begin[at_a] : 8 * begin[end_a]]
-            figures = np.array([len(x), len(y), len(groups[0]), len(links) // 8, *(looked_up[end_a] - looked_up[at_a])], np.int64).tobytes()
-            self[unit] = (links, figures, ";".join([f"{p}|{q}" for p, q in zip(*groups)]))
-            at_a, at_b = end_a, end_b
-
-    def of(self, text: str) -> Iterator[list[tuple[bytes, bytes, str | None]]]:
-        """The aligned units of a whole text in order, about a megabyte of it at a time."""
-        start = 0
-        while start < len(text):
-            cut = _UNIT_END.search(text, start + _SEGMENT) if len(text) - start > _SEGMENT else None
-            part = " " + text[start : cut.start() if cut else len(text)]
-            start = cut.end() if cut else len(text)
-            if _UNEVEN.search(part):
-                first, *units = _UNIT_END.split(part)
-                units.insert(0, first[1:])
-            else:
-                units = part[1:].split(" ")
-            if self.held > CACHED_BYTES:
-                self.clear()
-                self.held = 0
-            self.learn(units)
-            yield [self[u] for u in units]
-
-
-def _groups(ids: list[int], ends: list[bool], names: list[str]) -> list[str]:
-    """The ids up to each shared end, joined by commas."""
-    if len(ids) == 1:
-        return [names[ids[0]]]
-    found, start = [], 0
-    for i, end in enumerate(ends):
-        if end:
-            found.append(",".join([names[k] for k in ids[start : i + 1]]))
-            start = i + 1
-    return found
-
-
-def _document_pairs(units: Units, text: str) -> np.ndarray:
-    """The distinct pairs of tokens that overlap in a text; none if its tokens don't give back its bytes."""
-    found = [np.zeros(0, np.int64)]
-    for part in units.of(text):
-        if any(groups is None for _, _, groups in part):
-            return found[0]
-        found.append(np.unique(np.frombuffer(b"".join({links for links, _, _ in part}), np.int64)))
-    return np.unique(np.concatenate(found)) if len(found) > 2 else found[-1]
-
-
-def pair_counts(docs: DataFrame, files: tuple[str, str]) -> tuple[DataFrame, int, int]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode_a, model = _byte_tokenizer(files[0])[0], _piece_tokenizer(files[1])[0]
+
+        def both(text: str) -> tuple[bytes, bytes] | tuple[None, None]:
+            a, b = array("I"), array("I")
+            for part in _segments(text):
+                if BLANK in part or model.normalize(part[1:]) != part.replace(" ", BLANK):
+                    return None, None
+                a.extend(encode_a(part))
+                b.extend(model.encode(part[1:]))
+            return a.tobytes(), b.tobytes()
+
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                part = batch.slice(at, 256)
+                a, b = zip(*[both(text.as_py() or "") for text in part.column(1)])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(a, pa.binary()), pa.array(b, pa.binary())], names=["doc_id", "a", "b"])
+
+    return docs.mapInArrow(encode, "doc_id long, a binary, b binary")
+
+
+class Aligner:
+    """Overlaps of the tokens of one text from two tokenizers."""
+
+    def __init__(self, files: tuple[str, str]):
+        self.lengths, self.digits = [], []
+        for table in (_byte_tokenizer(files[0])[1], _piece_tokenizer(files[1])[1]):
+            self.lengths.append(np.array([len(t) for t in table]))
+            self.digits.append({mark: np.array([f"{i}{mark}" for i in range(len(table))], "S8").view(np.uint64) for mark in ",|;"})
+        self.pieces = len(self.lengths[1])
+
+    def align(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each token of ``a``, the token of ``b`` in which it ends, and whether both end there."""
+        ends_a, ends_b = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
+        last = np.searchsorted(ends_b, ends_a)
+        return last, ends_b[last] == ends_a
+
+    def pairs(self, a: np.ndarray, b: np.ndarray, last: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        """All pairs of overlapping tokens, as ``a * pieces + b``."""
+        first = np.append(0, last[:-1] + shared[:-1])
+        counts = last - first + 1
+        partner = np.arange(int(counts.sum())) + np.repeat(first - np.cumsum(counts) + counts, counts)
+        return np.repeat(a.astype(np.int64) * self.pieces, counts) + b[partner]
+
+    def groups(self, a: np.ndarray, b: np.ndarray, last: np.ndarray, shared: np.ndarray) -> bytes:
+        """The ids between shared ends, as ``a1,a2|b1;a3|b2,b3``."""
+        end_a, end_b = np.flatnonzero(shared), last[shared]
+        place_a = np.arange(len(a)) + np.repeat(np.append(0, end_b[:-1] + 1), np.diff(np.append(-1, end_a)))
+        place_b = np.arange(len(b)) + np.repeat(end_a + 1, np.diff(np.append(-1, end_b)))
+        text = np.empty(len(a) + len(b), np.uint64)
+        for ids, place, ends, digits, mark in ((a, place_a, end_a, self.digits[0], "|"), (b, place_b, end_b, self.digits[1], ";")):
+            text[place] = digits[","][ids]
+            text[place[ends]] = digits[mark][ids[ends]]
+        return text.tobytes().translate(None, b"\0")[:-1]
+
+
+def _ids(row: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(row.as_buffer() if row.is_valid else b"", "<u4")
+
+
+def pair_counts(encoded: DataFrame, files: tuple[str, str]) -> tuple[DataFrame, int, int]:
     """For each block of pairs: their hash, the pairs by number, and in how many documents each overlaps.
 
     Returns the table, the number of blocks and the number of distinct pairs.
     The pairs that can overlap at all are fixed by the two vocabularies.
     """
     pieces = len(_piece_tokenizer(files[1])[1])
+    spark = encoded.sparkSession
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units, held = Units(files), Counter()
+        aligner, held = Aligner(files), Counter()
 
         def counted() -> pa.RecordBatch:
             rows = pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.int64()), pa.array(held.values(), pa.int64())], names=["pair", "docs"])
@@ -232,13 +221,14 @@ def pair_counts(docs: DataFrame, files: tuple[str, str]) -> tuple[DataFrame, int
             return rows
 
         for batch in batches:
-            for text in batch.column(0):
-                held.update(_document_pairs(units, text.as_py() or "").tolist())
+            for a, b in zip(map(_ids, batch.column(0)), map(_ids, batch.column(1))):
+                if len(a):
+                    held.update(np.unique(aligner.pairs(a, b, *aligner.align(a, b))).tolist())
                 if len(held) > PAIRS_PER_BLOCK:
                     yield counted()
         yield counted()
 
-    held = materialize(docs.select("text").mapInArrow(gather, "pair long, docs long"), "token-pairs")
+    held = materialize(encoded.select("a", "b").mapInArrow(gather, "pair long, docs long"), "token-pairs")
     distinct = materialize(held.select("pair").distinct(), "distinct-pairs")
     total = distinct.count()
     blocks = total // PAIRS_PER_BLOCK + 1
@@ -256,7 +246,7 @@ def pair_counts(docs: DataFrame, files: tuple[str, str]) -> tuple[DataFrame, int
     parts = -(-total // PAIRS_AT_ONCE)
     vectors = None
     for part in range(parts):
-        known = docs.sparkSession.sparkContext.broadcast(_collected(hashes.where(F.col("block") % parts == part), pieces, blocks))
+        known = spark.sparkContext.broadcast(_collected(hashes.where(F.col("block") % parts == part), pieces, blocks))
 
         def count(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
             table, total = known.value, {}
@@ -323,47 +313,43 @@ def align_tokens(docs: DataFrame, byte_path: str | None = None, piece_path: str
     gives an empty result.
 
     The counts are sent to all tasks, at most ``PAIRS_AT_ONCE`` pairs at a
-    time; if there are more, the documents are read once for each part.
+    time; if there are more, the stored ids are read once for each part.
     """
     files = tokenizer_files(byte_path, piece_path)
-    docs = keyed_texts(docs, id_col, text_col)
-    table, blocks, total = pair_counts(docs, files)
+    encoded = materialize(encode_texts(keyed_texts(docs, id_col, text_col), files), "token-ids")
+    table, blocks, total = pair_counts(encoded, files)
     pieces = len(_piece_tokenizer(files[1])[1])
     parts = max(1, -(-total // PAIRS_AT_ONCE))
-    docs = docs.select("doc_id", "text", F.lit(0).cast("long").alias("n_best"), F.lit(0).cast("long").alias("count_sum"))
+    encoded = encoded.select("*", F.lit(0).cast("long").alias("n_best"), F.lit(0).cast("long").alias("count_sum"))
     for part in range(parts):
-        counts = docs.sparkSession.sparkContext.broadcast(_collected(table.where(F.col("block") % parts == part), pieces, blocks))
+        counts = encoded.sparkSession.sparkContext.broadcast(_collected(table.where(F.col("block") % parts == part), pieces, blocks))
         if part < parts - 1:
-            docs = materialize(docs.mapInArrow(_aligned(files, counts, False), "doc_id long, text string, n_best long, count_sum long"), "aligned")
+            schema = "doc_id long, a binary, b binary, n_best long, count_sum long"
+            encoded = materialize(encoded.mapInArrow(_aligned(files, counts, False), schema), "aligned")
         else:
-            docs = docs.mapInArrow(_aligned(files, counts, True), REPORT)
-    return docs
+            encoded = encoded.mapInArrow(_aligned(files, counts, True), REPORT)
+    return encoded
 
 
 def _aligned(files: tuple[str, str], counts, last: bool):
+    """Adds what these counts give; the last time, all other figures too."""
+
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units = Units(files, counts.value)
+        aligner = Aligner(files)
         for batch in batches:
             figures, digests = np.zeros((6, len(batch)), np.int64), []
-            for row, text in enumerate(batch.column(1)):
-                figures[:, row], digest = _document_figures(units, text.as_py() or "")
-                digests.append(digest)
-            figures[4] += batch.column(2).to_numpy()
-            figures[5] += batch.column(3).to_numpy()
+            for row, (a, b) in enumerate(zip(map(_ids, batch.column(1)), map(_ids, batch.column(2)))):
+                if len(a):
+                    ends = aligner.align(a, b)
+                    best, docs = counts.value(aligner.pairs(a, b, *ends))
+                    figures[:, row] = len(a), len(b), ends[1].sum(), len(best), best.sum(), docs.sum()
+                digests.append(hashlib.sha256(aligner.groups(a, b, *ends)).hexdigest() if last and len(a) else "")
+            figures[4] += batch.column(3).to_numpy()
+            figures[5] += batch.column(4).to_numpy()
             if last:
-                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, figures), pa.array(digests, pa.string())], names=REPORT.replace(",", "").split()[::2])
+                names = [column.split()[0] for column in REPORT.split(", ")]
+                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, figures), pa.array(digests, pa.string())], names=names)
             else:
-                yield pa.RecordBatch.from_arrays([*batch.columns[:2], *map(pa.array, figures[4:])], names=batch.schema.names)
+                yield pa.RecordBatch.from_arrays([*batch.columns[:3], *map(pa.array, figures[4:])], names=batch.schema.names)
 
     return align
-
-
-def _document_figures(units: Units, text: str) -> tuple[np.ndarray, str]:
-    """Numbers of tokens, groups and links of a text with the sums of their counts, and the hash of its groups."""
-    total, digest = np.zeros(6, np.int64), hashlib.sha256()
-    for part in units.of(text):
-        if any(groups is None for _, _, groups in part):
-            return np.zeros(6, np.int64), ""
-        digest.update((";" * bool(total[0]) + ";".join([groups for _, _, groups in part])).encode())
-        total += np.frombuffer(b"".join([figures for _, figures, _ in part]), np.int64).reshape(-1, 6).sum(0)
-    return total, digest.hexdigest() if total[0] else ""

@@ -1,4 +1,4 @@
-"""Minimal perfect hashing: numbers a fixed set of keys from 0 on without gaps, in about four bits a key."""
+"""Minimal perfect hashing: numbers a fixed set of keys from 0 on without gaps, in a few bits a key."""
 
 from __future__ import annotations
 
@@ -6,12 +6,11 @@ import numpy as np
 
 from countyflow.llm.texts import mix
 
-_SLOTS_PER_KEY = 1.5
 
-
-def _slots(keys: np.ndarray, level: int, slots: int) -> np.ndarray:
-    step = np.uint64((level + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
-    return (mix(keys + step) % np.uint64(slots)).astype(np.int64)
+def _slots(keys: np.ndarray, level: int, bits: int) -> np.ndarray:
+    """A slot among ``2 ** bits`` for each key, by the high bits of its product with the level's odd number."""
+    factor = mix(np.array([level + 1], np.uint64)) | np.uint64(1)
+    return (keys * factor >> np.uint64(64 - bits)).astype(np.int64)
 
 
 class PerfectHash:
@@ -35,9 +34,9 @@ class PerfectHash:
     def of(cls, keys: np.ndarray) -> PerfectHash:
         rest, levels = np.unique(keys).astype(np.uint64), []
         while len(rest):
-            slots = (int(len(rest) * _SLOTS_PER_KEY) // 64 + 1) * 64
-            chosen = _slots(rest, len(levels), slots)
-            alone = np.bincount(chosen, minlength=slots) == 1
+            bits = max(6, len(rest).bit_length())
+            chosen = _slots(rest, len(levels), bits)
+            alone = np.bincount(chosen, minlength=1 << bits) == 1
             levels.append(np.packbits(alone, bitorder="little").view("<u8"))
             rest = rest[~alone[chosen]]
         return cls(levels)
@@ -47,7 +46,7 @@ class PerfectHash:
         keys = keys.astype(np.uint64)
         found, rest = np.full(len(keys), -1, np.int64), np.arange(len(keys))
         for level, (words, ranks) in enumerate(zip(self.levels, self.ranks)):
-            slot = _slots(keys[rest], level, len(words) * 64)
+            slot = _slots(keys[rest], level, len(words).bit_length() + 5)
             word, bit = slot >> 6, (slot & 63).astype(np.uint64)
             taken = (words[word] >> bit & np.uint64(1)).astype(bool)
             word, bit = word[taken], bit[taken]
