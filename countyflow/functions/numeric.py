@@ -19,19 +19,24 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip(c: Column | str) -> Column:
+    """Text without white space at its ends: blanks, tabs and line ends alike."""
+    return F.trim(_col(c), F.lit(" \t\n\x0b\f\r"))
+
+
 def parse_census_number(c: Column | str) -> Column:
     """Double from text that is a plain signed decimal number, else NULL.
 
     NULL, empty, ``N/A``, ``(X)``, ``1,200``, ``NaN`` and ``1e5`` all give NULL,
     so no NaN or infinity ever enters a panel.
     """
-    t = F.trim(_col(c))
+    t = strip(c)
     return F.when(t.rlike(CENSUS_NUMBER), t.cast("double"))
 
 
 def parse_plain_unsigned(c: Column | str, default: float | None = None) -> Column:
     """Double from text that is an unsigned decimal number, else ``default``."""
-    t = F.trim(_col(c))
+    t = strip(c)
     parsed = F.when(t.rlike(PLAIN_UNSIGNED), t.cast("double"))
     return parsed if default is None else F.coalesce(parsed, F.lit(float(default)))
 

@@ -18,6 +18,8 @@ from countyflow.config import GROWTH_SCENARIOS, PROJECTION_SCENARIOS
 from countyflow.plans import dimensions, geometry, lookups, panels, projection, reports, socioeconomic
 from countyflow.plans.catalog import CountyData
 from countyflow.sinks import publish, writers
+from countyflow.sources import column_maps
+from countyflow.sources.column_maps import DEFAULT_COLUMN_MAPS, uncovered_years
 from countyflow.sources.series import flatten_series
 
 log = logging.getLogger(__name__)
@@ -258,10 +260,10 @@ def socioeconomic_rankings(spark: SparkSession, folder: str) -> DataFrame:
     return socioeconomic.socioeconomic_rankings(index)
 
 
-def approximate_index_rankings(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate ranks of county-years on each index profile."""
+def approximate_index_rankings(spark: SparkSession, folder: str, sketches: str | None = None) -> DataFrame:
+    """Approximate ranks of county-years on each index profile; ``sketches`` is a folder that keeps what each year adds."""
     index = writers.materialize(CountyData(spark, folder).socioeconomic_index, "socioeconomic-index")
-    return socioeconomic.approximate_index_rankings(index)
+    return socioeconomic.approximate_index_rankings(index, socioeconomic.yearly_index_sketches(index, sketches))
 
 
 def index_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -583,7 +585,8 @@ def county_report_card(spark: SparkSession, folder: str, scenario: str = "s5a")
         d.economic_measures,
         d.housing_measures,
         d.education_measures,
-        d.capacity_metrics,
+        # Ratings, recommendations and alerts all read these.
+        writers.materialize(d.capacity_metrics, "capacity-metrics"),
         panels.hazard_risk_panel(d.raw("series_points"), d.population_panel, with_z=False),
         panels.receiver_places_panel(d.raw("receiver_places"), d.population_panel, with_z=False),
         d.county_population_projection,
@@ -622,3 +625,33 @@ def state_population_projection(spark: SparkSession, folder: str) -> DataFrame:
 def population_change(spark: SparkSession, folder: str) -> DataFrame:
     """Year-over-year population change per county."""
     return reports.population_change(CountyData(spark, folder).population_panel)
+
+
+# ---------------------------------------------------------------- measures under lasting names
+
+
+def _census_tables(d: CountyData) -> dict[str, DataFrame]:
+    return {name: d.raw(f"census_{name}") for name in ("economic", "education", "housing")}
+
+
+def mapped_measures(spark: SparkSession, folder: str, maps=DEFAULT_COLUMN_MAPS) -> DataFrame:
+    """Census measures under lasting names, by a column map with year ranges; years in no range are logged."""
+    tables = _census_tables(CountyData(spark, folder))
+    for row in uncovered_years(tables, maps).orderBy("dataset", "year").collect():
+        log.warning("no column map covers year %s of the %s extract (%s rows)", row["year"], row["dataset"], row["rows"])
+    return column_maps.mapped_measures(tables, maps)
+
+
+def implausible_values(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Census values that can't be true, written to a quarantine table and read back."""
+    d = CountyData(spark, folder)
+    target = quarantine or writers.scratch_folder(spark, "implausible-values")
+    writers.write_table(panels.implausible_values(_census_tables(d), d.population_panel), target)
+    return spark.read.parquet(target)
+
+
+def state_boundaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes, names and boundaries of the contiguous states; a state without a shape stays."""
+    d = CountyData(spark, folder)
+    shapes = d.state_boundaries.withColumnRenamed("state", "state_fips")
+    return d.state_dimension.join(shapes, "state_fips", "left").select("state_fips", "state_name", "geometry")

@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countyflow.functions.numeric import round_half_even
+from countyflow.sinks import materialize
 
 
 def _attach(df: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -199,6 +200,7 @@ def add_desc_average_ranks(
     rank_cols: Sequence[str],
     digits: int | None = 9,
     buckets: int | None = None,
+    key: Sequence[str] | None = None,
 ) -> DataFrame:
     """Exact descending ranks with ties sharing the mean position (1, 2.5, 2.5, 4).
 
@@ -210,72 +212,111 @@ def add_desc_average_ranks(
     are reduced to counts per distinct value (a partial aggregation that also
     absorbs hot values), the distinct values are range-partitioned into
     ordered buckets, each bucket ranks its own values with a window, and each
-    bucket adds the broadcast total of the buckets above it.  One rank table
-    serves all columns (built once from a long view), and each column joins
-    its ranks back on the rounded value.  ``buckets`` defaults to the
-    session's shuffle partition count, so bucket size stays bounded as the
-    cluster and data grow.
+    bucket adds the broadcast total of the buckets above it.  ``buckets``
+    defaults to the session's shuffle partition count, so bucket size stays
+    bounded as the cluster and data grow.
+
+    All columns are ranked together: narrow rows of (key, column, value) find
+    their ranks, are grouped back by row, and join the wide rows once.
+    ``key`` names columns that identify a row and are never NULL; without it,
+    the rows are stored with a number of their own first.
     """
     if buckets is None:
         buckets = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    def key(c: str) -> Column:
+    rows = df if key else materialize(df.select("*", F.monotonically_increasing_id().alias("__row")), "ranked-rows")
+    key = list(key or ["__row"])
+
+    def value(c: str) -> Column:
         return F.col(c) if digits is None else F.round(F.col(c), digits)
 
-    long = df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("__col"), key(c).alias("__key")) for c in value_cols])).alias("__x")
-    ).select("__x.*")
-    ranks = _desc_rank_table(long, ["__col"], buckets)
-    out = df
-    for c, r in zip(value_cols, rank_cols):
-        part = ranks.where(F.col("__col") == c).select(F.col("__key").alias(f"__k_{r}"), F.col("__rank").alias(r))
-        out = out.withColumn(f"__k_{r}", key(c)).join(part, f"__k_{r}", "left").drop(f"__k_{r}")
-    return out.select(*df.columns, *rank_cols)
+    values = F.array(*[F.struct(F.lit(i).alias("__col"), value(c).alias("__key")) for i, c in enumerate(value_cols)])
+    long = rows.select(*key, F.explode(values).alias("__x")).select(*key, "__x.*").where(F.col("__key").isNotNull())
+    ranked = long.join(_desc_rank_table(long.select("__col", "__key"), ["__col"], buckets), ["__col", "__key"])
+    by_row = ranked.groupBy(*key).agg(
+        *[F.max(F.when(F.col("__col") == i, F.col("__rank"))).alias(r) for i, r in enumerate(rank_cols)]
+    )
+    return rows.join(by_row, key, "left").select(*df.columns, *rank_cols)
+
+
+def quantile_sketches(
+    df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), digits: int = 9, accuracy: int = 2000
+) -> DataFrame:
+    """One mergeable quantile sketch per column and group, of the values rounded to ``digits`` places.
+
+    A sketch takes some 30 KB however many values it has seen; its rank error
+    is about 0.25% with ``accuracy`` 2000.  Columns keep their names.
+    """
+    return df.groupBy(*by).agg(*[F.kll_sketch_agg_double(F.round(c, digits), accuracy).alias(c) for c in cols])
 
 
 def add_approximate_desc_ranks(
     df: DataFrame,
     value_cols: Sequence[str],
     rank_cols: Sequence[str],
-    intervals: int = 200,
-    accuracy: int = 20000,
+    sketches: DataFrame | None = None,
+    intervals: int = 255,
+    digits: int = 9,
 ) -> DataFrame:
-    """Approximate descending average ranks without shuffling rows by value.
-
-    Quantile boundaries of every column come from one ``percentile_approx``
-    aggregate.  Each boundary value is its own bucket (so a heavy value gets
-    its exact rank) and each open interval between boundaries is another.
-    Exact row counts per bucket (a tiny aggregate) give every bucket its
-    offset, and all rows of an interval share its mid rank.  An interval holds
-    at most about ``1 / intervals + 2 / accuracy`` of the rows, so the rank
-    error stays below half of that times n (0.26% of n with the defaults).
-    Equal values share a bucket and a rank, and larger values never rank
-    lower.  Only bounded tables (one boundary row; at most
-    ``2 * intervals + 3`` buckets per column) are broadcast.
+    """Approximate descending average ranks without shuffling any row.
+
+    ``sketches`` has quantile sketches of the same columns, in any number of
+    rows (one per year, say) that together cover the rows to rank; by default
+    they are made here.  Merged, they give the ranks of ``intervals + 1``
+    boundary values.  A row with a boundary value gets that value's rank, so
+    heavy values rank right; one in between gets the middle of its interval.
+    The error is that of the sketch plus half an interval: about 0.5% of the
+    rows.  Equal values share a rank, and larger values never rank lower.
+
+    One merged sketch per column passes through the driver, some 30 KB each.
     """
-    probs = [i / intervals for i in range(intervals + 1)]
-    bounds = df.agg(
-        *[
-            F.array_sort(F.array_distinct(F.percentile_approx(c, probs, accuracy))).alias(f"__b{i}")
-            for i, c in enumerate(value_cols)
-        ]
-    )
-    keyed = df.crossJoin(F.broadcast(bounds))
-    buckets = {}
-    for i, c in enumerate(value_cols):
-        v, b = F.col(c), F.col(f"__b{i}")
-        lt = F.size(F.filter(b, lambda x: x < v))
-        buckets[f"__k{i}"] = F.when(v.isNotNull(), lt * 2 + F.when(F.array_contains(b, v), 1).otherwise(0))
-    keyed = keyed.withColumns(buckets).drop(*[f"__b{i}" for i in range(len(value_cols))])
-    long = keyed.select(
-        F.explode(F.array(*[F.struct(F.lit(i).alias("__i"), F.col(f"__k{i}").alias("__bucket")) for i in range(len(value_cols))])).alias("__x")
-    ).select("__x.*").where(F.col("__bucket").isNotNull())
-    counts = long.groupBy("__i", "__bucket").agg(F.count(F.lit(1)).alias("__cnt"))
-    higher = Window.partitionBy("__i").orderBy(F.col("__bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    table = counts.withColumn("__above", F.coalesce(F.sum("__cnt").over(higher), F.lit(0))).select(
-        "__i", "__bucket", (F.lit(1.0) + F.col("__above") + (F.col("__cnt") - 1) / 2.0).alias("__rank")
-    )
-    out = keyed
-    for i, r in enumerate(rank_cols):
-        part = table.where(F.col("__i") == i).select(F.col("__bucket").alias(f"__k{i}"), F.col("__rank").alias(r))
-        out = out.join(F.broadcast(part), f"__k{i}", "left")
-    return out.select(*df.columns, *rank_cols)
+    sketches = quantile_sketches(df, value_cols, digits=digits) if sketches is None else sketches
+    merged = sketches.agg(*[F.kll_merge_agg_double(c).alias(c) for c in value_cols]).first()
+    places, found = {}, {}
+    for i, (c, r, (bounds, ranks)) in enumerate(zip(value_cols, rank_cols, _rank_tables(df.sparkSession, merged, intervals, digits))):
+        v = F.round(c, digits)
+        places[f"__k{i}"] = _count_below(v, bounds)
+        k = F.col(f"__k{i}")
+        exact = F.when(F.get(F.lit(bounds), k) == v, 1).otherwise(0)
+        found[r] = F.when(v.isNotNull(), F.get(F.lit(ranks), 2 * k + exact))
+    return df.withColumns(places).withColumns(found).select(*df.columns, *rank_cols)
+
+
+def _count_below(value: Column, bounds: list[float]) -> Column:
+    """How many of the sorted ``bounds`` are below ``value``, by binary search."""
+    table = F.lit(bounds)
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(F.get(table, at + step - 1) < value, at + step).otherwise(at)
+
+    return F.aggregate(F.lit([1 << k for k in reversed(range(len(bounds).bit_length()))]), F.lit(0), advance)
+
+
+def _rank_tables(spark: SparkSession, sketches: Row, intervals: int, digits: int) -> list[tuple[list[float], list[float]]]:
+    """For each sketch its boundary values in order, and ranks: below the first, at it, between it and the second, at that, ..."""
+    one = spark.createDataFrame([tuple(bytes(s) for s in sketches)], ", ".join(f"s{i} binary" for i in range(len(sketches))))
+    names = one.columns
+    sizes = one.select(*[F.kll_sketch_get_n_double(s) for s in names]).first()
+    fractions = F.lit([i / intervals for i in range(intervals + 1)])
+    filled = [s for s, n in zip(names, sizes) if n]
+    quantiles = dict(zip(filled, one.select(*[F.kll_sketch_get_quantile_double(s, fractions) for s in filled]).first() if filled else []))
+    bounds = {s: sorted(set(q)) for s, q in quantiles.items()}
+    half_step = 0.5 * 10.0**-digits
+    shares = {
+        step: dict(
+            zip(
+                filled,
+                one.select(*[F.kll_sketch_get_rank_double(s, F.lit([b + step for b in bounds[s]])) for s in filled]).first() if filled else [],
+            )
+        )
+        for step in (-half_step, half_step)
+    }
+    tables = []
+    for s, n in zip(names, sizes):
+        below, up_to = (shares[step].get(s, []) for step in (-half_step, half_step))
+        middles = []
+        for k in range(len(below) + 1):
+            middles.append(((up_to[k - 1] if k else 0.0) + (below[k] if k < len(below) else 1.0)) / 2)
+            if k < len(below):
+                middles.append((below[k] + up_to[k]) / 2)
+        tables.append((bounds.get(s, []) or [0.0], [min(float(n), max(1.0, 0.5 + n * (1 - m))) for m in middles]))
+    return tables

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from countyflow.config import EXCLUDED_STATE_CODES
 from countyflow.functions.codes import fips_code, pad_code
+from countyflow.functions.numeric import strip
 from countyflow.operators.transforms import filter_by_keys, keep_latest
 
 
@@ -18,7 +19,7 @@ def state_dimension(state_names: DataFrame) -> DataFrame:
     Alaska, DC, Hawaii, Puerto Rico and the Virgin Islands are dropped.  When
     two raw codes pad to the same code, the one already two characters long wins.
     """
-    t = F.trim("STATE")
+    t = strip("STATE")
     rows = state_names.select(
         pad_code(t, 2).alias("state_fips"),
         (F.length(t) == 2).alias("__was_padded"),
@@ -29,10 +30,11 @@ def state_dimension(state_names: DataFrame) -> DataFrame:
 
 
 def state_boundaries(state_shapes: DataFrame) -> DataFrame:
-    """``state`` (trimmed, padded to 2) and its WKT ``geometry``; a code already two characters long wins."""
-    t = F.trim("STATE")
-    rows = state_shapes.select(pad_code(t, 2).alias("state"), (F.length(t) == 2).alias("__was_padded"), F.col("STATE").alias("__raw"), "geometry")
-    return keep_latest(rows, ["state"], ["__was_padded", "__raw"]).select("state", "geometry")
+    """``state`` (trimmed, padded to 2) and its WKT ``geometry``; a code written that way already wins."""
+    t = strip("STATE")
+    code = pad_code(t, 2)
+    rows = state_shapes.select(code.alias("state"), (F.col("STATE") == code).alias("__as_written"), F.col("STATE").alias("__raw"), "geometry")
+    return keep_latest(rows, ["state"], ["__as_written", "__raw"]).select("state", "geometry")
 
 
 def county_dimension_history(county_shapes: DataFrame) -> DataFrame:

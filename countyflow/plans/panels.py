@@ -8,7 +8,7 @@ population panel, joined on (county_fips, year).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countyflow.config import (
@@ -28,6 +28,7 @@ from countyflow.functions.numeric import parse_census_number, parse_plain_unsign
 from countyflow.operators.stats import add_group_zscores, allocate_by_share
 from countyflow.operators.transforms import keep_latest, pick_most_complete_row
 from countyflow.sources.census import census_rows
+from countyflow.sources.column_maps import DEFAULT_COLUMN_MAPS, mapped_rows
 from countyflow.sources.series import flatten_series
 
 IDENTITY = ["county_fips", "year", "state", "county", "name", "population"]
@@ -548,3 +549,47 @@ def raw_value_audit(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- implausible values
+
+# Measures that can't exceed another one of the same dataset.
+PART_OF = {
+    "total_employed_population": "total_labor_force",
+    "unemployed_persons": "total_labor_force",
+    "occupied_housing_units": "total_housing_units",
+    "total_enrolled": "total_enrolled_and_not_enrolled",
+    **{
+        f"{level}_{part}": whole.format(level)
+        for level in ("less_than_high_school", "high_school_graduate", "some_college", "bachelors_or_higher")
+        for part, whole in (("total", "total_population_25_64"), ("unemployed", "{}_total"))
+    },
+}
+
+
+def implausible_values(tables: dict[str, DataFrame], pop_panel: DataFrame, maps=DEFAULT_COLUMN_MAPS) -> DataFrame:
+    """Census values that can't be true: below zero, or above the whole that they are part of.
+
+    One row per value and rule it breaks; ``whole`` is set where it was
+    exceeded.  A county's measures of a year lie in one row until they are
+    checked, so nothing is joined.
+    """
+    population = F.array(F.struct(F.lit("population").alias("measure"), F.col("population").cast("double").alias("value")))
+    rows = pop_panel.select(F.lit("population").alias("dataset"), "county_fips", "year", population.alias("measures"))
+    for dataset, ranges in maps.items():
+        rows = rows.unionByName(mapped_rows(tables[dataset], dataset, ranges))
+    values = F.map_from_entries("measures")
+    whole_of = F.create_map(*[F.lit(x) for pair in PART_OF.items() for x in pair])
+
+    def broken(m: Column) -> Column:
+        whole = F.element_at(values, F.element_at(whole_of, m["measure"]))
+        rules = F.array(
+            F.when(m["value"] < 0, F.struct(F.lit("negative").alias("rule"), F.lit(None).cast("double").alias("whole"))),
+            F.when(m["value"] > whole, F.struct(F.lit("exceeds_whole").alias("rule"), whole.alias("whole"))),
+        )
+        return F.transform(
+            F.filter(rules, lambda r: r.isNotNull()),
+            lambda r: F.struct(m["measure"].alias("measure"), r["rule"].alias("rule"), m["value"].alias("value"), r["whole"].alias("whole")),
+        )
+
+    return rows.select("dataset", "county_fips", "year", F.inline(F.flatten(F.transform("measures", broken))))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from countyflow.config import SOCIOECONOMIC_CATEGORIES, SOCIOECONOMIC_PROFILES
 from countyflow.functions.numeric import row_mean, title_label, weighted_sum
-from countyflow.operators.stats import add_approximate_desc_ranks, add_desc_average_ranks, add_minmax
+from countyflow.operators.stats import add_approximate_desc_ranks, add_desc_average_ranks, add_minmax, quantile_sketches
 from countyflow.operators.transforms import first_middle_last
+from countyflow.sinks import load_missing_years
 
 IDENTITY = ["county_fips", "year", "state", "county", "name", "population"]
 CATEGORIES = list(SOCIOECONOMIC_CATEGORIES)
@@ -57,17 +58,28 @@ def socioeconomic_rankings(index: DataFrame) -> DataFrame:
 
     Values are compared after rounding to 9 places; NULL indices get NULL ranks.
     """
-    return add_desc_average_ranks(index.select(*IDENTITY, *INDEX_COLUMNS), INDEX_COLUMNS, RANK_COLUMNS, digits=9)
+    df = index.select(*IDENTITY, *INDEX_COLUMNS)
+    return add_desc_average_ranks(df, INDEX_COLUMNS, RANK_COLUMNS, digits=9, key=["county_fips", "year"])
+
+
+def yearly_index_sketches(index: DataFrame, store: str | None = None) -> DataFrame:
+    """Quantile sketches of the index profiles, one row per year.
+
+    With a ``store``, sketches of years it holds are read from there, and only
+    the other years' rows are read and added to it.  That is right as long as
+    the stored years' index values stay as they were.
+    """
+    sketches = quantile_sketches(index, INDEX_COLUMNS, ["year"])
+    return load_missing_years(index.sparkSession, sketches, store)[0] if store else sketches
 
 
-def approximate_index_rankings(index: DataFrame, intervals: int = 200, accuracy: int = 20000) -> DataFrame:
+def approximate_index_rankings(index: DataFrame, sketches: DataFrame | None = None) -> DataFrame:
     """Approximate descending ranks for very large inputs, within 0.01 * n.
 
-    No row is shuffled by value: each profile costs one quantile aggregate,
-    one bucket-count aggregate and a broadcast join of a bounded bucket table.
+    No row is shuffled: ranks come from quantile sketches, which can be those
+    of ``yearly_index_sketches``.
     """
-    df = index.select(*IDENTITY, *INDEX_COLUMNS)
-    return add_approximate_desc_ranks(df, INDEX_COLUMNS, RANK_COLUMNS, intervals=intervals, accuracy=accuracy)
+    return add_approximate_desc_ranks(index.select(*IDENTITY, *INDEX_COLUMNS), INDEX_COLUMNS, RANK_COLUMNS, sketches)
 
 
 def index_trend(index: DataFrame) -> DataFrame:

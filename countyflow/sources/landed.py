@@ -20,19 +20,20 @@ def _by_name(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") if c in present else F.lit(None).cast(StringType()).alias(c) for c in columns])
 
 
-def read_text_csv(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
+def read_text_csv(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str] | None) -> DataFrame:
     """CSV files of one header layout, read as text and selected by column name.
 
     Values stay text (no type inference).  Columns are taken by header name:
     declared columns missing from the header are NULL and extra columns are
     dropped.  A multi-file CSV scan takes its header from one file and binds
     the others by position, so files with different layouts must be read
-    separately and unioned by name, as ``read_layouts`` does.
+    separately and unioned by name, as ``read_layouts`` does.  Without
+    ``columns`` all columns of the header are returned.
     """
     df = spark.read.option("header", True).option("inferSchema", False).csv(
         list(paths) if not isinstance(paths, str) else paths
     )
-    return _by_name(df, columns)
+    return df if columns is None else _by_name(df, columns)
 
 
 def read_yearly_files(spark: SparkSession, folder: str, pattern: str, columns: Sequence[str]) -> DataFrame:

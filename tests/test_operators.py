@@ -18,6 +18,7 @@ from countyflow.operators import (
     add_standardized,
     first_middle_last,
     keep_latest,
+    quantile_sketches,
 )
 
 
@@ -78,6 +79,28 @@ def test_desc_average_ranks_match_brute_force(spark, values, buckets):
     assert col_by_id(out, "r") == brute_ranks(values)
 
 
+def test_several_columns_rank_in_one_pass(spark):
+    rows = [(i, float(i % 7), None if i % 3 else float(i % 4), None) for i in range(60)]
+    df = spark.createDataFrame(rows, "id long, x double, y double, z double")
+    out = add_desc_average_ranks(df, ["x", "y", "z"], ["rx", "ry", "rz"], key=["id"])
+    assert col_by_id(out, "rx") == brute_ranks([r[1] for r in rows])
+    assert col_by_id(out, "ry") == brute_ranks([r[2] for r in rows])
+    assert col_by_id(out, "rz") == [None] * 60
+    assert add_desc_average_ranks(df.limit(0), ["x", "y"], ["rx", "ry"], key=["id"]).count() == 0
+
+
+def test_ranks_from_sketches_of_parts(spark):
+    rng = random.Random(11)
+    values = [None if rng.random() < 0.1 else 0.5 if rng.random() < 0.2 else rng.random() ** 4 for _ in range(6000)]
+    df = spark.createDataFrame([(i, v, i % 9, None) for i, v in enumerate(values)], "id long, x double, part int, none double")
+    sketches = quantile_sketches(df, ["x", "none"], ["part"])
+    assert sketches.count() == 9
+    out = add_approximate_desc_ranks(df, ["x", "none"], ["r", "rn"], sketches)
+    exact, n = brute_ranks([v if v is None else round(v, 9) for v in values]), sum(v is not None for v in values)
+    assert all((a is None) == (e is None) and (a is None or abs(a - e) <= 0.01 * n) for a, e in zip(col_by_id(out, "r"), exact))
+    assert set(col_by_id(out, "rn")) == {None}
+
+
 def test_approximate_ranks_within_one_percent(spark):
     rng = random.Random(7)
     # A third of the rows share one value; the rest are spread with ties.

@@ -6,11 +6,21 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from countyflow import jobs
 from countyflow.plans.catalog import CountyData
-from countyflow.sources import read_layouts, read_series_json, read_text_csv, read_yearly_files
+from countyflow.sources import (
+    YearRange,
+    mapped_measures,
+    read_layouts,
+    read_mapped_files,
+    read_series_json,
+    read_text_csv,
+    read_yearly_files,
+    uncovered_years,
+)
 
 OLD = ["STATE", "COUNTY", "NAME", "DP04_0001E", "DP04_0044E", "DP04_0088E", "DP04_0132E"]
 NEW = ["STATE", "COUNTY", "NAME", "DP04_0001E", "DP04_0002E", "DP04_0089E", "DP04_0134E"]
@@ -88,3 +98,33 @@ def test_series_json_round_trip(spark, tiny):
     want = rows(jobs.stat_series_flatten(spark, tiny))
     assert len(got) == len(want)
     assert sum(1 for a, b in zip(got, want) if a != b) <= len(want) // 100
+
+
+def test_files_are_read_by_the_column_map_of_their_year(spark, tmp_path):
+    header = "STATE,COUNTY,NAME,"
+    for name, columns, values in [
+        ("rent_2013.csv", "OLD_1,OTHER", "800,x"),
+        ("rent_2014.csv", "OTHER,OLD_1", "x,810"),
+        ("rent_2015.csv", "NEW_1,NEW_2", "820,5"),
+        ("rent_2031.csv", "NEWER_1", "900"),
+        ("notes.csv", "NEW_1", "1"),
+    ]:
+        (tmp_path / name).write_text(f"{header}{columns}\n06,001,Harbor,{values}\n")
+    ranges = [YearRange(2010, 2014, {"OLD_1": "rent"}), YearRange(2014, 2020, {"NEW_1": "rent", "NEW_2": "rooms"})]
+    table, skipped = read_mapped_files(spark, str(tmp_path), ranges)
+    assert skipped == ["notes.csv", "rent_2031.csv"]
+    found = sorted((r.source_file, r.STATE, r.rent, r.rooms) for r in table.collect())
+    assert found == [("rent_2013.csv", "06", "800", None), ("rent_2014.csv", "06", "810", None), ("rent_2015.csv", "06", "820", "5")]
+    with pytest.raises(ValueError, match="NEW_3"):
+        read_mapped_files(spark, str(tmp_path), [YearRange(2015, 2015, {"NEW_3": "rent"})])
+
+
+def test_extended_column_map(spark, tiny):
+    raw = spark.read.parquet(f"{tiny}/census_economic.parquet")
+    maps = {"economic": [YearRange(2012, 2012, {"B19301_001E": "income"}), YearRange(2011, 2013, {"B23025_003E": "workers"})]}
+    found = mapped_measures({"economic": raw}, maps).select("year", "measure").distinct().collect()
+    assert sorted(map(tuple, found)) == [(2011, "workers"), (2012, "income"), (2013, "workers")]
+    years = {r.year for r in uncovered_years({"economic": raw}, maps).collect()}
+    assert years == set(range(2014, 2024))
+    with pytest.raises(ValueError, match="NO_SUCH_CODE"):
+        mapped_measures({"economic": raw}, {"economic": [YearRange(2011, 2023, {"NO_SUCH_CODE": "income"})]})
