@@ -6,7 +6,9 @@ to the groups of its rarest shingles only.  Inside a group nodes are points:
 their shingles are hashed into a fixed number of cells and counted.  The sum
 of the smaller count of each cell bounds how many shingles two nodes can
 share, and a packed tree of bounding boxes over the points skips whole
-boxes by the same bound.  Pairs that survive are verified on their sets.
+boxes by the same bound.  Pairs that survive it are compared by a short mark
+for each shingle, and only pairs that connect two groups leave the search.
+They are verified on their sets.
 """
 
 from __future__ import annotations
@@ -27,6 +29,9 @@ LEAF = 32
 FREQUENCY_SLOTS = 1 << 16
 _SLICES = 64
 BLOCK = 4096
+# Sets up to this size are compared by marks of 16 bits, larger ones by 32.
+SHORT_SET = 4096
+PLACE = ["shingle", "i", "j"]
 
 
 def pack_counts(cells: np.ndarray) -> bytes:
@@ -78,13 +83,13 @@ def shingle_frequencies(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: set size, node (hash of the set), cell counts, and its rarest shingles."""
+    """Per document: set size, node (hash of the set), cell counts, a mark for each shingle, and its rarest shingles."""
     slots = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs, words))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = slots.value
         for batch in batches:
-            sizes, nodes, points, rare, lengths = [], [], [], [], [0]
+            sizes, nodes, points, marks, rare, lengths = [], [], [], [], [], [0]
             for hashes in word_hashes(batch.column(1)):
                 found = np.unique(shingles(hashes, words))
                 size = len(found)
@@ -93,6 +98,7 @@ def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 sizes.append(size)
                 nodes.append(mix(mix(found).sum(dtype=np.uint64, keepdims=True) + np.uint64(size))[0])
                 points.append(pack_counts(np.bincount(found.astype(np.uint32) % CELLS, minlength=CELLS)))
+                marks.append(found.astype(np.uint16 if size <= SHORT_SET else np.uint32).tobytes())
                 rare.append(found[order])
                 lengths.append(lengths[-1] + keep)
             yield pa.RecordBatch.from_pydict(
@@ -101,13 +107,14 @@ def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     "n_shingles": pa.array(sizes, pa.int64()),
                     "node": pa.array(_signed(np.array(nodes, np.uint64)), pa.int64()),
                     "point": pa.array(points, pa.binary()),
+                    "marks": pa.array(marks, pa.binary()),
                     "rare": pa.ListArray.from_arrays(
                         pa.array(lengths, pa.int32()), pa.array(_signed(np.concatenate([np.zeros(0, np.uint64), *rare])), pa.int64())
                     ),
                 }
             )
 
-    return docs.mapInArrow(profile, "doc_id long, n_shingles long, node long, point binary, rare array<long>")
+    return docs.mapInArrow(profile, "doc_id long, n_shingles long, node long, point binary, marks binary, rare array<long>")
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,27 +151,60 @@ def _bounded(percent: int):
     return keep
 
 
-def tree_pairs(points: np.ndarray, labels: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
-    """Pairs of points with different labels whose summed cell minima allow a link.
+class MarkedSets:
+    """Upper bounds of how many shingles one set shares with others, from a mark of 16 or 32 bits for each."""
 
-    Points are packed into leaves in order of size and cell counts; a leaf
-    is skipped when even its largest counts can't reach the wanted overlap.
+    def __init__(self, packed: list[bytes], sizes: np.ndarray):
+        wide = sizes > SHORT_SET
+        self.long = [np.frombuffer(p, np.uint32) if w else None for p, w in zip(packed, wide)]
+        self.short = [w.astype(np.uint16) if w is not None else np.frombuffer(p, np.uint16) for p, w in zip(packed, self.long)]
+        self.held = np.zeros(1 << 16, bool)
+
+    def cells(self) -> np.ndarray:
+        return np.array([np.bincount(marks % CELLS, minlength=CELLS) for marks in self.short], np.int32).reshape(-1, CELLS)
+
+    def shared(self, i: int, others: np.ndarray) -> np.ndarray:
+        self.held[self.short[i]] = True
+        marks = [self.short[j] for j in others.tolist()]
+        starts = np.cumsum([0, *map(len, marks)])[:-1]
+        found = np.add.reduceat(self.held[np.concatenate(marks)], starts, dtype=np.int64)
+        self.held[self.short[i]] = False
+        if self.long[i] is not None:
+            for k, j in enumerate(others.tolist()):
+                if self.long[j] is not None:
+                    found[k] = np.isin(self.long[j], self.long[i]).sum()
+        return found
+
+
+def tree_pairs(sets: MarkedSets, labels: np.ndarray, percent: int, every: bool = False) -> Iterator[tuple[int, int]]:
+    """Pairs of sets with different labels that can overlap enough; unless ``every`` is wanted, only those that connect labels.
+
+    Sets are points of cell counts, packed into leaves in order of size and
+    counts; a leaf is skipped when even its largest counts can't reach the
+    wanted overlap.  Once a pair is found its labels count as one, so there
+    are fewer pairs than sets.
     """
+    points = sets.cells()
     sizes = points.sum(1)
     order = np.lexsort([*points.T[:4], sizes])
-    points, sizes = points[order], sizes[order]
+    points, sizes, labels = points[order], sizes[order], np.unique(labels, return_inverse=True)[1][order]
     cuts = range(0, len(order), LEAF)
     tops = np.array([points[c : c + LEAF].max(0) for c in cuts])
     smallest = np.array([sizes[c] for c in cuts])
     for i in range(len(order)):
         reach = np.minimum(tops, points[i]).sum(1)
-        for leaf in np.flatnonzero(_possible(sizes[i], smallest, np.minimum(reach, sizes[i]), percent)).tolist():
-            start = max(leaf * LEAF, i + 1)
-            end = (leaf + 1) * LEAF
-            if start < end:
-                near = _possible(sizes[i], sizes[start:end], np.minimum(points[start:end], points[i]).sum(1), percent)
-                for j in np.flatnonzero(near & (labels[order[start:end]] != labels[order[i]])).tolist():
-                    yield int(order[i]), int(order[start + j])
+        leaves = np.flatnonzero(_possible(sizes[i], smallest, np.minimum(reach, sizes[i]), percent))
+        near = (leaves[:, None] * LEAF + np.arange(LEAF)).reshape(-1)
+        near = near[(near > i) & (near < len(order))]
+        near = near[labels[near] != labels[i]]
+        near = near[_possible(sizes[i], sizes[near], np.minimum(points[near], points[i]).sum(1), percent)]
+        if len(near):
+            near = near[_possible(sizes[i], sizes[near], sets.shared(order[i], order[near]), percent)]
+        for j in near.tolist():
+            if every or labels[j] != labels[i]:
+                yield int(order[i]), int(order[j])
+            if not every:
+                labels[labels == labels[j]] = labels[i]
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -209,7 +249,7 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
     Exactness: a linked pair always shares one of the rarest
     ``size - ceil(size * percent / 100) + 1`` shingles of either side.  Of the
     nodes sharing a shingle, each is first compared with one of them; then
-    trees search what is left for pairs that are not connected yet.
+    trees search what is left for pairs that connect groups.
     """
     docs = keyed_texts(docs, id_col, text_col)
     profiles = materialize(_profiles(docs, words, percent), "profiles")
@@ -234,10 +274,19 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
     links = materialize(_verified(first, nodes, docs, words, percent), "verified")
     labels = connected_components(links)
 
-    rest = materialize(_unconnected(shared, labels, points, percent).join(first, ["a", "b"], "left_anti"), "pairs")
-    if not rest.isEmpty():
-        more = materialize(_verified(rest, nodes, docs, words, percent), "verified")
-        labels = connected_components(links.unionByName(more))
+    marks = filled.groupBy("node").agg(F.first("marks").alias("marks"), F.first("n_shingles").alias("n_shingles"))
+    places = materialize(_search_places(shared, labels), "search-places")
+    if not places.isEmpty():
+        found = materialize(_search(places, labels, marks, percent), "pairs")
+        more = materialize(_verified(found.select("a", "b").distinct(), nodes, docs, words, percent), "verified")
+        links = links.unionByName(more)
+        labels = connected_components(links)
+        # Where marks promised a link that isn't one, it may have hidden others: these places are searched for every pair.
+        again = found.join(more, ["a", "b"], "left_anti").select(*PLACE).distinct()
+        if not again.isEmpty():
+            every = materialize(_search(places.join(again, PLACE), labels, marks, percent, every=True), "pairs")
+            links = links.unionByName(materialize(_verified(every.select("a", "b").distinct(), nodes, docs, words, percent), "verified"))
+            labels = connected_components(links)
 
     named = profiles.select("doc_id", "n_shingles", "node").join(labels, "node", "left")
     named = named.withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
@@ -245,12 +294,13 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
     return named.join(smallest, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _unconnected(shared: DataFrame, labels: DataFrame, points: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of nodes that share a rare shingle and aren't connected yet, as far as their points allow a link.
+def _search_places(shared: DataFrame, labels: DataFrame) -> DataFrame:
+    """(shingle, i, j, node): the nodes to search together for links between groups.
 
-    Of the shingles held by exactly the same nodes one is searched.  A shingle
-    of more than ``BLOCK`` nodes is searched in pairs of blocks, so no task
-    holds more than two blocks of it.
+    Only shingles with nodes of several labels are searched, and of the
+    shingles held by exactly the same nodes one.  A shingle of more than
+    ``BLOCK`` nodes is searched in pairs of blocks, so no task holds more than
+    two blocks of it.
     """
     members = shared.select("shingle", "node").unionByName(shared.select("shingle", F.col("hub").alias("node"))).distinct()
     members = members.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
@@ -269,18 +319,22 @@ def _unconnected(shared: DataFrame, labels: DataFrame, points: DataFrame, percen
     )
     placed = members.join(sizes, "shingle").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    placed = placed.join(points, "node").select(
-        "shingle", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "node", "label", "point"
-    )
+    return placed.select("shingle", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "node")
+
+
+def _search(places: DataFrame, labels: DataFrame, marks: DataFrame, percent: int, every: bool = False) -> DataFrame:
+    """(shingle, i, j, a, b): pairs of nodes that can link and connect two labels, or every such pair."""
+    placed = places.join(marks, "node").join(labels, "node", "left").select(*PLACE, "node", F.coalesce("component", "node").alias("label"), "n_shingles", "marks")
 
     def search(group: pa.Table) -> pa.Table:
-        node, label = group["node"].to_numpy(), group["label"].to_numpy()
-        cells = unpack_counts(group["point"])
-        found = np.array(list(tree_pairs(cells, label, percent)), np.int64).reshape(-1, 2)
+        node, label, sizes = (group[c].to_numpy() for c in ("node", "label", "n_shingles"))
+        sets = MarkedSets(group["marks"].to_pylist(), sizes)
+        found = np.array(list(tree_pairs(sets, label, percent, every)), np.int64).reshape(-1, 2)
         a, b = node[found[:, 0]], node[found[:, 1]]
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+        where = {c: pa.array(np.full(len(a), group[c][0].as_py()), group.schema.field(c).type) for c in PLACE}
+        return pa.table({**where, "a": np.minimum(a, b), "b": np.maximum(a, b)})
 
-    return placed.groupBy("shingle", "i", "j").applyInArrow(search, "a long, b long").distinct()
+    return placed.groupBy(*PLACE).applyInArrow(search, "shingle long, i int, j int, a long, b long")
 
 
 def keep_one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -135,14 +135,49 @@ def test_words_longer_than_a_segment_stay_whole(spark):
     assert found == {1: (1, 1), 2: (1, 2), 3: (1, 3), 4: (1, 1)}
 
 
-def test_tree_finds_every_pair_the_bound_allows():
-    points = np.random.default_rng(2).integers(0, 3, (150, jaccard.CELLS)).astype(np.int32)
-    points[75:] = points[:75]
-    points[75:, 0] += 1
-    found = {tuple(sorted(p)) for p in jaccard.tree_pairs(points, np.arange(150), 90)}
-    size = points.sum(1)
-    bound = lambda a, b: np.minimum(points[a], points[b]).sum()
-    assert found == {(a, b) for b in range(150) for a in range(b) if 100 * bound(a, b) >= 90 * (size[a] + size[b] - bound(a, b))}
+def random_families(seed, families, size, shingles):
+    """Sets of shingle hashes, each family a base set with some of its shingles exchanged."""
+    random = np.random.default_rng(seed)
+    sets = []
+    for _ in range(families):
+        base = random.integers(0, 1 << 63, shingles).astype(np.uint64)
+        for _ in range(size):
+            one = base.copy()
+            changed = random.integers(0, shingles, random.integers(0, shingles // 8))
+            one[changed] = random.integers(0, 1 << 63, len(changed)).astype(np.uint64)
+            sets.append(np.unique(one))
+    return sets
+
+
+@pytest.mark.parametrize("shingles", [40, 5000])
+def test_tree_finds_every_link_or_enough_to_connect_them(shingles):
+    sets = random_families(2, 4, 25, shingles)
+    sizes = np.array([len(s) for s in sets])
+    packed = [s.astype(np.uint16 if len(s) <= jaccard.SHORT_SET else np.uint32).tobytes() for s in sets]
+    marked = jaccard.MarkedSets(packed, sizes)
+    links = {(i, j) for j in range(100) for i in range(j) if 10 * (n := len(np.intersect1d(sets[i], sets[j]))) >= 9 * (sizes[i] + sizes[j] - n)}
+    every = {tuple(sorted(p)) for p in jaccard.tree_pairs(marked, np.arange(100), 90, every=True)}
+    assert 20 < len(links) and links <= every and len(every - links) <= 0.05 * len(links)
+
+    def groups(pairs):
+        label = list(range(100))
+        for a, b in pairs:
+            label = [label[a] if x == label[b] else x for x in label]
+        return {frozenset(i for i in range(100) if label[i] == x) for x in label}
+
+    connecting = list(jaccard.tree_pairs(marked, np.arange(100), 90))
+    assert len(connecting) < 100 and groups(connecting) == groups(every)
+    assert list(jaccard.tree_pairs(marked, np.zeros(100, int), 90)) == []
+
+
+def test_pairs_found_in_a_family_grow_with_its_size(spark):
+    """2,000 texts that all resemble each other give fewer pairs than texts, not millions."""
+    sets = random_families(5, 1, 2000, 60)
+    rows = [(i, len(s), s.astype(np.uint16).tobytes()) for i, s in enumerate(sets)]
+    marks = spark.createDataFrame(rows, "node long, n_shingles long, marks binary")
+    places = marks.selectExpr("7L AS shingle", "0 AS i", "0 AS j", "node")
+    labels = spark.createDataFrame([], "node long, component long")
+    assert 1000 < jaccard._search(places, labels, marks, 90).count() < 2000
 
 
 def test_repeats_match_a_plain_version(docs, texts, none):
