@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from countyflow.config import GROWTH_SCENARIOS, PROJECTION_SCENARIOS
 from countyflow.plans import dimensions, geometry, lookups, panels, projection, reports, socioeconomic
 from countyflow.plans.catalog import CountyData
-from countyflow.sinks import publish, writers
+from countyflow.sinks import publish, writers, year_store
 from countyflow.sources import column_maps
 from countyflow.sources.column_maps import DEFAULT_COLUMN_MAPS, uncovered_years
 from countyflow.sources.series import flatten_series
@@ -543,7 +543,7 @@ def csv_export(spark: SparkSession, folder: str, target: str | None = None) -> D
 def incremental_year_load(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Load the population panel years missing from ``store``; return the stored panel."""
     store = store or writers.scratch_folder(spark, "population-panel-store")
-    table, loaded = writers.load_missing_years(spark, CountyData(spark, folder).population_panel, store)
+    table, loaded = year_store.load_missing_years(spark, CountyData(spark, folder).population_panel, store)
     log.info("loaded years %s into %s", loaded, store)
     return table
 

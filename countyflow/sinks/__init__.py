@@ -3,7 +3,6 @@
 from countyflow.sinks.publish import Published, publish_each, publish_tables
 from countyflow.sinks.writers import (
     export_csv,
-    load_missing_years,
     materialize,
     scratch_folder,
     scratch_root,
@@ -12,6 +11,7 @@ from countyflow.sinks.writers import (
     write_table,
     write_year_partitions,
 )
+from countyflow.sinks.year_store import load_missing_years
 
 __all__ = [
     "Published",

@@ -102,51 +102,6 @@ def delete_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def _stored_years(spark: SparkSession, store: str) -> list[int]:
-    if not _exists(spark, store):
-        return []
-    fs, p = _fs(spark, store)
-    years = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("year="):
-            years.append(int(name.split("=", 1)[1]))
-    return sorted(years)
-
-
-def load_missing_years(spark: SparkSession, panel: DataFrame, store: str) -> tuple[DataFrame, list[int]]:
-    """Append to ``store`` the years of ``panel`` it does not hold yet, whole years only.
-
-    New years are written in one job to a staging folder inside the store
-    (ignored by readers, as it starts with ``_``).  Each finished year folder
-    is then renamed to ``year=<y>``, an atomic step, so a stop at any point
-    leaves every year either absent or complete; a rerun loads the absent
-    ones and duplicates nothing.  Returns the stored table and the years loaded.
-    """
-    stored = _stored_years(spark, store)
-    todo = panel.where(~F.col("year").isin(stored)) if stored else panel
-    staging = f"{store.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    todo.write.mode("errorifexists").partitionBy("year").parquet(staging)
-    loaded = []
-    if _exists(spark, staging):
-        fs, sp = _fs(spark, staging)
-        jvm = spark.sparkContext._jvm
-        for st in fs.listStatus(sp):
-            name = st.getPath().getName()
-            if not (st.isDirectory() and name.startswith("year=")):
-                continue
-            dest = jvm.org.apache.hadoop.fs.Path(f"{store.rstrip('/')}/{name}")
-            if not fs.exists(dest) and fs.rename(st.getPath(), dest):
-                loaded.append(int(name.split("=", 1)[1]))
-        # The staging folder was made by this call; only its leftovers remain.
-        fs.delete(sp, True)
-    columns = panel.columns
-    if not _stored_years(spark, store):
-        return panel.where(F.lit(False)), sorted(loaded)
-    table = spark.read.schema(panel.schema).option("basePath", store).parquet(f"{store.rstrip('/')}/year=*")
-    return table.select(*columns), sorted(loaded)
-
-
 def source_signature(spark: SparkSession, path: str, *extra: object) -> str:
     """A short digest of the files under ``path`` (names, sizes, modification
     times) and of ``extra`` parameters; it changes whenever the input does."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from countyflow import jobs
 from countyflow.plans.refresh import refresh_run_log
-from countyflow.sinks import export_csv, load_missing_years, publish_each, publish_tables
+from countyflow.sinks import export_csv, load_missing_years, publish_each, publish_tables, year_store
 
 
 def fresh(name):
@@ -45,6 +45,35 @@ def test_incremental_year_load(spark, tiny):
     assert loaded_again == [] and again.count() == table.count()
 
 
+def test_a_stop_at_any_step_leaves_whole_years(spark, monkeypatch):
+    def panel(years, value):
+        return spark.createDataFrame([(f"0{c}", y, value) for y in years for c in range(3)], "county_fips string, year int, population long")
+
+    store = fresh("store")
+    load_missing_years(spark, panel([2010, 2011], 1), store)
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    # Stopped before the commit: the new year's files lie there but don't count.
+    with monkeypatch.context() as stopped:
+        stopped.setattr(year_store, "commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            load_missing_years(spark, panel([2011, 2012], 2), store)
+    assert year_store.read_years(spark, store, panel([2010], 0)).groupBy("year").count().count() == 2
+    # Stopped within the commit (a made-up torn file).
+    with open(os.path.join(store, "_commits", "00000001-torn.json"), "w") as torn:
+        torn.write('{"folder": "data-')
+    table, added = load_missing_years(spark, panel([2011, 2012], 3), store)
+    assert added == [2012]
+    assert rows(table) == rows(panel([2010, 2011], 1).union(panel([2012], 3)))
+    # Two runs that add the same year at once: the first commit keeps it.
+    panel([2012, 2013], 4).write.parquet(os.path.join(store, "data-late"))
+    year_store.commit(spark, store, "data-late", [2012, 2013])
+    table, added = load_missing_years(spark, panel([2013], 5), store)
+    assert added == [] and rows(table) == rows(panel([2010, 2011], 1).union(panel([2012], 3)).union(panel([2013], 4)))
+
+
 def test_publish_keeps_old_table_on_failure(spark, tiny):
     good = jobs.state_dimension(spark, tiny)
     location = fresh("published")
