@@ -116,50 +116,50 @@ def _segment_distances(pts: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndar
     return np.hypot(pts[:, 0] - proj[:, 0], pts[:, 1] - proj[:, 1])
 
 
-def simplify_ring(ring: np.ndarray, tolerance: float) -> np.ndarray:
-    """Douglas-Peucker (1973) on a closed ring, returning kept vertex indices.
+def ring_anchors(ring: np.ndarray) -> np.ndarray:
+    """Vertices that a simplified ring always keeps, so that it never collapses.
 
-    The ring is split at the vertex farthest from its start so both halves
-    are open paths.  The first and closing points are always kept, and so are
-    at least four points, so a ring never collapses; every dropped vertex lies
-    within ``tolerance`` of the segment that replaced it.
+    The first and closing points, the vertex farthest from them, and the one
+    farthest from the line between these two.
     """
-    n = len(ring)
-    if n <= 4:
-        return np.arange(n)
-    keep = np.zeros(n, dtype=bool)
-    keep[0] = keep[n - 1] = True
+    last = len(ring) - 1
+    if last < 4:
+        return np.arange(len(ring))
     far = int(np.argmax(np.hypot(ring[:, 0] - ring[0, 0], ring[:, 1] - ring[0, 1])))
-    if 0 < far < n - 1:
-        keep[far] = True
-    stack = [(0, far), (far, n - 1)] if 0 < far < n - 1 else [(0, n - 1)]
+    distances = _segment_distances(ring[:last], ring[0], ring[far])
+    distances[[0, far]] = -1.0
+    return np.unique([0, far, int(np.argmax(distances)), last])
+
+
+def simplify_arc(arc: np.ndarray, tolerance: float) -> np.ndarray:
+    """Douglas-Peucker (1973) on an open line, returning kept vertex indices.
+
+    Every dropped vertex lies within ``tolerance`` of the segment that
+    replaced it.  A line and its reverse keep the same vertices.
+    """
+    n = len(arc)
+    backwards = tuple(arc[::-1][:2].reshape(-1)) < tuple(arc[:2].reshape(-1))
+    line = arc[::-1] if backwards else arc
+    keep = np.zeros(n, dtype=bool)
+    keep[[0, n - 1]] = True
+    stack = [(0, n - 1)]
     while stack:
         i, j = stack.pop()
         if j - i < 2:
             continue
-        d = _segment_distances(ring[i + 1 : j], ring[i], ring[j])
+        d = _segment_distances(line[i + 1 : j], line[i], line[j])
         k = int(np.argmax(d))
         if d[k] > tolerance:
             m = i + 1 + k
             keep[m] = True
-            stack.append((i, m))
-            stack.append((m, j))
-    idx = np.flatnonzero(keep)
-    if len(idx) < 4:
-        # Add the farthest dropped vertices from the kept outline until four remain.
-        dropped = np.setdiff1d(np.arange(n), idx)
-        while len(idx) < 4 and len(dropped):
-            best, best_d = None, -1.0
-            for q in dropped:
-                d = min(
-                    float(_segment_distances(ring[q : q + 1], ring[idx[t]], ring[idx[t + 1]])[0])
-                    for t in range(len(idx) - 1)
-                )
-                if d > best_d:
-                    best, best_d = q, d
-            idx = np.sort(np.append(idx, best))
-            dropped = dropped[dropped != best]
-    return idx
+            stack += [(i, m), (m, j)]
+    return np.flatnonzero(keep[::-1] if backwards else keep)
+
+
+def simplify_ring(ring: np.ndarray, corners: np.ndarray, tolerance: float) -> np.ndarray:
+    """Kept vertices of a closed ring that is cut into arcs at its corners (sorted, first and last vertex included)."""
+    kept = [start + simplify_arc(ring[start : end + 1], tolerance) for start, end in zip(corners[:-1].tolist(), corners[1:].tolist())]
+    return np.unique(np.concatenate([corners, *kept]))
 
 
 def _fmt(v: float) -> str:
@@ -170,15 +170,25 @@ def _ring_wkt(ring: np.ndarray) -> str:
     return "(" + ", ".join(f"{_fmt(x)} {_fmt(y)}" for x, y in ring) + ")"
 
 
-def _simplify_polygons(polygons, kind: str | None, tolerance: float):
+def _ring_points(ring) -> np.ndarray:
+    return np.array([np.asarray(p, dtype=float) for p in ring], dtype=float).reshape(-1, 2)
+
+
+def _simplify_polygons(polygons, kind: str | None, corners, tolerance: float):
     if polygons is None or kind is None:
         return None, None, None
+    # Corners come as (number of the ring, position).
+    places: dict[int, list[int]] = {}
+    for corner in corners if corners is not None else ():
+        places.setdefault(corner["ring"], []).append(corner["position"])
     parts, n_in, n_out = [], 0, 0
+    number = 0
     for poly in polygons:
         rings = []
         for ring in poly:
-            arr = np.array([np.asarray(p, dtype=float) for p in ring], dtype=float).reshape(-1, 2)
-            kept = arr[simplify_ring(arr, tolerance)]
+            arr = _ring_points(ring)
+            kept = arr[simplify_ring(arr, np.unique(places[number]), tolerance)]
+            number += 1
             n_in += len(arr)
             n_out += len(kept)
             rings.append(_ring_wkt(kept))
@@ -188,17 +198,50 @@ def _simplify_polygons(polygons, kind: str | None, tolerance: float):
     return "MULTIPOLYGON (" + ", ".join(parts) + ")", n_in, n_out
 
 
+def border_corners(parsed: DataFrame, key: str = "county_fips") -> DataFrame:
+    """(key, corners): where the rings of each area are cut into arcs, as (ring, position).
+
+    Areas with a common border have the same points along it.  A point is a
+    corner if lines to more than two other points meet there, counted over
+    all areas, or if any ring always keeps it.  So neighbours cut a common
+    border at the same points.
+    """
+
+    def vertices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            parts = [pd.DataFrame({c: [] for c in (key, "ring", "position", "x", "y", "x0", "y0", "x1", "y1", "kept")})]
+            for area, polygons in zip(pdf[key], pdf["polygons"]):
+                for number, ring in enumerate(r for polygon in polygons for r in polygon):
+                    points = _ring_points(ring) + 0.0
+                    # The closing point repeats the first one: its neighbours are those of a point within the ring.
+                    before, after = np.roll(points[:-1], 1, axis=0), np.roll(points[:-1], -1, axis=0)
+                    before, after = np.vstack([before, before[:1]]), np.vstack([after, after[:1]])
+                    kept = np.zeros(len(points), bool)
+                    kept[ring_anchors(points)] = True
+                    columns = dict(zip(("x", "y", "x0", "y0", "x1", "y1"), np.hstack([points, before, after]).T))
+                    parts.append(pd.DataFrame({key: area, "ring": number, "position": np.arange(len(points)), **columns, "kept": kept}))
+            yield pd.concat(parts)
+
+    schema = f"{key} string, ring int, position int, x double, y double, x0 double, y0 double, x1 double, y1 double, kept boolean"
+    points = parsed.where("polygons IS NOT NULL AND kind IS NOT NULL").select(key, "polygons").mapInPandas(vertices, schema)
+    lines = F.array(*[F.struct(F.col(f"x{i}").alias("x"), F.col(f"y{i}").alias("y")) for i in (0, 1)])
+    neighbours = points.select("x", "y", "kept", F.explode(lines).alias("to"))
+    corners = neighbours.groupBy("x", "y").agg(F.size(F.collect_set("to")).alias("lines"), F.max("kept").alias("kept"))
+    cut = points.select(key, "ring", "position", "x", "y").join(corners.where("kept OR lines > 2").select("x", "y"), ["x", "y"])
+    return cut.groupBy(key).agg(F.collect_list(F.struct("ring", "position")).alias("corners"))
+
+
 def boundary_simplify(parsed_with_kind: DataFrame, tolerance: float = SIMPLIFY_TOLERANCE, key: str = "county_fips") -> DataFrame:
-    """Simplified WKT per area plus vertex counts before and after.
+    """Simplified WKT per area plus vertex counts before and after; neighbours keep their common border.
 
-    Input columns: ``key``, polygons, kind.  Runs per partition on Arrow
-    batches; each boundary is independent, so the work spreads over all
-    tasks and nothing is gathered on the driver.
+    Input columns: ``key``, polygons, kind.  Rings are cut into arcs at
+    corners found over all areas.  An arc keeps the same vertices whichever
+    area it is simplified for, so no gaps or overlaps open between neighbours.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = [_simplify_polygons(p, k, tolerance) for p, k in zip(pdf["polygons"], pdf["kind"])]
+            out = [_simplify_polygons(p, k, c, tolerance) for p, k, c in zip(pdf["polygons"], pdf["kind"], pdf["corners"])]
             yield pd.DataFrame(
                 {
                     key: pdf[key],
@@ -209,7 +252,8 @@ def boundary_simplify(parsed_with_kind: DataFrame, tolerance: float = SIMPLIFY_T
             )
 
     schema = f"{key} string, geometry string, vertices_in bigint, vertices_out bigint"
-    return parsed_with_kind.select(key, "polygons", "kind").mapInPandas(run, schema)
+    areas = parsed_with_kind.select(key, "polygons", "kind").join(border_corners(parsed_with_kind, key), key, "left")
+    return areas.select(key, "polygons", "kind", "corners").mapInPandas(run, schema)
 
 
 def simplified_boundaries(shapes: DataFrame, tolerance: float = SIMPLIFY_TOLERANCE, key: str = "county_fips") -> DataFrame:

@@ -80,6 +80,34 @@ def test_simplify_keeps_rings_within_tolerance(spark, sample):
     assert checked > 100
 
 
+def test_neighbours_keep_a_common_border(spark):
+    """A wavy border between three areas and an enclave, drawn from different starting points and in both directions."""
+    wave = [(4 + 0.3 * math.sin(y * 0.17) + 0.0004 * (-1) ** y, y / 10) for y in range(101)]
+    west = [(0.0, 0.0), *wave, (0.0, 10.0), (0.0, 0.0)]
+    south = [*reversed(wave[:51]), (9.0, 0.0), (9.0, 5.0), wave[50]]
+    north = [(9.0, 5.0), (9.0, 10.0), *reversed(wave[50:]), (9.0, 5.0)]
+    lake = [(2 + math.cos(t / 20 * math.pi), 5 + math.sin(t / 20 * math.pi)) for t in range(40)]
+    enclave, hole = [*lake, lake[0]], [*reversed(lake[:17]), *reversed(lake[17:]), lake[16]]
+
+    def wkt(*rings):
+        return "POLYGON (" + ", ".join("(" + ", ".join(f"{x!r} {y!r}" for x, y in r) + ")" for r in rings) + ")"
+
+    rows = [("w", wkt(west, hole)), ("s", wkt(south)), ("n", wkt(north)), ("e", wkt(enclave)), ("none", None)]
+    shapes = spark.createDataFrame(rows, "county_fips string, geometry string")
+    simple = geometry.simplified_boundaries(shapes, 0.05)
+    assert {r.county_fips: r.vertices_out for r in simple.collect()}["none"] is None
+    rings = {r.county_fips: [[tuple(p) for p in ring] for ring in r.polygons[0]] for r in geometry.boundary_parse(simple).collect() if r.polygons}
+
+    def edges(ring):
+        return {frozenset(e) for e in zip(ring, ring[1:])}
+
+    common = edges(rings["w"][0]) & (edges(rings["s"][0]) | edges(rings["n"][0]))
+    on_wave = {e for e in edges(rings["w"][0]) if e <= set(wave)}
+    assert common == on_wave and 5 < len(on_wave) < 60
+    assert edges(rings["w"][1]) == edges(rings["e"][0]) and len(rings["e"][0]) < 30
+    assert len(edges(rings["s"][0]) & edges(rings["n"][0])) == 1
+
+
 def test_geojson_features(spark, shapes):
     layer = shapes.withColumn("score", shapes["county_fips"].substr(1, 1))
     out = {r.county_fips: json.loads(r.feature) for r in geometry.geojson_features(layer).collect()}
