@@ -31,7 +31,7 @@ _SLICES = 64
 BLOCK = 4096
 # Sets up to this size are compared by marks of 16 bits, larger ones by 32.
 SHORT_SET = 4096
-PLACE = ["shingle", "i", "j"]
+PLACE = ["hub", "i", "j"]
 
 
 def pack_counts(cells: np.ndarray) -> bytes:
@@ -176,18 +176,16 @@ class MarkedSets:
         return found
 
 
-def tree_pairs(sets: MarkedSets, labels: np.ndarray, percent: int, every: bool = False) -> Iterator[tuple[int, int]]:
-    """Pairs of sets with different labels that can overlap enough; unless ``every`` is wanted, only those that connect labels.
+def near_points(points: np.ndarray, labels: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """(point, later points) with different labels whose summed cell minima allow a link.
 
-    Sets are points of cell counts, packed into leaves in order of size and
-    counts; a leaf is skipped when even its largest counts can't reach the
-    wanted overlap.  Once a pair is found its labels count as one, so there
-    are fewer pairs than sets.
+    Points are packed into leaves in order of size and cell counts; a leaf is
+    skipped when even its largest counts can't reach the wanted overlap.
+    ``labels`` may change between steps.
     """
-    points = sets.cells()
     sizes = points.sum(1)
     order = np.lexsort([*points.T[:4], sizes])
-    points, sizes, labels = points[order], sizes[order], np.unique(labels, return_inverse=True)[1][order]
+    points, sizes = points[order], sizes[order]
     cuts = range(0, len(order), LEAF)
     tops = np.array([points[c : c + LEAF].max(0) for c in cuts])
     smallest = np.array([sizes[c] for c in cuts])
@@ -196,13 +194,24 @@ def tree_pairs(sets: MarkedSets, labels: np.ndarray, percent: int, every: bool =
         leaves = np.flatnonzero(_possible(sizes[i], smallest, np.minimum(reach, sizes[i]), percent))
         near = (leaves[:, None] * LEAF + np.arange(LEAF)).reshape(-1)
         near = near[(near > i) & (near < len(order))]
-        near = near[labels[near] != labels[i]]
+        near = near[labels[order[near]] != labels[order[i]]]
         near = near[_possible(sizes[i], sizes[near], np.minimum(points[near], points[i]).sum(1), percent)]
         if len(near):
-            near = near[_possible(sizes[i], sizes[near], sets.shared(order[i], order[near]), percent)]
-        for j in near.tolist():
+            yield int(order[i]), order[near]
+
+
+def tree_pairs(sets: MarkedSets, labels: np.ndarray, percent: int, every: bool = False) -> Iterator[tuple[int, int]]:
+    """Pairs of sets with different labels that can overlap enough; unless ``every`` is wanted, only those that connect labels.
+
+    Once a pair is found its labels count as one, so there are fewer pairs
+    than sets.
+    """
+    points = sets.cells()
+    sizes, labels = points.sum(1), labels.copy()
+    for i, near in near_points(points, labels, percent):
+        for j in near[_possible(sizes[i], sizes[near], sets.shared(i, near), percent)].tolist():
             if every or labels[j] != labels[i]:
-                yield int(order[i]), int(order[j])
+                yield i, j
             if not every:
                 labels[labels == labels[j]] = labels[i]
 
@@ -270,12 +279,13 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
             .mapInArrow(_bounded(percent), "a long, b long")
         )
 
-    first = materialize(bounded(shared.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()), "pairs")
+    hubs = materialize(shared.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), "hubs")
+    first = materialize(bounded(hubs), "pairs")
     links = materialize(_verified(first, nodes, docs, words, percent), "verified")
     labels = connected_components(links)
 
     marks = filled.groupBy("node").agg(F.first("marks").alias("marks"), F.first("n_shingles").alias("n_shingles"))
-    places = materialize(_search_places(shared, labels), "search-places")
+    places = materialize(_promising(_search_places(hubs, labels), labels, points, percent), "search-places")
     if not places.isEmpty():
         found = materialize(_search(places, labels, marks, percent), "pairs")
         more = materialize(_verified(found.select("a", "b").distinct(), nodes, docs, words, percent), "verified")
@@ -294,36 +304,43 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
     return named.join(smallest, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _search_places(shared: DataFrame, labels: DataFrame) -> DataFrame:
-    """(shingle, i, j, node): the nodes to search together for links between groups.
+def _search_places(hubs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(hub, i, j, node): the nodes to search together for links between groups.
 
-    Only shingles with nodes of several labels are searched, and of the
-    shingles held by exactly the same nodes one.  A shingle of more than
-    ``BLOCK`` nodes is searched in pairs of blocks, so no task holds more than
-    two blocks of it.
+    Nodes that share a rare shingle have the same first node, their hub, for
+    it.  So the nodes of a hub are searched together, once for all shingles,
+    if they have several labels.  A hub of more than ``BLOCK`` nodes is
+    searched in pairs of blocks, so no task holds more than two blocks of it.
     """
-    members = shared.select("shingle", "node").unionByName(shared.select("shingle", F.col("hub").alias("node"))).distinct()
-    members = members.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
+    members = hubs.select(F.col("a").alias("hub"), F.col("b").alias("node")).unionByName(hubs.select(F.col("a").alias("hub"), F.col("a").alias("node")).distinct())
+    labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node"))
     sizes = (
-        members.groupBy("shingle")
-        .agg(
-            F.count("*").alias("size"),
-            F.min("label").alias("low"),
-            F.max("label").alias("high"),
-            F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("who"),
-        )
+        labelled.groupBy("hub")
+        .agg(F.count("*").alias("size"), F.min("label").alias("low"), F.max("label").alias("high"))
         .where("size > 2 AND low < high")
-        .groupBy("size", "who")
-        .agg(F.min("shingle").alias("shingle"))
-        .select("shingle", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+        .select("hub", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
     )
-    placed = members.join(sizes, "shingle").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    placed = members.join(sizes, "hub").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return placed.select("shingle", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "node")
+    return placed.select("hub", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "node")
+
+
+def _promising(places: DataFrame, labels: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``places`` whose node has a partner with another label there, as far as their points tell."""
+    placed = places.join(points, "node").join(labels, "node", "left").select(*PLACE, "node", F.coalesce("component", "node").alias("label"), "point")
+
+    def choose(group: pa.Table) -> pa.Table:
+        chosen = np.zeros(len(group), bool)
+        for i, near in near_points(unpack_counts(group["point"]), group["label"].to_numpy(), percent):
+            chosen[i] = True
+            chosen[near] = True
+        return group.select([*PLACE, "node"]).filter(pa.array(chosen))
+
+    return placed.groupBy(*PLACE).applyInArrow(choose, "hub long, i int, j int, node long")
 
 
 def _search(places: DataFrame, labels: DataFrame, marks: DataFrame, percent: int, every: bool = False) -> DataFrame:
-    """(shingle, i, j, a, b): pairs of nodes that can link and connect two labels, or every such pair."""
+    """(hub, i, j, a, b): pairs of nodes that can link and connect two labels, or every such pair."""
     placed = places.join(marks, "node").join(labels, "node", "left").select(*PLACE, "node", F.coalesce("component", "node").alias("label"), "n_shingles", "marks")
 
     def search(group: pa.Table) -> pa.Table:
@@ -334,7 +351,7 @@ def _search(places: DataFrame, labels: DataFrame, marks: DataFrame, percent: int
         where = {c: pa.array(np.full(len(a), group[c][0].as_py()), group.schema.field(c).type) for c in PLACE}
         return pa.table({**where, "a": np.minimum(a, b), "b": np.maximum(a, b)})
 
-    return placed.groupBy(*PLACE).applyInArrow(search, "shingle long, i int, j int, a long, b long")
+    return placed.groupBy(*PLACE).applyInArrow(search, "hub long, i int, j int, a long, b long")
 
 
 def keep_one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -175,7 +175,7 @@ def test_pairs_found_in_a_family_grow_with_its_size(spark):
     sets = random_families(5, 1, 2000, 60)
     rows = [(i, len(s), s.astype(np.uint16).tobytes()) for i, s in enumerate(sets)]
     marks = spark.createDataFrame(rows, "node long, n_shingles long, marks binary")
-    places = marks.selectExpr("7L AS shingle", "0 AS i", "0 AS j", "node")
+    places = marks.selectExpr("7L AS hub", "0 AS i", "0 AS j", "node")
     labels = spark.createDataFrame([], "node long, component long")
     assert 1000 < jaccard._search(places, labels, marks, 90).count() < 2000
 
