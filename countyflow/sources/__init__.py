@@ -5,14 +5,17 @@ from countyflow.sources.column_maps import DEFAULT_COLUMN_MAPS, YearRange, mappe
 from countyflow.sources.landed import read_layouts, read_series_json, read_text_csv, read_yearly_files
 from countyflow.sources.series import flatten_series
 from countyflow.sources.tables import RAW_TABLES, read_raw
-from countyflow.sources.workbooks import read_series_workbooks, read_table_workbooks, usable_rows
+from countyflow.sources.workbook_source import WorkbookSource
+from countyflow.sources.workbooks import ingest_workbooks, read_series_workbooks, read_table_workbooks, school_workbooks, series_workbooks, usable_rows
 
 __all__ = [
     "DEFAULT_COLUMN_MAPS",
     "RAW_TABLES",
+    "WorkbookSource",
     "YearRange",
     "census_rows",
     "flatten_series",
+    "ingest_workbooks",
     "mapped_measures",
     "read_layouts",
     "read_mapped_files",
@@ -22,6 +25,8 @@ __all__ = [
     "read_table_workbooks",
     "read_text_csv",
     "read_yearly_files",
+    "school_workbooks",
+    "series_workbooks",
     "uncovered_years",
     "usable_rows",
 ]
