@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from countyflow import jobs
 from countyflow.plans.catalog import CountyData
-from countyflow.streaming import compact_school_totals, compact_series, school_roster_stream_totals, stat_series_stream_ingest
+from countyflow.streaming import batch_log, compact_school_totals, compact_series, school_roster_stream_totals, stat_series_stream_ingest
 from countyflow.streaming.incremental import school_totals_from_batches, series_from_batches
 
 
@@ -100,3 +100,22 @@ def test_series_compaction_keeps_results(spark, tiny):
     stat_series_stream_ingest(spark, landing, series.schema, out, cp)
     compact_series(spark, out)
     assert rows(series_from_batches(spark, out)) == rows(jobs.stat_series_flatten(spark, tiny))
+
+
+def test_readers_never_list_folded_batches(spark, monkeypatch):
+    monkeypatch.setattr(batch_log, "BATCHES", 4)
+    log = batch_log.BatchLog(spark, fresh("log"), "k string, n long", lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
+    assert log.read().collect() == [] and log.compact() is None
+    for batch in range(14):
+        log.write(spark.createDataFrame([("a", 1), ("b", batch)], "k string, n long"), batch)
+        if batch in (2, 5, 6, 10, 12):
+            assert log.compact() == batch
+    log.write(spark.createDataFrame([("a", 1), ("b", 13)], "k string, n long"), 13)
+    assert log.latest_base() == 5 and len(log.segments(12)) == 1
+    assert rows(log.read()) == [("a", 14), ("b", sum(range(14)))]
+    # A base that was cut off before its last file doesn't count; nor does a batch that is still being written.
+    os.makedirs(os.path.join(log.output, "_base", "6", "upto=99-stopped"))
+    os.makedirs(os.path.join(log.output, "segment=3", "batch_id=14"))
+    assert rows(log.read()) == [("a", 14), ("b", sum(range(14)))]
+    assert log.compact(least=5) == 12 and log.compact() == 13
+    assert log.latest_base() == 6 and rows(log.read()) == [("a", 14), ("b", sum(range(14)))]
