@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countyflow.config import GROWTH_SCENARIOS, PROJECTION_SCENARIOS
-from countyflow.plans import dimensions, geometry, lookups, panels, projection, reports, socioeconomic
+from countyflow.plans import areas, dimensions, geometry, lookups, panels, projection, reports, socioeconomic
 from countyflow.plans.catalog import CountyData
 from countyflow.sinks import publish, writers, year_store
 from countyflow.sources import column_maps
@@ -655,3 +655,25 @@ def state_boundaries(spark: SparkSession, folder: str) -> DataFrame:
     d = CountyData(spark, folder)
     shapes = d.state_boundaries.withColumnRenamed("state", "state_fips")
     return d.state_dimension.join(shapes, "state_fips", "left").select("state_fips", "state_name", "geometry")
+
+
+# ---------------------------------------------------------------- areas, needs and lost names
+
+
+def area_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly population, unemployment and vacancy of the nation, regions, states and metro areas."""
+    d = CountyData(spark, folder)
+    return areas.area_indicators(d.population_panel, d.economic_measures, d.housing_measures, d.state_dimension, d.metro_area_panel)
+
+
+def capacity_needs(spark: SparkSession, folder: str) -> DataFrame:
+    """Teachers, homes and jobs each county must add by 2065 under each scenario."""
+    return areas.capacity_needs(CountyData(spark, folder).projected_indicators)
+
+
+def place_name_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Counties meant by school and receiver places whose names match none as written."""
+    d = CountyData(spark, folder)
+    matched = panels.receiver_candidates(d.population_panel)[0].select(F.col("__st").alias("code"), F.col("__nm").alias("county_name"))
+    schools = panels.unmatched_school_groups(d.raw("school_roster"), d.population_panel)
+    return areas.place_name_repair(schools, d.raw("receiver_places"), matched, d.population_panel)

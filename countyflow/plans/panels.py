@@ -437,22 +437,27 @@ def school_size_bands(roster: DataFrame, pop_panel: DataFrame, year: int = 2023)
 RECEIVER_NUMERIC = [v for k, v in RECEIVER_COLUMNS.items() if k not in ("pct_of_possible_points", "receiving_county")]
 
 
-def receiver_places_panel(receiver: DataFrame, pop_panel: DataFrame, preferred_year: int = 2020, with_z: bool = True) -> DataFrame:
-    """Receiver-place scores per county with FIPS codes found by exact name.
-
-    Rows for DC are dropped; unmatched places keep a NULL code.  Names are
-    matched against the population panel of ``preferred_year`` (or its latest
-    year when that one is missing).  Z-scores run over all output rows.
-    """
+def receiver_candidates(pop_panel: DataFrame, preferred_year: int = 2020) -> tuple[DataFrame, DataFrame]:
+    """(state, name, county_fips) of the population panel in ``preferred_year``, or in its latest year; and that year, as one row."""
     ref = pop_panel.agg(
         F.coalesce(F.max(F.when(F.col("year") == preferred_year, F.col("year"))), F.max("year")).alias("__ref_year")
     )
-    # One-row table of the reference year.
     candidates = (
         pop_panel.join(F.broadcast(ref), F.col("year") == F.col("__ref_year"))
         .groupBy(F.col("state").alias("__st"), place_name_part("name").alias("__nm"))
         .agg(F.min("county_fips").alias("county_fips"))
     )
+    return candidates, ref
+
+
+def receiver_places_panel(receiver: DataFrame, pop_panel: DataFrame, preferred_year: int = 2020, with_z: bool = True) -> DataFrame:
+    """Receiver-place scores per county with FIPS codes found by exact name.
+
+    Rows for DC are dropped; unmatched places keep a NULL code.  Names are
+    matched against the population panel of ``preferred_year`` (or its latest
+    year when that one is missing).  Z-scores run over all output rows.
+    """
+    candidates, ref = receiver_candidates(pop_panel, preferred_year)
     name, code = split_place_name("county")
     places = receiver.where(~F.col("county").endswith(", DC")).select(
         name.alias("__nm"),
