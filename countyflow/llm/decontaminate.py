@@ -25,6 +25,9 @@ from countyflow.llm.texts import keyed_texts, shingles, word_hashes
 RADIUS = 20
 BLOCKS = 8
 ITEMS_AT_ONCE = 20_000
+# Words of a text with fingerprints at a time, and pairs of windows and items compared at a time.
+PART = 1 << 14
+COMPARED_AT_ONCE = 1 << 21
 _GATE_BITS = 20
 
 _BITS_SET = np.array([bin(v).count("1") for v in range(256)], np.uint8)
@@ -91,29 +94,37 @@ def _search(hashes: np.ndarray, groups: list[ItemsOfSize], gates: dict, words: i
     for size, (gate, known) in gates.items():
         grams = shingles(hashes, size)
         hits = np.flatnonzero(gate[grams >> np.uint64(64 - _GATE_BITS)])
-        hits = hits[np.isin(grams[hits], known)]
+        # ``known`` is sorted and not empty.
+        place = np.minimum(np.searchsorted(known, grams[hits]), len(known) - 1)
+        hits = hits[known[place] == grams[hits]]
         if not len(hits):
             continue
         hits_before = np.zeros(len(grams) + 1, np.int64)
         hits_before[hits + 1] = 1
         np.cumsum(hits_before, out=hits_before)
-        totals = None
+        chosen = []
         for group in groups:
             item_width = group.words - size + 1
             width = min(item_width, len(grams))
             needed = least / (1 + least) * (width + item_width) - 1e-6
-            if min(group.words, words) != size or len(hits) < needed:
-                continue
-            starts = np.flatnonzero(hits_before[width:] - hits_before[:-width] >= needed)
-            if not len(starts):
-                continue
-            totals = bit_totals(grams) if totals is None else totals
-            best: dict[int, tuple[float, int]] = {}
-            for window, item in zip(*group.matches(simhashes(totals, starts, width))):
-                start = int(starts[window])
-                value = similarity(Counter(grams[start : start + width].tolist()), group.counts[item])
-                if value >= least and value > best.get(int(item), (0.0, 0))[0]:
-                    best[int(item)] = (value, start)
+            if min(group.words, words) == size and len(hits) >= needed:
+                chosen.append((group, width, needed, {}))
+        for at in range(0, len(grams), PART) if chosen else ():
+            # Fingerprints take 256 bytes a word, so only a part of a long text has them at a time.
+            totals = None
+            for group, width, needed, best in chosen:
+                end = min(at + PART, len(grams) - width + 1)
+                starts = at + np.flatnonzero(hits_before[at + width : end + width] - hits_before[at:end] >= needed) if end > at else ()
+                for k in range(0, len(starts), step := max(1, COMPARED_AT_ONCE // len(group.ids))):
+                    if totals is None:
+                        totals = bit_totals(grams[at : at + PART + max(w for _, w, _, _ in chosen)])
+                    some = starts[k : k + step]
+                    for window, item in zip(*group.matches(simhashes(totals, some - at, width))):
+                        start = int(some[window])
+                        value = similarity(Counter(grams[start : start + width].tolist()), group.counts[item])
+                        if value >= least and value > best.get(int(item), (0.0, 0))[0]:
+                            best[int(item)] = (value, start)
+        for group, _, _, best in chosen:
             for item, (value, start) in best.items():
                 yield group.ids[item], value, start
 
@@ -141,9 +152,14 @@ def contaminated(docs: DataFrame, items: DataFrame, words: int = 5, least: float
 
 def _searcher(docs: DataFrame, block: list, words: int, least: float):
     shared = docs.sparkSession.sparkContext.broadcast(block)
+    return lambda batches: _search_items(shared.value, words, least)(batches)
+
+
+def _search_items(block: list, words: int, least: float):
+    """Finds these (item_id, text) in batches of (doc_id, text)."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = _prepare(shared.value, words)
+        groups = _prepare(block, words)
         gates = {}
         for size in {min(g.words, words) for g in groups}:
             known = np.unique(np.concatenate([gram for g in groups if min(g.words, words) == size for gram in g.grams]))

@@ -7,12 +7,14 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from countyflow.llm import alignment, factors, search
+from countyflow.llm import alignment, decontaminate, factors, search
 from countyflow.llm.perfect_hash import PerfectHash
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -203,3 +205,57 @@ def test_removed_words_and_copies_of_a_row(spark):
     assert [r["kept"] for r in found] == [f"a b {passage}", "c", "c", "x y"]
     assert [[tuple(s) for s in r["removed"]] for r in found] == [[], [(0, 24)], [(0, 24)], [(1, 25), (26, 50)]]
     assert found[0]["n_words"] == 26
+
+
+def benchmark_items(rng, count, sizes):
+    words = ["".join(rng.choices("abcdefghij", k=4)) for _ in range(3000)]
+    return [(i, " ".join(rng.choices(words, k=rng.choice(sizes)))) for i in range(count)], words
+
+
+def test_benchmark_windows_match_a_plain_version(spark, monkeypatch):
+    """All windows against all items, in texts with whole, edited and damaged items; parts are short, so items lie across them."""
+    monkeypatch.setattr(decontaminate, "PART", 64)
+    monkeypatch.setattr(decontaminate, "COMPARED_AT_ONCE", 100)
+    rng = random.Random(8)
+    items, words = benchmark_items(rng, 25, [4, 16, 30, 80])
+    texts = []
+    for i in range(100):
+        parts = rng.choices(words, k=rng.randint(0, 60))
+        for _, item in rng.sample(items, rng.randint(0, 3)):
+            copy = item.split()
+            for _ in range(rng.choice([0, 0, 1, 2, 4])):
+                copy[rng.randrange(len(copy))] = rng.choice(words)
+            parts += copy + rng.choices(words, k=rng.randint(0, 40))
+        texts.append((i, " ".join(parts)))
+
+    def grams(found):
+        size = min(5, len(found))
+        return Counter(tuple(found[k : k + size]) for k in range(len(found) - size + 1))
+
+    wanted = {}
+    for i, text in texts:
+        found = text.split()
+        for item_id, item in items:
+            goal = item.split()
+            for k in range(max(1, len(found) - len(goal) + 1)):
+                window = grams(found[k : k + len(goal)]) if found else Counter()
+                shared = (window & grams(goal)).total()
+                value = shared / (window.total() + grams(goal).total() - shared)
+                if value >= 0.8 and value > wanted.get((i, item_id), (0, 0))[0]:
+                    wanted[i, item_id] = value, k
+    got = {(r[0], r[1]): (r[2], r[3]) for r in decontaminate.contaminated(table(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert len(wanted) > 40 and set(got) <= set(wanted)
+    assert len(got) >= 0.98 * len(wanted)
+    assert all(got[k][0] == pytest.approx(wanted[k][0]) for k in got if got[k][1] == wanted[k][1])
+
+
+def test_a_text_made_of_benchmark_items_takes_little_memory():
+    items, _ = benchmark_items(random.Random(9), 800, [40])
+    text = " ".join(item for _, item in items)
+    search_batches = decontaminate._search_items([*items], 5, 0.8)
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array([1]), "text": pa.array([text])})
+    tracemalloc.start()
+    found = sum(len(b) for b in search_batches(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 800 and peak < 100 << 20
