@@ -14,6 +14,7 @@ from countyflow.operators.transforms import (
     filter_by_keys,
     first_middle_last,
     keep_latest,
+    keep_latest_of_few,
     pick_most_complete_row,
     unpivot_columns,
 )
@@ -29,6 +30,7 @@ __all__ = [
     "filter_by_keys",
     "first_middle_last",
     "keep_latest",
+    "keep_latest_of_few",
     "pick_most_complete_row",
     "quantile_sketches",
     "unpivot_columns",

@@ -18,8 +18,10 @@ from countyflow.operators import (
     add_standardized,
     first_middle_last,
     keep_latest,
+    keep_latest_of_few,
     quantile_sketches,
 )
+from countyflow.plans.panels import school_roster_latest
 
 
 def values_df(spark, values, group="g"):
@@ -180,3 +182,33 @@ def test_group_zscores_match_brute_force(spark, values):
     want = brute_z(values)
     assert [a is None for a in out] == [b is None for b in want]
     assert all(a is None or abs(a - b) <= 1.01e-4 for a, b in zip(out, want))
+
+
+def _latest_by_hand(rows):
+    """The greatest (at, name) of each key; NULL is lowest."""
+    best = {}
+    for k, at, name, v in rows:
+        rank = (at, name is not None, name or "")
+        if k not in best or rank > best[k][0]:
+            best[k] = (rank, (k, at, name, v))
+    return sorted(row for _, row in best.values())
+
+
+@pytest.mark.parametrize("often", [1, 20, 100_000])
+def test_keep_latest_of_few_whatever_counts_as_often(spark, often):
+    chance = random.Random(3)
+    names = [None, "", "a", "B", "é"]
+    rows = [(7 if i % 3 == 0 else chance.randrange(200), chance.randrange(4), chance.choice(names)) for i in range(900)]
+    rows = [(k, at, name, f"{k}-{at}-{name}") for k, at, name in rows]
+    df = spark.createDataFrame(rows, "k long, at int, name string, v string").repartition(5)
+    found = keep_latest_of_few(df, "k", ["at", "name"], often)
+    assert found.columns == df.columns
+    assert sorted(map(tuple, found.collect())) == _latest_by_hand(rows)
+
+
+def test_roster_rows_are_shuffled_once_and_unsorted(spark):
+    columns = "school_name agency_name county_name state grades students teachers source_file landed_at".split()
+    roster = spark.range(100).select(F.col("id").alias("school_id"), *[F.col("id").cast("string").alias(c) for c in columns])
+    plan = school_roster_latest(roster)._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan.split("REPARTITION_BY_COL")[1].split("Range (")[0]
+    assert "Sort" not in before_shuffle and "Aggregate" not in before_shuffle.split("BroadcastExchange")[0]
