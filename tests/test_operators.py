@@ -21,7 +21,7 @@ from countyflow.operators import (
     keep_latest_of_few,
     quantile_sketches,
 )
-from countyflow.plans.panels import school_roster_latest
+from countyflow.plans.panels import school_roster_latest, school_size_bands
 
 
 def values_df(spark, values, group="g"):
@@ -212,3 +212,17 @@ def test_roster_rows_are_shuffled_once_and_unsorted(spark):
     plan = school_roster_latest(roster)._jdf.queryExecution().executedPlan().toString()
     before_shuffle = plan.split("REPARTITION_BY_COL")[1].split("Range (")[0]
     assert "Sort" not in before_shuffle and "Aggregate" not in before_shuffle.split("BroadcastExchange")[0]
+
+
+def _columns_scanned(spark, folder, report):
+    """The roster columns that a report reads from a stored table."""
+    columns = "school_name agency_name county_name state grades students teachers source_file landed_at".split()
+    spark.range(9).select(F.col("id").alias("school_id"), *[F.col("id").cast("string").alias(c) for c in columns]).write.parquet(folder)
+    counties = spark.createDataFrame([("01001", 2023, "01", "001", "A County, Alabama", 5)], "county_fips string, year int, state string, county string, name string, population long")
+    plan = report(spark.read.parquet(folder), counties)._jdf.queryExecution().executedPlan().toString()
+    return {c for c in columns if f"{c}#" in plan}
+
+
+def test_size_bands_leave_out_columns_that_decide_nothing(spark, tmp_path):
+    scanned = _columns_scanned(spark, str(tmp_path / "roster"), school_size_bands)
+    assert "school_name" in scanned and not scanned & {"teachers", "source_file"}
