@@ -21,7 +21,7 @@ from countyflow.operators import (
     keep_latest_of_few,
     quantile_sketches,
 )
-from countyflow.plans.panels import school_roster_latest, school_size_bands
+from countyflow.plans.panels import school_double_count_audit, school_roster_latest, school_size_bands
 
 
 def values_df(spark, values, group="g"):
@@ -226,3 +226,8 @@ def _columns_scanned(spark, folder, report):
 def test_size_bands_leave_out_columns_that_decide_nothing(spark, tmp_path):
     scanned = _columns_scanned(spark, str(tmp_path / "roster"), school_size_bands)
     assert "school_name" in scanned and not scanned & {"teachers", "source_file"}
+
+
+def test_double_count_audit_leaves_out_columns_that_decide_nothing(spark, tmp_path):
+    scanned = _columns_scanned(spark, str(tmp_path / "roster"), school_double_count_audit)
+    assert {"school_name", "teachers"} <= scanned and "source_file" not in scanned
